@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_dir
-from tickflow.plans import means, store, ticks
+from tickflow.plans import dashboard, means, snapshots, store, ticks
 
 CASES = [
     (ticks.tick_decode, ticks.TICK_DECODE_SQL, ["topic", "partition", "offset"]),
@@ -27,6 +27,20 @@ CASES = [
     (store.symbol_history, store.SYMBOL_HISTORY_SQL, ["symbol_coin", "timestamp"]),
     (store.stale_symbols, store.STALE_SYMBOLS_SQL, ["symbol_coin"]),
     (store.tick_gaps, store.TICK_GAPS_SQL, ["symbol_coin", "gap_start"]),
+    (snapshots.snapshot_ingest, snapshots.SNAPSHOT_INGEST_SQL, ["poll_id", "position"]),
+    (snapshots.snapshot_rejects, snapshots.SNAPSHOT_REJECTS_SQL, ["poll_id", "position"]),
+    (snapshots.poll_quality, snapshots.POLL_QUALITY_SQL, ["poll_id"]),
+    (snapshots.catalogue_scan, snapshots.CATALOGUE_SCAN_SQL, ["position"]),
+    (snapshots.catalogue_links, snapshots.CATALOGUE_LINKS_SQL, ["position"]),
+    (snapshots.catalogue_lookup, snapshots.CATALOGUE_LOOKUP_SQL, ["position"]),
+    (snapshots.catalogue_without_ticks, snapshots.CATALOGUE_WITHOUT_TICKS_SQL, ["position"]),
+    (snapshots.unlisted_symbols, snapshots.UNLISTED_SYMBOLS_SQL, ["symbol_coin"]),
+    (snapshots.symbol_identity_variants, snapshots.SYMBOL_IDENTITY_VARIANTS_SQL, ["symbol_coin"]),
+    (dashboard.asset_cards, dashboard.ASSET_CARDS_SQL, ["symbol_coin"]),
+    (dashboard.chart_series, dashboard.CHART_SERIES_SQL, ["session_id", "sample_time"]),
+    (dashboard.dashboard_price_answers, dashboard.DASHBOARD_PRICE_ANSWERS_SQL, ["request_id", "symbol_coin"]),
+    (dashboard.dashboard_aggregate_answers, dashboard.DASHBOARD_AGGREGATE_ANSWERS_SQL,
+     ["request_id", "symbol_coin"]),
 ]
 
 

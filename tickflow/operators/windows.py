@@ -17,7 +17,7 @@ records, which is what the streaming job uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import means as M
@@ -126,3 +126,20 @@ def window_means_direct(ticks: DataFrame, settings: WindowSettings = DEFAULT_WIN
         "symbol_coin", *M.MEAN_COLUMNS,
         F.col("window.start").alias("start_time"), F.col("window.end").alias("end_time"),
     )
+
+
+def window_ending(ticks: DataFrame, end: Column, settings: WindowSettings = DEFAULT_WINDOWS,
+                  deduplicate: bool = True) -> DataFrame:
+    """The three means of every symbol's window ``[end - duration, end)``.
+
+    Equals the ``sliding_means`` rows with that ``end_time``, but only the
+    ticks of one window are aggregated: the time filter runs before any
+    shuffle.
+    """
+    start = F.timestamp_seconds(F.unix_seconds(end) - F.lit(settings.duration))
+    inside = ticks.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+    if deduplicate and all(c in inside.columns for c in ADDRESS):
+        inside = distinct_records(inside)
+    return inside.groupBy("symbol_coin").agg(*M.mean_columns(F.col("price"))).select(
+        "symbol_coin", *M.MEAN_COLUMNS, start.alias("start_time"), end.alias("end_time")
+    )

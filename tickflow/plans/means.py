@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import latest as L
@@ -180,8 +180,14 @@ def last_closed_window(spark: SparkSession, root: str, as_of=None, symbol: str |
 
     if as_of is None:
         as_of = topic_now(spark, root)
-    means = sliding_means(spark, root, settings)
-    return L.last_closed_window(means, as_of, symbol, settings).select(*Wn.WINDOW_MEANS_COLUMNS)
+    from tickflow.functions.timecols import floor_to
+
+    if not isinstance(as_of, Column):
+        as_of = F.lit(as_of).cast("timestamp")
+    t = _ticks_narrow(spark, root)
+    if symbol is not None:
+        t = t.where(F.col("symbol_coin") == F.lit(symbol))
+    return Wn.window_ending(t, floor_to(as_of, settings.slide), settings).select(*Wn.WINDOW_MEANS_COLUMNS)
 
 
 LAST_CLOSED_WINDOW_SQL = "WITH " + DECODED_TICKS_CTE + "," + SLIDING_MEANS_CTE + r"""
