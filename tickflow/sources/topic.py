@@ -25,21 +25,9 @@ ADDRESS = ("topic", "partition", "offset")
 RECORD_COLUMNS = ("topic", "partition", "offset", "publish_time")
 
 
-def tick_struct(doc: Column) -> Column:
-    """The eleven typed tick fields of a parsed JSON object."""
-    return F.struct(
-        J.text_field(doc, "name_coin").alias("name_coin"),
-        J.text_field(doc, "symbol_coin").alias("symbol_coin"),
-        J.long_field(doc, "id").alias("id"),
-        J.text_field(doc, "uuid").alias("uuid"),
-        J.long_field(doc, "number_of_markets").alias("number_of_markets"),
-        J.long_field(doc, "volume").alias("volume"),
-        J.long_field(doc, "market_cap").alias("market_cap"),
-        J.double_field(doc, "total_supply").alias("total_supply"),
-        J.price_field(doc, "price").alias("price"),
-        J.double_field(doc, "percent_change_24hr").alias("percent_change_24hr"),
-        J.epoch_seconds_field(doc, "timestamp").alias("timestamp"),
-    )
+STRING_FIELDS = ("name_coin", "symbol_coin", "uuid")
+LONG_FIELDS = ("id", "number_of_markets", "volume", "market_cap")
+DOUBLE_FIELDS = ("total_supply", "percent_change_24hr")
 
 
 def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -47,22 +35,51 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
 
     Keeps the record's other columns (address, publish time). Works on
     streams. Duplicated records are not removed here.
+
+    The parse and the JSON kind of each member are computed in their own
+    projections, so each is evaluated once per record rather than once per
+    use.
     """
+    keep = [c for c in records.columns if c not in ("key", value_col)]
     raw = F.col(value_col)
     text = raw.cast("string")
-    valid = F.is_valid_utf8(text)
-    doc = J.parse(F.when(valid, text))
-    is_object = doc.isNotNull() & J.is_object_text(text)
-    decoded = records.withColumn("_tick", F.when(is_object, tick_struct(doc)))
-    reason = (
-        F.when(raw.isNull(), F.lit("null_value"))
-        .when(~is_object, F.lit("unreadable"))
-        .when(F.col("_tick.symbol_coin").isNull() | F.col("_tick.timestamp").isNull(), F.lit("no_key"))
+    step = records.select(*keep, raw.isNull().alias("_null"), F.when(F.is_valid_utf8(text), text).alias("_text"))
+    step = step.select(*keep, "_null", J.parse(F.col("_text")).alias("_doc"),
+                       J.is_object_text(F.col("_text")).alias("_braces"))
+    doc = F.col("_doc")
+    is_object = (doc.isNotNull() & F.col("_braces")).alias("_obj")
+    members = [J.member(doc, f).alias(f"_m_{f}") for f in TICK_FIELDS]
+    step = step.select(*keep, "_null", is_object, *members)
+    kinds = [F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in TICK_FIELDS]
+    step = step.select(*keep, "_null", "_obj", *[F.col(f"_m_{f}") for f in TICK_FIELDS], *kinds)
+
+    def m(f):
+        return F.col(f"_m_{f}")
+
+    def k(f):
+        return F.col(f"_k_{f}")
+
+    values = {}
+    for f in STRING_FIELDS:
+        values[f] = F.when(k(f) == F.lit("STRING"), F.try_variant_get(m(f), "$", "string"))
+    for f in LONG_FIELDS:
+        values[f] = F.when(J.is_integer_kind(k(f)), F.try_variant_get(m(f), "$", "bigint"))
+    for f in DOUBLE_FIELDS:
+        values[f] = J.finite(F.when(J.is_number_kind(k(f)), F.try_variant_get(m(f), "$", "double")))
+    values["price"] = (
+        F.when(k("price") == F.lit("STRING"), J.number_text_to_double(F.try_variant_get(m("price"), "$", "string")))
+        .when(J.is_number_kind(k("price")), J.finite(F.try_variant_get(m("price"), "$", "double")))
     )
-    keep = [c for c in records.columns if c not in ("key", value_col)]
-    return decoded.select(
-        *keep, reason.alias("reason"), *[F.col(f"_tick.{f}").alias(f) for f in TICK_FIELDS]
+    secs = F.when(J.is_integer_kind(k("timestamp")), F.try_variant_get(m("timestamp"), "$", "bigint"))
+    values["timestamp"] = F.when(secs.between(F.lit(-62135596800), F.lit(253402300799)), F.timestamp_seconds(secs))
+    obj = F.col("_obj")
+    typed = step.select(*keep, "_null", "_obj", *[F.when(obj, values[f]).alias(f) for f in TICK_FIELDS])
+    reason = (
+        F.when(F.col("_null"), F.lit("null_value"))
+        .when(~F.col("_obj"), F.lit("unreadable"))
+        .when(F.col("symbol_coin").isNull() | F.col("timestamp").isNull(), F.lit("no_key"))
     )
+    return typed.select(*keep, reason.alias("reason"), *TICK_FIELDS)
 
 
 def ticks_of(decoded: DataFrame) -> DataFrame:
