@@ -28,6 +28,7 @@ RECORD_COLUMNS = ("topic", "partition", "offset", "publish_time")
 STRING_FIELDS = ("name_coin", "symbol_coin", "uuid")
 LONG_FIELDS = ("id", "number_of_markets", "volume", "market_cap")
 DOUBLE_FIELDS = ("total_supply", "percent_change_24hr")
+MEMBER_SCHEMA = ", ".join(f"`{f}` variant" for f in TICK_FIELDS) + ", `_corrupt` string"
 
 
 def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -36,19 +37,20 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     Keeps the record's other columns (address, publish time). Works on
     streams. Duplicated records are not removed here.
 
-    The parse and the JSON kind of each member are computed in their own
-    projections, so each is evaluated once per record rather than once per
-    use.
+    The text is parsed once, each member into a small VARIANT; the JSON kind
+    of each member is computed in its own projection, so each is evaluated
+    once per record rather than once per use.
     """
     keep = [c for c in records.columns if c not in ("key", value_col)]
     raw = F.col(value_col)
     text = raw.cast("string")
     step = records.select(*keep, raw.isNull().alias("_null"), F.when(F.is_valid_utf8(text), text).alias("_text"))
-    step = step.select(*keep, "_null", J.parse(F.col("_text")).alias("_doc"),
-                       J.is_object_text(F.col("_text")).alias("_braces"))
-    doc = F.col("_doc")
-    is_object = (doc.isNotNull() & F.col("_braces")).alias("_obj")
-    members = [J.member(doc, f).alias(f"_m_{f}") for f in TICK_FIELDS]
+    # Every member is read as a VARIANT, so no member can fail to convert and
+    # the corrupt-record column flags only text that is not a JSON object.
+    parsed = F.from_json(F.col("_text"), MEMBER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    step = step.select(*keep, "_null", J.is_object_text(F.col("_text")).alias("_braces"), parsed.alias("_j"))
+    is_object = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.col("_braces")).alias("_obj")
+    members = [F.col(f"_j.{f}").alias(f"_m_{f}") for f in TICK_FIELDS]
     step = step.select(*keep, "_null", is_object, *members)
     kinds = [F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in TICK_FIELDS]
     step = step.select(*keep, "_null", "_obj", *[F.col(f"_m_{f}") for f in TICK_FIELDS], *kinds)
@@ -82,14 +84,34 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     return typed.select(*keep, reason.alias("reason"), *TICK_FIELDS)
 
 
+def _split(decoded: DataFrame, want_ticks: bool, columns: list[str]) -> DataFrame:
+    """Rows of one side of the tick/reject split.
+
+    A plain filter on ``reason`` would be pushed below the decoding
+    projections, and Catalyst would then evaluate the JSON parse once in the
+    filter and again in the projection. Selecting rows through a generator
+    (a one-element array, or an empty one) keeps the decoded values computed
+    once: predicates cannot be pushed beneath the generator.
+    """
+    keep = F.col("reason").isNull() if want_ticks else F.col("reason").isNotNull()
+    row = F.struct(*[F.col(c) for c in columns])
+    empty = F.array().cast(f"array<{row_type(decoded, columns)}>")
+    return decoded.select(F.inline(F.when(keep, F.array(row)).otherwise(empty)))
+
+
+def row_type(df: DataFrame, columns: list[str]) -> str:
+    fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    return "struct<" + ",".join(f"`{c}`:{fields[c]}" for c in columns) + ">"
+
+
 def ticks_of(decoded: DataFrame) -> DataFrame:
     """Decoded records that are ticks, without the reason column."""
-    return decoded.where(F.col("reason").isNull()).drop("reason")
+    return _split(decoded, True, [c for c in decoded.columns if c != "reason"])
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:
     """Decoded records that are not ticks: address and reason."""
-    return decoded.where(F.col("reason").isNotNull()).select(*ADDRESS, "reason")
+    return _split(decoded, False, [*ADDRESS, "reason"])
 
 
 def distinct_records(df: DataFrame, cluster_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
