@@ -13,8 +13,8 @@ holds a large share of the rows:
    row of the key's earlier buckets is found on a small per-bucket table
    (one row per key and bucket) and joined back on ``(key, bucket)``.
 
-No pairs are generated and nothing is broadcast unless Spark's own size
-statistics allow it.
+No pairs are generated and nothing is broadcast: the join back reuses the
+partitioning of step 1 and shuffles only the small per-bucket table.
 """
 
 from __future__ import annotations
@@ -74,14 +74,19 @@ def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str,
 
     # Newest right row of each (key, bucket), then carried to later buckets.
     tops = r.groupBy(*keys, "_b").agg(F.max_by("_p", F.struct("_t", "_o")).alias("_top"))
-    wanted = matched.where(F.col("_m").isNull()).select(*keys, "_b").distinct()
+    # Every (key, bucket) holding a left row asks for a carry; computed from
+    # the left rows alone, so the windowed union is not evaluated twice.
+    wanted = l.select(*keys, "_b").distinct()
     steps = tops.select(*keys, "_b", F.lit(1).alias("_side"), "_top").unionByName(
         wanted.select(*keys, "_b", F.lit(0).alias("_side"), F.lit(None).cast(payload_type).alias("_top")))
     earlier = Window.partitionBy(*keys).orderBy("_b", "_side").rowsBetween(Window.unboundedPreceding, 0)
     carry = steps.withColumn("_c", F.last("_top", ignorenulls=True).over(earlier)).where(
         F.col("_side") == 0).select(*keys, "_b", "_c")
 
-    joined = matched.join(carry, [*keys, "_b"], "left")
+    # The matched rows are already partitioned and sorted by (key, bucket)
+    # from the window above; a sort-merge join reuses that and shuffles only
+    # the small carry table.
+    joined = matched.hint("merge").join(carry, [*keys, "_b"], "left")
     best = F.coalesce(F.col("_m"), F.col("_c"))
     return joined.select(
         *[F.col(f"_l.{c}").alias(c) for c in lcols],

@@ -52,7 +52,7 @@ def asset_cards(spark: SparkSession, root: str, as_of=None,
     cat = L.top1(catalogue_scan(spark, root, as_of), ["symbol_coin"], [F.col("position")])
     newest = L.latest_ticks(tables.tick_store(spark, root), as_of).select(
         "symbol_coin", "timestamp", "price", "percent_change_24hr", "total_supply", "market_cap", "volume")
-    ticks = means_jobs._ticks_narrow(spark, root)
+    ticks = means_jobs.narrow_ticks(spark, root)
     window = Wn.window_ending(ticks, floor_to(as_of, settings.slide), settings).select(
         "symbol_coin", *M.MEAN_COLUMNS)
     cards = cat.select("id", "symbol_coin", "name_coin").join(newest, "symbol_coin", "left") \
@@ -204,22 +204,28 @@ WHERE symbol_param IS NULL AND request_id NOT IN (SELECT request_id FROM pairs)
 
 def chart_samples(sessions: DataFrame, end: Column, step_seconds: int = CHART_STEP_SECONDS,
                   chunk: int = 360) -> DataFrame:
-    """Sample times ``opened_at + step * k`` for ``k >= 1`` up to ``end``.
+    """Sample times ``opened_at + step * k`` up to ``end``, for ``k`` from the
+    first sample at or after ``_first`` (the symbol's first tick) and at least 1.
 
     Long sessions are first cut into chunks of ``chunk`` samples, spread over
     the cluster, and only then expanded, so one session never fills a task.
     """
     step_us = step_seconds * 1000000
-    count = F.floor((F.unix_micros(end) - F.unix_micros("opened_at")) / F.lit(step_us)).cast("bigint")
-    s = sessions.withColumn("_n", count).where(F.col("_n") >= 1)
-    last_chunk = F.floor((F.col("_n") - F.lit(1)) / F.lit(chunk)).cast("bigint")
-    chunks = s.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    opened = F.unix_micros("opened_at")
+    last = F.floor((F.unix_micros(end) - opened) / F.lit(step_us)).cast("bigint")
+    first = F.greatest(F.lit(1).cast("bigint"),
+                       F.ceil((F.unix_micros("_first") - opened) / F.lit(step_us)).cast("bigint"))
+    s = sessions.withColumn("_lo", first).withColumn("_hi", last).where(F.col("_hi") >= F.col("_lo"))
+    n_chunks = F.floor((F.col("_hi") - F.col("_lo")) / F.lit(chunk)).cast("bigint")
+    chunks = s.withColumn("_c", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks)))
     chunks = chunks.repartition("session_id", "_c")
-    lo = F.col("_c") * F.lit(chunk) + F.lit(1)
-    hi = F.least((F.col("_c") + F.lit(1)) * F.lit(chunk), F.col("_n"))
+    lo = F.col("_lo") + F.col("_c") * F.lit(chunk)
+    hi = F.least(lo + F.lit(chunk - 1), F.col("_hi"))
     samples = chunks.withColumn("_k", F.explode(F.sequence(lo, hi)))
-    sample_time = F.timestamp_micros(F.unix_micros("opened_at") + F.col("_k") * F.lit(step_us))
-    return samples.withColumn("sample_time", sample_time).drop("_n", "_c", "_k")
+    sample_time = F.timestamp_micros(opened + F.col("_k") * F.lit(step_us))
+    first_point = F.timestamp_micros(opened + F.col("_lo") * F.lit(step_us))
+    return samples.withColumn("sample_time", sample_time).withColumn("_first_point", first_point) \
+        .drop("_lo", "_hi", "_c", "_k")
 
 
 def chart_series(spark: SparkSession, root: str, as_of=None,
@@ -239,18 +245,12 @@ def chart_series(spark: SparkSession, root: str, as_of=None,
     sessions = sessions.join(by_id, sessions["coin_id"] == by_id["id"]).drop("id")
     log = tables.tick_store(spark, root)
     firsts = log.groupBy("symbol_coin").agg(F.min("timestamp").alias("_first"))
-    samples = chart_samples(sessions.select("session_id", "symbol_coin", "opened_at", "closed_at"),
-                            F.coalesce(F.col("closed_at"), as_of))
-    samples = samples.join(firsts, "symbol_coin").where(F.col("sample_time") >= F.col("_first"))
-    # The session's first point is its first sample at or after the symbol's
-    # first tick; computed from the session itself, with no ranking.
-    step_us = CHART_STEP_SECONDS * 1000000
-    k0 = F.greatest(F.lit(1).cast("bigint"), F.ceil(
-        (F.unix_micros("_first") - F.unix_micros("opened_at")) / F.lit(step_us)).cast("bigint"))
-    first_point = F.timestamp_micros(F.unix_micros("opened_at") + k0 * F.lit(step_us))
+    # Sessions (not samples) meet the per-symbol first tick, before expanding.
+    sessions = sessions.select("session_id", "symbol_coin", "opened_at", "closed_at").join(firsts, "symbol_coin")
+    samples = chart_samples(sessions, F.coalesce(F.col("closed_at"), as_of))
     samples = samples.select("session_id", "symbol_coin", "sample_time",
                              floor_to(F.col("sample_time"), settings.slide).alias("_boundary"),
-                             floor_to(first_point, settings.slide).alias("_lower"))
+                             floor_to(F.col("_first_point"), settings.slide).alias("_lower"))
     with_tick = asof_join(samples, log, ["symbol_coin"], "sample_time", "timestamp", ["timestamp", "price"],
                           order_cols=("batch_id", "seq"), prefix="_")
     windows = means_jobs.sliding_means(spark, root, settings)

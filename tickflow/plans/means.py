@@ -13,26 +13,28 @@ from tickflow.settings import DEFAULT_WINDOWS, WindowSettings
 from tickflow.sources.topic import distinct_records
 
 
-def _ticks_narrow(spark: SparkSession, root: str) -> DataFrame:
+NARROW = ("topic", "partition", "offset", "symbol_coin", "timestamp", "price")
+
+
+def narrow_ticks(spark: SparkSession, root: str, columns: tuple[str, ...] = NARROW) -> DataFrame:
     """Decoded ticks before de-duplication, narrowed for aggregation.
 
     The aggregate jobs remove record copies themselves, clustered on their
-    grouping keys, so the decode output is not shuffled twice.
+    grouping keys, so the decode output is not shuffled twice. Only the named
+    columns are decoded.
     """
     from tickflow.session import use_utc
     from tickflow.sources import tables
     from tickflow.sources.topic import decode_records, ticks_of
 
     use_utc(spark)
-    return ticks_of(decode_records(tables.tick_messages(spark, root))).select(
-        "topic", "partition", "offset", "publish_time", "symbol_coin", "timestamp", "price"
-    )
+    return ticks_of(decode_records(tables.tick_messages(spark, root)), columns)
 
 
 def sliding_means(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
     """Arithmetic, geometric and harmonic mean of price per symbol over every
     sliding window (300 s every 30 s by default) that holds a tick."""
-    return Wn.sliding_means(_ticks_narrow(spark, root), settings).select(*Wn.WINDOW_MEANS_COLUMNS)
+    return Wn.sliding_means(narrow_ticks(spark, root), settings).select(*Wn.WINDOW_MEANS_COLUMNS)
 
 
 SLIDING_MEANS_SQL = "WITH " + DECODED_TICKS_CTE + "," + SLIDING_MEANS_CTE + r"""
@@ -57,7 +59,7 @@ def write_window_means(spark: SparkSession, root: str, path: str,
 
 def window_tick_counts(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
     """Ticks and priced ticks of each symbol's sliding windows, to find thin ones."""
-    return Wn.window_tick_counts(_ticks_narrow(spark, root), settings)
+    return Wn.window_tick_counts(narrow_ticks(spark, root), settings)
 
 
 WINDOW_TICK_COUNTS_SQL = "WITH " + DECODED_TICKS_CTE + "," + SLIDING_MEANS_CTE + r"""
@@ -67,7 +69,7 @@ SELECT symbol_coin, start_time, end_time, n_ticks AS ticks, n_priced AS priced F
 
 def tumbling_means(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
     """The three means per symbol over non-overlapping windows of ``seconds``."""
-    return Wn.tumbling_means(_ticks_narrow(spark, root), seconds).select(*Wn.WINDOW_MEANS_COLUMNS)
+    return Wn.tumbling_means(narrow_ticks(spark, root), seconds).select(*Wn.WINDOW_MEANS_COLUMNS)
 
 
 TUMBLING_MEANS_SQL = "WITH " + DECODED_TICKS_CTE + r"""
@@ -86,7 +88,7 @@ FROM assigned GROUP BY symbol_coin, start_s
 
 def symbol_means(spark: SparkSession, root: str) -> DataFrame:
     """Tick count and the three means of each symbol over its whole history."""
-    return Wn.symbol_means(_ticks_narrow(spark, root))
+    return Wn.symbol_means(narrow_ticks(spark, root))
 
 
 SYMBOL_MEANS_SQL = "WITH " + DECODED_TICKS_CTE + r"""
@@ -119,7 +121,7 @@ def minute_bars(spark: SparkSession, root: str) -> DataFrame:
     Rows are clustered once on ``(symbol, minute)``; copies are removed and
     bars built inside each partition.
     """
-    t = _ticks_narrow(spark, root).where(F.col("price").isNotNull())
+    t = narrow_ticks(spark, root, (*NARROW, "publish_time")).where(F.col("price").isNotNull())
     s = F.unix_seconds("timestamp")
     t = t.withColumn("_minute", s - F.pmod(s, F.lit(60)))
     t = distinct_records(t, cluster_by=("symbol_coin", "_minute"))
@@ -155,7 +157,7 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     is combined map-side; with ``accuracy`` 10000 the rank error is at most
     n / 10000, and every answer is one of the group's prices.
     """
-    t = _ticks_narrow(spark, root).where(F.col("price").isNotNull())
+    t = narrow_ticks(spark, root).where(F.col("price").isNotNull())
     s = F.unix_seconds("timestamp")
     t = t.withColumn("_hour", s - F.pmod(s, F.lit(3600)))
     t = distinct_records(t, cluster_by=("symbol_coin", "_hour"))
@@ -184,7 +186,7 @@ def last_closed_window(spark: SparkSession, root: str, as_of=None, symbol: str |
 
     if not isinstance(as_of, Column):
         as_of = F.lit(as_of).cast("timestamp")
-    t = _ticks_narrow(spark, root)
+    t = narrow_ticks(spark, root)
     if symbol is not None:
         t = t.where(F.col("symbol_coin") == F.lit(symbol))
     return Wn.window_ending(t, floor_to(as_of, settings.slide), settings).select(*Wn.WINDOW_MEANS_COLUMNS)

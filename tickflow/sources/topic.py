@@ -104,9 +104,13 @@ def row_type(df: DataFrame, columns: list[str]) -> str:
     return "struct<" + ",".join(f"`{c}`:{fields[c]}" for c in columns) + ">"
 
 
-def ticks_of(decoded: DataFrame) -> DataFrame:
-    """Decoded records that are ticks, without the reason column."""
-    return _split(decoded, True, [c for c in decoded.columns if c != "reason"])
+def ticks_of(decoded: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+    """Decoded records that are ticks, without the reason column.
+
+    Naming the needed ``columns`` lets Catalyst skip decoding the others.
+    """
+    cols = list(columns) if columns else [c for c in decoded.columns if c != "reason"]
+    return _split(decoded, True, cols)
 
 
 def rejects_of(decoded: DataFrame) -> DataFrame:
