@@ -50,17 +50,7 @@ def tick_publish(spark: SparkSession, root: str) -> DataFrame:
     omitted): price as a decimal string that reads back as the same double,
     timestamp as integer epoch seconds.
     """
-    t = snapshot_ingest(spark, root)
-    wire = F.struct(
-        "name_coin", "symbol_coin", "id", "uuid", "number_of_markets", "volume", "market_cap",
-        "total_supply", F.col("price").cast("string").alias("price"), "percent_change_24hr",
-        F.unix_seconds("timestamp").alias("timestamp"),
-    )
-    return t.select(
-        "poll_id", "position",
-        F.encode("symbol_coin", "UTF-8").alias("key"),
-        F.encode(F.to_json(wire, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
-    )
+    return S.wire_messages(snapshot_ingest(spark, root))
 
 
 def publish_messages(messages: DataFrame, path: str | None = None, topic: str | None = None,

@@ -155,3 +155,22 @@ def coin_symbols_by_id(polls: DataFrame) -> DataFrame:
     pairs = coins.select(J.long_field(c, "id").alias("id"), J.text_field(c, "symbol").alias("symbol_coin"))
     pairs = pairs.where(F.col("id").isNotNull() & F.col("symbol_coin").isNotNull())
     return pairs.groupBy("id").agg(F.min("symbol_coin").alias("symbol_coin"))
+
+
+def wire_messages(ticks: DataFrame) -> DataFrame:
+    """Each normalised tick as a wire message keyed by its symbol.
+
+    The value is UTF-8 JSON with all eleven fields (nulls written, never
+    omitted): price as a decimal string that reads back as the same double,
+    timestamp as integer epoch seconds, other numbers as JSON numbers.
+    """
+    wire = F.struct(
+        "name_coin", "symbol_coin", "id", "uuid", "number_of_markets", "volume", "market_cap",
+        "total_supply", F.col("price").cast("string").alias("price"), "percent_change_24hr",
+        F.unix_seconds("timestamp").alias("timestamp"),
+    )
+    return ticks.select(
+        "poll_id", "position",
+        F.encode("symbol_coin", "UTF-8").alias("key"),
+        F.encode(F.to_json(wire, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
+    )
