@@ -143,3 +143,22 @@ def window_ending(ticks: DataFrame, end: Column, settings: WindowSettings = DEFA
     return inside.groupBy("symbol_coin").agg(*M.mean_columns(F.col("price"))).select(
         "symbol_coin", *M.MEAN_COLUMNS, start.alias("start_time"), end.alias("end_time")
     )
+
+
+def newest_window_per_symbol(ticks: DataFrame, settings: WindowSettings = DEFAULT_WINDOWS,
+                             deduplicate: bool = True) -> DataFrame:
+    """Each symbol's sliding window with the greatest end time.
+
+    That window starts at the symbol's last pane and holds only that pane's
+    ticks, so pane partials and a per-symbol top-1 (reduced map-side) suffice;
+    the result equals the newest row of ``sliding_means``.
+    """
+    from tickflow.operators.latest import top1
+
+    panes = pane_partials(ticks, settings.slide, deduplicate)
+    last = top1(panes, ["symbol_coin"], [F.col("_pane").desc()])
+    return last.select(
+        "symbol_coin", *M.finish_columns(),
+        F.timestamp_seconds(F.col("_pane")).alias("start_time"),
+        F.timestamp_seconds(F.col("_pane") + F.lit(settings.duration)).alias("end_time"),
+    )

@@ -105,7 +105,7 @@ FROM ticks GROUP BY symbol_coin
 def newest_windows(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
     """Each symbol's window with the greatest end time, as the all-symbol
     aggregate route serves it (it holds at most the last slide of ticks)."""
-    return L.newest_windows(sliding_means(spark, root, settings))
+    return Wn.newest_window_per_symbol(narrow_ticks(spark, root), settings)
 
 
 NEWEST_WINDOWS_SQL = "WITH " + DECODED_TICKS_CTE + "," + SLIDING_MEANS_CTE + r"""
@@ -201,3 +201,64 @@ LAST_CLOSED_WINDOW_SQL = "WITH " + DECODED_TICKS_CTE + "," + SLIDING_MEANS_CTE +
 SELECT symbol_coin, arithmetic_mean, geometric_mean, harmonic_mean, start_time, end_time
 FROM windows, clock WHERE epoch(end_time)::BIGINT = clock.e
 """
+
+
+def _single_mean(spark: SparkSession, root: str, name: str, settings: WindowSettings) -> DataFrame:
+    from tickflow.functions import means as M
+    from tickflow.sources.topic import distinct_records
+
+    fn = {"arithmetic_mean": M.arithmetic_mean, "geometric_mean": M.geometric_mean,
+          "harmonic_mean": M.harmonic_mean}[name]
+    ticks = distinct_records(narrow_ticks(spark, root))
+    grouped = ticks.groupBy(
+        F.window("timestamp", settings.spark_duration(), settings.spark_slide()), "symbol_coin"
+    ).agg(fn(F.col("price")).alias(name))
+    return grouped.select("symbol_coin", F.col("window.start").alias("start_time"),
+                          F.col("window.end").alias("end_time"), name)
+
+
+def arithmetic_mean(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+    """The arithmetic mean alone, per symbol and sliding window, computed with
+    Spark's own window grouping and the plain aggregate column."""
+    return _single_mean(spark, root, "arithmetic_mean", settings)
+
+
+def geometric_mean(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+    """The geometric mean alone (log space), per symbol and sliding window."""
+    return _single_mean(spark, root, "geometric_mean", settings)
+
+
+def harmonic_mean(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+    """The harmonic mean alone, per symbol and sliding window."""
+    return _single_mean(spark, root, "harmonic_mean", settings)
+
+
+def window_assignment(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+    """Every distinct tick record with each sliding window it lies in (ten per
+    tick with the default settings): half-open, epoch-aligned windows."""
+    from tickflow.sources.topic import distinct_records
+
+    ticks = distinct_records(narrow_ticks(spark, root))
+    assigned = ticks.select(
+        "topic", "partition", "offset", "symbol_coin", "timestamp",
+        F.window("timestamp", settings.spark_duration(), settings.spark_slide()).alias("w"))
+    return assigned.select("topic", "partition", "offset", "symbol_coin", "timestamp",
+                           F.col("w.start").alias("start_time"), F.col("w.end").alias("end_time"))
+
+
+def _one_mean_sql(name: str) -> str:
+    return "WITH " + DECODED_TICKS_CTE + "," + SLIDING_MEANS_CTE + f"""
+SELECT symbol_coin, start_time, end_time, {name} FROM windows
+"""
+
+
+ARITHMETIC_MEAN_SQL = _one_mean_sql("arithmetic_mean")
+GEOMETRIC_MEAN_SQL = _one_mean_sql("geometric_mean")
+HARMONIC_MEAN_SQL = _one_mean_sql("harmonic_mean")
+
+WINDOW_ASSIGNMENT_SQL = "WITH " + DECODED_TICKS_CTE + r"""
+SELECT topic, "partition", "offset", symbol_coin, "timestamp",
+       make_timestamp((floor(epoch("timestamp") / 30)::BIGINT - k) * 30 * 1000000) AS start_time,
+       make_timestamp(((floor(epoch("timestamp") / 30)::BIGINT - k) * 30 + 300) * 1000000) AS end_time
+FROM ticks, range(10) AS r(k)
+"""

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions import jsonfields as J
 from tickflow.plans.sqlparts import DECODED_TICKS_CTE
 from tickflow.session import use_utc
 from tickflow.settings import TICK_FIELDS
@@ -290,3 +289,20 @@ folded AS (SELECT lower(regexp_replace(symbol_coin, '^\s+|[\s*]+$', '', 'g')) AS
 SELECT folded, symbol_coin, ticks, listed FROM folded
 WHERE folded IN (SELECT folded FROM folded GROUP BY folded HAVING count(*) >= 2)
 """
+
+
+def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
+    """One row per archived poll (copies collapsed): when it was fetched and
+    landed, its status, whether it is usable and how many assets it lists."""
+    parsed = S.parse_polls(S.distinct_polls(_polls(spark, root)))
+    return parsed.select("poll_id", "fetched_at", "archived_at", "status", "usable",
+                         F.size("coins").cast("int").alias("coins"))
+
+
+def snapshot_explode(spark: SparkSession, root: str) -> DataFrame:
+    """One row per element of every usable poll's coin array, with its
+    position and the element as JSON text (keys in sorted order); no element
+    is dropped, complete or not."""
+    coins = _coins(spark, root)
+    return coins.select("poll_id", "position", F.to_json("coin").alias("coin_json"))
+
