@@ -41,6 +41,11 @@ CASES = [
     (dashboard.dashboard_price_answers, dashboard.DASHBOARD_PRICE_ANSWERS_SQL, ["request_id", "symbol_coin"]),
     (dashboard.dashboard_aggregate_answers, dashboard.DASHBOARD_AGGREGATE_ANSWERS_SQL,
      ["request_id", "symbol_coin"]),
+    (ticks.late_tick_audit, ticks.LATE_TICK_AUDIT_SQL, ["topic", "partition", "offset"]),
+    (means.window_assignment, means.WINDOW_ASSIGNMENT_SQL, ["topic", "partition", "offset", "end_time"]),
+    (means.arithmetic_mean, means.ARITHMETIC_MEAN_SQL, ["symbol_coin", "end_time"]),
+    (means.geometric_mean, means.GEOMETRIC_MEAN_SQL, ["symbol_coin", "end_time"]),
+    (means.harmonic_mean, means.HARMONIC_MEAN_SQL, ["symbol_coin", "end_time"]),
 ]
 
 
