@@ -82,15 +82,20 @@ def _bucket(ts_col: str, seconds: int) -> Column:
     return s - F.pmod(s, F.lit(seconds))
 
 
-def symbol_history(resolved: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Each symbol's resolved ticks with ``recency`` 1 for the newest.
+def symbol_history(log: DataFrame, bucket_seconds: int = 3600, resolve: bool = True) -> DataFrame:
+    """Each symbol's ticks with ``recency`` 1 for the newest timestamp.
 
     A plain rank over each symbol would put a hot symbol in one task. Instead
-    the rank is split: rows are ranked inside ``(symbol, time bucket)``, and
-    each bucket adds the number of rows in the symbol's later buckets, taken
-    from a small per-bucket count table.
+    rows are hash-partitioned once on ``(symbol, time bucket)``; the write log
+    is resolved (last write wins) and ranked inside those partitions, and each
+    bucket adds the number of keys in the symbol's later buckets, taken from a
+    small per-bucket count table. With ``resolve=False`` the input must already
+    hold one row per key.
     """
-    rows = resolved.select("symbol_coin", "timestamp", "price", _bucket("timestamp", bucket_seconds).alias("_b"))
+    rows = log.withColumn("_b", _bucket("timestamp", bucket_seconds)).repartition("symbol_coin", "_b")
+    if resolve:
+        rows = top1(rows, ["symbol_coin", "_b", "timestamp"], [F.col(c).desc() for c in WRITE_ORDER])
+    rows = rows.select("symbol_coin", "timestamp", "price", "_b")
     counts = rows.groupBy("symbol_coin", "_b").agg(F.count(F.lit(1)).alias("_n"))
     later = Window.partitionBy("symbol_coin").orderBy(F.col("_b").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -123,8 +128,8 @@ def tick_gaps(log: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600)
     symbol's earlier buckets from a small per-bucket table, so no symbol is
     ever ranked whole in one task.
     """
-    keys = log.select("symbol_coin", "timestamp").distinct().withColumn(
-        "_b", _bucket("timestamp", bucket_seconds))
+    keys = log.select("symbol_coin", "timestamp").withColumn("_b", _bucket("timestamp", bucket_seconds))
+    keys = keys.repartition("symbol_coin", "_b").dropDuplicates(["symbol_coin", "_b", "timestamp"])
     inside = Window.partitionBy("symbol_coin", "_b").orderBy("timestamp")
     lagged = keys.withColumn("_prev", F.lag("timestamp").over(inside))
     tops = keys.groupBy("symbol_coin", "_b").agg(F.max("timestamp").alias("_top"))

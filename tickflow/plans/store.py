@@ -93,7 +93,7 @@ ORDER BY r."timestamp" DESC LIMIT 1
 
 def symbol_history(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's stored ticks, newest first, with their rank ``recency``."""
-    return L.symbol_history(resolved_store(spark, root))
+    return L.symbol_history(_log(spark, root))
 
 
 SYMBOL_HISTORY_SQL = "WITH " + RESOLVED_STORE_CTE + r"""
@@ -119,7 +119,9 @@ def stale_symbols(spark: SparkSession, root: str, as_of: Column | None = None,
     threshold, though the dashboard still serves them."""
     if as_of is None:
         as_of = store_now(spark, root)
-    return L.stale_symbols(resolved_store(spark, root), as_of, threshold_seconds)
+    # The newest timestamp of a symbol does not depend on which write of a
+    # key wins, so the log is aggregated directly (map-side combined).
+    return L.stale_symbols(_log(spark, root), as_of, threshold_seconds)
 
 
 STALE_SYMBOLS_SQL = r"""
