@@ -1,4 +1,4 @@
-"""Every job with reference SQL must equal it, on the small and the odd tables."""
+"""Every job with expected-result SQL must equal it, on the small and the odd tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""The reference time of an archive, for jobs that answer "as of now".
+"""The "now" of an archive, for jobs that answer "as of now".
 
 Jobs never read the wall clock. When a caller gives no ``as_of``, "now" is
 the newest genuine tick time of the data the job reads:

@@ -160,7 +160,7 @@ def symbol_identity_variants(spark: SparkSession, root: str) -> DataFrame:
     return symbols.join(shared, "folded", "left_semi").select("folded", "symbol_coin", "ticks", "listed")
 
 
-# Reference SQL -------------------------------------------------------------
+# SQL of the expected results ------------------------------------------------
 
 POLLS_CTE = r"""
 polls AS (SELECT DISTINCT * FROM market_polls),

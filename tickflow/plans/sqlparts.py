@@ -1,4 +1,4 @@
-"""Shared pieces of the DuckDB reference SQL used to test the jobs.
+"""Shared pieces of the DuckDB SQL that states what the jobs must return.
 
 Each job module keeps the SQL of what its job computes next to the job, as a
 ``*_SQL`` constant written independently of the Spark code (DuckDB's own JSON
