@@ -84,3 +84,12 @@ def test_published_messages_decode_back_to_the_ingested_ticks(spark):
     keys = wire.select(F.col("key").cast("string").alias("k")).join(
         ingested.select(F.col("symbol_coin").alias("k")), "k", "left_anti")
     assert keys.count() == 0
+
+
+def test_catalogue_falls_back_to_older_polls(spark):
+    t = dt.datetime(2024, 1, 1)
+    fetched = [t, t + dt.timedelta(days=3), t + dt.timedelta(days=3, seconds=5)]
+    # Made-up archive: only the oldest poll is usable, the recent ones are errors.
+    df = polls(spark, [doc(COIN), '{"status":"fail"}', doc()], fetched)
+    cat = S.catalogue(df).collect()
+    assert [r["symbol_coin"] for r in cat] == ["A1*"]

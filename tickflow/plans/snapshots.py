@@ -118,8 +118,11 @@ def catalogue_lookup(spark: SparkSession, root: str, coin_id: int | None = None)
 
 def catalogue_without_ticks(spark: SparkSession, root: str) -> DataFrame:
     """Listed assets that have never ticked (verbatim symbol match)."""
+    from tickflow.sources.topic import decode_records, ticks_of
+
     cat = catalogue_scan(spark, root)
-    symbols = decoded_ticks(tables.tick_messages(spark, root)).select("symbol_coin").distinct()
+    # Distinct symbols do not depend on record copies: no de-duplication shuffle.
+    symbols = ticks_of(decode_records(tables.tick_messages(spark, root)), ("symbol_coin",)).distinct()
     return cat.join(symbols, "symbol_coin", "left_anti").select("position", "id", "symbol_coin", "name_coin")
 
 

@@ -112,19 +112,32 @@ def catalogue_columns(coins: DataFrame) -> DataFrame:
     )
 
 
-def newest_usable_poll_id(polls: DataFrame, as_of: Column | None = None) -> int | None:
+def newest_usable_poll_id(polls: DataFrame, as_of: Column | None = None,
+                          recent_seconds: int = 86400) -> int | None:
     """Id of the poll the catalogue comes from: usable with a non-empty coins
     array, newest by ``fetched_at``, ties to the greater ``poll_id``.
 
-    A global aggregate returns that single id to the caller; the catalogue
-    scan then filters on it, so Parquet statistics skip the other row groups.
+    Payloads are large, so only the polls of the last ``recent_seconds``
+    before the newest fetch are parsed first (the time filter reaches the
+    Parquet scan); the whole archive is searched only when none of those is
+    usable. A global aggregate returns the single id to the caller, and the
+    catalogue scan then filters on it.
     """
-    parsed = parse_polls(polls.select("poll_id", "fetched_at", "payload"))
-    cand = parsed.where(F.col("usable") & (F.size("coins") > 0))
+    cand = polls.select("poll_id", "fetched_at", "payload")
     if as_of is not None:
         cand = cand.where(F.col("fetched_at") <= as_of)
-    best = cand.agg(F.max(F.struct("fetched_at", "poll_id")).alias("_b")).first()["_b"]
-    return None if best is None else best["poll_id"]
+    newest = cand.agg(F.max(F.unix_micros("fetched_at")).alias("t")).first()["t"]
+    if newest is None:
+        return None
+
+    def best(frame: DataFrame):
+        parsed = parse_polls(frame).where(F.col("usable") & (F.size("coins") > 0))
+        top = parsed.agg(F.max(F.struct("fetched_at", "poll_id")).alias("_b")).first()["_b"]
+        return None if top is None else top["poll_id"]
+
+    since = F.timestamp_micros(F.lit(newest - recent_seconds * 1000000))
+    found = best(cand.where(F.col("fetched_at") >= since))
+    return found if found is not None else best(cand.where(F.col("fetched_at") < since))
 
 
 def catalogue(polls: DataFrame, as_of: Column | None = None) -> DataFrame:
