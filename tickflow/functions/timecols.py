@@ -6,11 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Whole seconds since the epoch, truncating any fraction."""
-    return F.unix_seconds(ts)
-
-
 def floor_to(ts: Column, step_seconds: int) -> Column:
     """Timestamp truncated to whole seconds, then floored to a multiple of the
     step since the epoch."""
@@ -18,11 +13,6 @@ def floor_to(ts: Column, step_seconds: int) -> Column:
     return F.timestamp_seconds(s - F.pmod(s, F.lit(step_seconds)))
 
 
-def floor_seconds(s: Column, step_seconds: int) -> Column:
-    """Epoch seconds floored to a multiple of the step."""
-    return s - F.pmod(s, F.lit(step_seconds))
-
-
 def round_half_even_seconds(ts: Column) -> Column:
     """Timestamp rounded to the nearest whole second, halves to even."""
     micros = F.unix_micros(ts)

@@ -1,4 +1,4 @@
-"""Broadcast a join side only when its size is checked.
+"""Checked sizes for join sides that are to be broadcast.
 
 Spark's static size estimates can be far off for generated rows (an explode
 multiplies rows but not the estimate), so small per-key tables are broadcast
@@ -9,7 +9,6 @@ is left to a shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 DEFAULT_MAX_ROWS = 1_000_000
 
@@ -18,7 +17,3 @@ def is_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (reads at most one more)."""
     return df.limit(max_rows + 1).count() <= max_rows
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
