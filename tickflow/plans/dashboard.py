@@ -22,7 +22,7 @@ from tickflow.plans.clock import store_now
 from tickflow.plans.snapshots import catalogue_scan
 from tickflow.plans.sqlparts import DECODED_TICKS_CTE, RESOLVED_STORE_CTE, SLIDING_MEANS_CTE
 from tickflow.plans.store import STORE_COLUMNS
-from tickflow.session import use_utc
+from tickflow.session import cut_lineage, use_utc
 from tickflow.settings import CHART_STEP_SECONDS, DEFAULT_WINDOWS, WindowSettings
 from tickflow.sources import snapshots as S
 from tickflow.sources import tables
@@ -155,7 +155,8 @@ def dashboard_aggregate_answers(spark: SparkSession, root: str,
     per symbol, the newest window ending at or before its arrival.
     """
     reqs = _requests(spark, root, "latestAggregate")
-    windows = means_jobs.sliding_means(spark, root, settings)
+    # Four branches read the windows: compute them once.
+    windows = cut_lineage(means_jobs.sliding_means(spark, root, settings))
     win_cols = [*M.MEAN_COLUMNS, "start_time", "end_time"]
     named = reqs.where(F.col("symbol_param").isNotNull()).select(
         "request_id", F.col("symbol_param").alias("symbol_coin"),
@@ -253,7 +254,9 @@ def chart_series(spark: SparkSession, root: str, as_of=None,
                              floor_to(F.col("_first_point"), settings.slide).alias("_lower"))
     with_tick = asof_join(samples, log, ["symbol_coin"], "sample_time", "timestamp", ["timestamp", "price"],
                           order_cols=("batch_id", "seq"), prefix="_")
-    windows = means_jobs.sliding_means(spark, root, settings)
+    # The second as-of join reads both inputs twice: compute each once.
+    with_tick = cut_lineage(with_tick)
+    windows = cut_lineage(means_jobs.sliding_means(spark, root, settings))
     with_means = asof_join(with_tick, windows, ["symbol_coin"], "_boundary", "end_time",
                            [*M.MEAN_COLUMNS, "end_time"], prefix="_w_")
     keep = F.col("_w_end_time") >= F.col("_lower")

@@ -58,3 +58,12 @@ def local_session(app: str = "tickflow", cores: str = "*", shuffle_partitions: i
         spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
     return use_utc(spark)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint when the session has a
+    checkpoint folder, so several branches of a job read it once; otherwise
+    return ``df`` unchanged (each branch recomputes it)."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
