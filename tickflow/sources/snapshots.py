@@ -144,8 +144,10 @@ def catalogue(polls: DataFrame, as_of: Column | None = None) -> DataFrame:
     """The asset catalogue: the coins of the newest usable poll, one row per
     element (in array order, ``position`` 0-based)."""
     poll_id = newest_usable_poll_id(polls, as_of)
-    picked = polls.where(F.col("poll_id") == F.lit(poll_id).cast("bigint")).limit(1) if poll_id is not None \
-        else polls.where(F.lit(False))
+    if poll_id is None:
+        picked = polls.where(F.lit(False))
+    else:
+        picked = distinct_polls(polls.where(F.col("poll_id") == F.lit(poll_id).cast("bigint")))
     parsed = parse_polls(picked.select("poll_id", "payload"))
     return catalogue_columns(explode_coins(parsed, keep=("poll_id",)))
 
