@@ -27,7 +27,15 @@ ADDRESS = ("topic", "partition", "offset")
 STRING_FIELDS = ("name_coin", "symbol_coin", "uuid")
 LONG_FIELDS = ("id", "number_of_markets", "volume", "market_cap")
 DOUBLE_FIELDS = ("total_supply", "percent_change_24hr")
-MEMBER_SCHEMA = ", ".join(f"`{f}` variant" for f in TICK_FIELDS) + ", `_corrupt` string"
+CHECKED_FIELDS = (*STRING_FIELDS, "price")
+
+# Numbers are typed by the JSON reader itself, which reads a quoted or
+# fractional number in an integer member (or a quoted one in a double member)
+# as NULL for that member alone. Text members and the price are read as
+# VARIANT, so their JSON kind can be checked.
+_TYPES = {f: "variant" for f in CHECKED_FIELDS} | {f: "bigint" for f in LONG_FIELDS} | {
+    f: "double" for f in DOUBLE_FIELDS} | {"timestamp": "bigint"}
+MEMBER_SCHEMA = ", ".join(f"`{f}` {_TYPES[f]}" for f in TICK_FIELDS) + ", `_corrupt` string"
 
 
 def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -36,22 +44,27 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     Keeps the record's other columns (address, publish time). Works on
     streams. Duplicated records are not removed here.
 
-    The text is parsed once, each member into a small VARIANT; the JSON kind
-    of each member is computed in its own projection, so each is evaluated
-    once per record rather than once per use.
+    The text is parsed once. The reader flags a record as corrupt both for
+    text that is not JSON and for a member of the wrong type; only for those
+    rare records is the text checked again for being a JSON object. The JSON
+    kinds of the checked members are computed in their own projection, so
+    each is evaluated once per record rather than once per use.
     """
     keep = [c for c in records.columns if c not in ("key", value_col)]
     raw = F.col(value_col)
     text = raw.cast("string")
     step = records.select(*keep, raw.isNull().alias("_null"), F.when(F.is_valid_utf8(text), text).alias("_text"))
-    # Every member is read as a VARIANT, so no member can fail to convert and
-    # the corrupt-record column flags only text that is not a JSON object.
     parsed = F.from_json(F.col("_text"), MEMBER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    step = step.select(*keep, "_null", J.is_object_text(F.col("_text")).alias("_braces"), parsed.alias("_j"))
-    is_object = (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull() & F.col("_braces")).alias("_obj")
+    step = step.select(*keep, "_null", "_text", J.is_object_text(F.col("_text")).alias("_braces"),
+                       parsed.alias("_j"))
+    clean = F.col("_j._corrupt").isNull()
+    is_object = (
+        F.col("_j").isNotNull() & F.col("_braces")
+        & (clean | F.json_object_keys(F.col("_text")).isNotNull())
+    ).alias("_obj")
     members = [F.col(f"_j.{f}").alias(f"_m_{f}") for f in TICK_FIELDS]
     step = step.select(*keep, "_null", is_object, *members)
-    kinds = [F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in TICK_FIELDS]
+    kinds = [F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in CHECKED_FIELDS]
     step = step.select(*keep, "_null", "_obj", *[F.col(f"_m_{f}") for f in TICK_FIELDS], *kinds)
 
     def m(f):
@@ -64,14 +77,14 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
     for f in STRING_FIELDS:
         values[f] = F.when(k(f) == F.lit("STRING"), F.try_variant_get(m(f), "$", "string"))
     for f in LONG_FIELDS:
-        values[f] = F.when(J.is_integer_kind(k(f)), F.try_variant_get(m(f), "$", "bigint"))
+        values[f] = m(f)
     for f in DOUBLE_FIELDS:
-        values[f] = J.finite(F.when(J.is_number_kind(k(f)), F.try_variant_get(m(f), "$", "double")))
+        values[f] = J.finite(m(f))
     values["price"] = (
         F.when(k("price") == F.lit("STRING"), J.number_text_to_double(F.try_variant_get(m("price"), "$", "string")))
         .when(J.is_number_kind(k("price")), J.finite(F.try_variant_get(m("price"), "$", "double")))
     )
-    secs = F.when(J.is_integer_kind(k("timestamp")), F.try_variant_get(m("timestamp"), "$", "bigint"))
+    secs = m("timestamp")
     values["timestamp"] = F.when(secs.between(F.lit(-62135596800), F.lit(253402300799)), F.timestamp_seconds(secs))
     obj = F.col("_obj")
     typed = step.select(*keep, "_null", "_obj", *[F.when(obj, values[f]).alias(f) for f in TICK_FIELDS])
