@@ -396,3 +396,34 @@ SELECT session_id, sample_time, symbol_coin, label, price,
 FROM with_window
 WINDOW prior AS (PARTITION BY session_id ORDER BY sample_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
+
+
+
+
+def _card_sql() -> str:
+    """The asset-card SQL with its result named ``card_rows``, for the text view."""
+    head, sep, tail = ASSET_CARDS_SQL.rpartition("\nSELECT c.id, c.symbol_coin")
+    return head + ",\ncard_rows AS (SELECT c.id, c.symbol_coin" + tail + ")"
+
+
+def _five(col: str) -> str:
+    return (f"CAST(CAST(round(CAST(CAST(coalesce({col}, 0) AS VARCHAR) AS DECIMAL(38, 12)), 5) "
+            f"AS DECIMAL(38, 5)) AS VARCHAR) || '$'")
+
+
+def _plain(col: str) -> str:
+    return (f"regexp_replace(CAST(CAST(CAST(coalesce({col}, 0) AS VARCHAR) AS DECIMAL(38, 18)) AS VARCHAR), "
+            f"'\\.?0+$', '')")
+
+
+# The cards as display text. Five-decimal amounts: the double's shortest
+# decimal text read as an exact decimal, rounded half up. Plain numbers: the
+# same text as an exact decimal, without trailing zeros or dot.
+CARD_REPORT_SQL = _card_sql() + f"""
+SELECT symbol_coin, name_coin, strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS time_text,
+  {_five("price")} AS price_text, {_plain("percent_change_24hr")} || '%' AS change_text,
+  {_plain("total_supply")} AS supply_text, CAST(coalesce(market_cap, 0) AS VARCHAR) AS cap_text,
+  CAST(coalesce(volume, 0) AS VARCHAR) AS volume_text, {_five("arithmetic_mean")} AS arithmetic_text,
+  {_five("geometric_mean")} AS geometric_text, {_five("harmonic_mean")} AS harmonic_text
+FROM card_rows
+"""
