@@ -38,6 +38,7 @@ CASES = [
     (snapshots.symbol_identity_variants, snapshots.SYMBOL_IDENTITY_VARIANTS_SQL, ["symbol_coin"]),
     (dashboard.asset_cards, dashboard.ASSET_CARDS_SQL, ["symbol_coin"]),
     (dashboard.card_report, dashboard.CARD_REPORT_SQL, ["symbol_coin"]),
+    (dashboard.response_export_ticks, dashboard.RESPONSE_EXPORT_TICKS_SQL, ["symbol_coin"]),
     (dashboard.chart_series, dashboard.CHART_SERIES_SQL, ["session_id", "sample_time"]),
     (dashboard.dashboard_price_answers, dashboard.DASHBOARD_PRICE_ANSWERS_SQL, ["request_id", "symbol_coin"]),
     (dashboard.dashboard_aggregate_answers, dashboard.DASHBOARD_AGGREGATE_ANSWERS_SQL,

@@ -427,3 +427,24 @@ SELECT symbol_coin, name_coin, strftime("timestamp", '%Y-%m-%d %H:%M:%S') AS tim
   {_five("geometric_mean")} AS geometric_text, {_five("harmonic_mean")} AS harmonic_text
 FROM card_rows
 """
+
+
+def _iso(col: str) -> str:
+    return f"strftime({col}, '%Y-%m-%dT%H:%M:%S.%gZ')"
+
+
+def _exact(col: str) -> str:
+    return (f"CASE WHEN {col} IS NOT NULL THEN regexp_replace(CAST(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 18)) "
+            f"AS VARCHAR), '\\.?0+$', '') END")
+
+
+# The newest stored tick of every symbol as a JSON document of text values.
+RESPONSE_EXPORT_TICKS_SQL = "WITH " + RESOLVED_STORE_CTE + f""",
+newest AS (SELECT * FROM resolved QUALIFY row_number() OVER (PARTITION BY symbol_coin ORDER BY "timestamp" DESC) = 1)
+SELECT symbol_coin, CAST(json_object('symbol_coin', symbol_coin, 'timestamp', {_iso('"timestamp"')},
+  'id', CAST(id AS VARCHAR), 'market_cap', CAST(market_cap AS VARCHAR), 'name_coin', name_coin,
+  'number_of_markets', CAST(number_of_markets AS VARCHAR), 'percent_change_24hr', {_exact("percent_change_24hr")},
+  'price', {_exact("price")}, 'total_supply', {_exact("total_supply")}, 'uuid', uuid,
+  'volume', CAST(volume AS VARCHAR)) AS VARCHAR) AS json
+FROM newest
+"""
