@@ -30,6 +30,7 @@ CASES = [
     (snapshots.snapshot_ingest, snapshots.SNAPSHOT_INGEST_SQL, ["poll_id", "position"]),
     (snapshots.snapshot_rejects, snapshots.SNAPSHOT_REJECTS_SQL, ["poll_id", "position"]),
     (snapshots.poll_quality, snapshots.POLL_QUALITY_SQL, ["poll_id"]),
+    (snapshots.snapshot_scan, snapshots.SNAPSHOT_SCAN_SQL, ["poll_id"]),
     (snapshots.catalogue_scan, snapshots.CATALOGUE_SCAN_SQL, ["position"]),
     (snapshots.catalogue_links, snapshots.CATALOGUE_LINKS_SQL, ["position"]),
     (snapshots.catalogue_lookup, snapshots.CATALOGUE_LOOKUP_SQL, ["position"]),

@@ -309,3 +309,10 @@ def snapshot_explode(spark: SparkSession, root: str) -> DataFrame:
     coins = _coins(spark, root)
     return coins.select("poll_id", "position", F.to_json("coin").alias("coin_json"))
 
+
+
+SNAPSHOT_SCAN_SQL = "WITH " + POLLS_CTE + r"""
+SELECT poll_id, fetched_at, archived_at, status, coins IS NOT NULL AS usable,
+       CAST(json_array_length(coins) AS INTEGER) AS coins
+FROM parsed
+"""
