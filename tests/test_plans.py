@@ -41,3 +41,12 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema" in text
     store_scan = [line for line in text.splitlines() if "tick_store" in line and "ReadSchema" in line]
     assert store_scan and "name_coin" not in store_scan[0]
+
+
+def test_scale_settings_size_partitions():
+    from tickflow.session import scale_settings
+
+    big = scale_settings(100 * 1024 ** 4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 409600
+    small = scale_settings(10 * 1024 ** 2, cores=8)
+    assert small["spark.sql.shuffle.partitions"] == "16"

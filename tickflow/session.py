@@ -67,3 +67,29 @@ def cut_lineage(df):
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df
+
+
+def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                   cores: int | None = None) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Shuffle partitions are sized so each holds about ``partition_bytes`` of
+    decoded rows (at least twice the cores, so every core has work), file
+    splits match, adaptive execution coalesces small partitions and splits
+    skewed ones, and streams keep their state in RocksDB. Apply with
+    ``spark.conf.set`` before the jobs run (the state store before the first
+    stream starts).
+    """
+    partitions = max(1, -(-input_bytes // partition_bytes))
+    if cores:
+        partitions = max(partitions, 2 * cores)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
