@@ -11,7 +11,6 @@ from tickflow.session import use_utc
 from tickflow.settings import TICK_FIELDS
 from tickflow.sources import snapshots as S
 from tickflow.sources import tables
-from tickflow.sources.topic import decoded_ticks
 
 SNAPSHOT_TICK_COLUMNS = ("poll_id", "position", *TICK_FIELDS)
 CATALOGUE_COLUMNS = (
@@ -126,10 +125,19 @@ def catalogue_without_ticks(spark: SparkSession, root: str) -> DataFrame:
     return cat.join(symbols, "symbol_coin", "left_anti").select("position", "id", "symbol_coin", "name_coin")
 
 
+def _narrow_ticks(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct tick records reduced to address, symbol and time before the
+    de-duplication shuffle, for per-symbol counts."""
+    from tickflow.sources.topic import decode_records, distinct_records, ticks_of
+
+    return distinct_records(ticks_of(decode_records(tables.tick_messages(spark, root)),
+                                     ("topic", "partition", "offset", "symbol_coin", "timestamp")))
+
+
 def unlisted_symbols(spark: SparkSession, root: str) -> DataFrame:
     """Symbols that tick but appear in no usable snapshot, so they get no card."""
     use_utc(spark)
-    per_symbol = decoded_ticks(tables.tick_messages(spark, root)).groupBy("symbol_coin").agg(
+    per_symbol = _narrow_ticks(spark, root).groupBy("symbol_coin").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.min("timestamp").alias("first_tick"),
         F.max("timestamp").alias("last_tick"),
@@ -150,7 +158,7 @@ def symbol_identity_variants(spark: SparkSession, root: str) -> DataFrame:
     assets; this flags them because clients mistype them.
     """
     use_utc(spark)
-    ticked = decoded_ticks(tables.tick_messages(spark, root)).groupBy("symbol_coin").agg(
+    ticked = _narrow_ticks(spark, root).groupBy("symbol_coin").agg(
         F.count(F.lit(1)).alias("ticks"))
     listed = catalogue_scan(spark, root).select("symbol_coin").where(F.col("symbol_coin").isNotNull()) \
         .distinct().withColumn("listed", F.lit(True))
