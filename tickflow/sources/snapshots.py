@@ -24,15 +24,25 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
+POLL_SCHEMA = "data struct<coins: array<variant>>, _corrupt string"
+
+
 def parse_polls(polls: DataFrame) -> DataFrame:
     """Adds ``coins`` (ARRAY<VARIANT>, NULL when the poll is unusable) and
-    ``usable``; drops the raw payload."""
+    ``usable``; drops the raw payload.
+
+    The payload is read once, straight into one VARIANT per element of
+    ``data.coins``. Only a missing or non-array ``coins`` can fail to convert,
+    so a corrupt-record flag with coins present means the text itself is not
+    valid JSON.
+    """
     text = F.col("payload")
-    doc = J.parse(text)
-    is_object = doc.isNotNull() & J.is_object_text(text)
-    coins = F.when(is_object, F.try_variant_get(doc, "$.data.coins", "array<variant>"))
     keep = [c for c in polls.columns if c != "payload"]
-    return polls.select(*keep, coins.alias("coins")).withColumn("usable", F.col("coins").isNotNull())
+    parsed = F.from_json(text, POLL_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    staged = polls.select(*keep, J.is_object_text(text).alias("_braces"), parsed.alias("_p"))
+    usable = F.col("_braces") & F.col("_p._corrupt").isNull() & F.col("_p.data.coins").isNotNull()
+    coins = F.when(usable, F.col("_p.data.coins"))
+    return staged.select(*keep, coins.alias("coins")).withColumn("usable", F.col("coins").isNotNull())
 
 
 def explode_coins(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ("poll_id", "fetched_at")) -> DataFrame:
@@ -42,16 +52,47 @@ def explode_coins(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ("poll_
     ).withColumn("position", F.col("position").cast("int"))
 
 
-def coin_map(coin: Column) -> Column:
-    """The element as MAP<STRING, VARIANT>; NULL when it is not an object."""
-    return F.try_variant_get(coin, "$", "map<string,variant>")
+# Upstream key of each tick field, in tick order.
+TICK_KEYS = (
+    ("name_coin", "name"), ("symbol_coin", "symbol"), ("id", "id"), ("uuid", "uuid"),
+    ("number_of_markets", "numberOfMarkets"), ("volume", "volume"), ("market_cap", "marketCap"),
+    ("total_supply", "totalSupply"), ("price", "price"), ("percent_change_24hr", "change"),
+)
+_TEXT = {"name", "symbol", "uuid"}
+_LONG = {"id", "numberOfMarkets", "volume", "marketCap"}
 
 
-def missing_keys(coin: Column) -> Column:
+def _members(coins: DataFrame, keep: list[str]) -> DataFrame:
+    """Each required member of every element as its own VARIANT column
+    (``_m_<key>``, NULL when absent or when the element is not an object),
+    then its JSON kind (``_k_<key>``), each computed once per element."""
+    coin = F.col("coin")
+    staged = coins.select(*keep, *[J.member(coin, k).alias(f"_m_{k}") for k in REQUIRED_COIN_KEYS])
+    kinds = [F.schema_of_variant(F.col(f"_m_{k}")).alias(f"_k_{k}") for k in REQUIRED_COIN_KEYS]
+    return staged.select("*", *kinds)
+
+
+def _missing(present_prefix: str = "_m_") -> Column:
     """Required keys absent from the element, in their listed order."""
-    keys = F.coalesce(F.map_keys(coin_map(coin)), F.array().cast("array<string>"))
-    required = F.array(*[F.lit(k) for k in REQUIRED_COIN_KEYS])
-    return F.filter(required, lambda k: ~F.array_contains(keys, k))
+    return F.array_compact(F.array(*[
+        F.when(F.col(f"{present_prefix}{k}").isNull(), F.lit(k)) for k in REQUIRED_COIN_KEYS]))
+
+
+def missing_keys(coin: Column) -> Column:
+    """Required keys absent from one element (a VARIANT), in listed order."""
+    return F.array_compact(F.array(*[F.when(J.member(coin, k).isNull(), F.lit(k)) for k in REQUIRED_COIN_KEYS]))
+
+
+def _value(key: str) -> Column:
+    m, k = F.col(f"_m_{key}"), F.col(f"_k_{key}")
+    if key in _TEXT:
+        return F.when(k == F.lit("STRING"), F.try_variant_get(m, "$", "string"))
+    if key in _LONG:
+        return F.when(J.is_integer_kind(k), F.try_variant_get(m, "$", "bigint"))
+    if key == "price":
+        return (F.when(k == F.lit("STRING"), J.number_text_to_double(F.try_variant_get(m, "$", "string")))
+                .when(J.is_number_kind(k), J.finite(F.try_variant_get(m, "$", "double"))))
+    return J.finite(F.when(J.is_number_kind(k), F.try_variant_get(m, "$", "double")))
 
 
 def coin_ticks(coins: DataFrame) -> DataFrame:
@@ -60,27 +101,19 @@ def coin_ticks(coins: DataFrame) -> DataFrame:
     Renames the upstream keys to the tick fields and stamps each tick with
     the fetch time rounded to the nearest second, halves to even.
     """
-    c = F.col("coin")
-    complete = coins.withColumn("_missing", missing_keys(c)).where(F.size("_missing") == 0)
+    staged = _members(coins, ["poll_id", "position", "fetched_at"])
+    complete = staged.where(F.size(_missing()) == 0)
     return complete.select(
-        "poll_id", "position",
-        J.text_field(c, "name").alias("name_coin"),
-        J.text_field(c, "symbol").alias("symbol_coin"),
-        J.long_field(c, "id").alias("id"),
-        J.text_field(c, "uuid").alias("uuid"),
-        J.long_field(c, "numberOfMarkets").alias("number_of_markets"),
-        J.long_field(c, "volume").alias("volume"),
-        J.long_field(c, "marketCap").alias("market_cap"),
-        J.double_field(c, "totalSupply").alias("total_supply"),
-        J.price_field(c, "price").alias("price"),
-        J.double_field(c, "change").alias("percent_change_24hr"),
+        "poll_id", "position", *[_value(key).alias(field) for field, key in TICK_KEYS],
         round_half_even_seconds(F.col("fetched_at")).alias("timestamp"),
     )
 
 
 def coin_rejects(coins: DataFrame) -> DataFrame:
     """Elements lacking at least one required key, with the absent keys."""
-    return coins.withColumn("missing_keys", missing_keys(F.col("coin"))).where(
+    staged = coins.select("poll_id", "position", *[J.member(F.col("coin"), k).alias(f"_m_{k}")
+                                                   for k in REQUIRED_COIN_KEYS])
+    return staged.select("poll_id", "position", _missing().alias("missing_keys")).where(
         F.size("missing_keys") > 0
     ).select("poll_id", "position", F.lit("missing_keys").alias("reason"), "missing_keys")
 
