@@ -2,15 +2,16 @@
 
 Batch plan for sliding windows (window = ``panes`` consecutive slides):
 
-1. hash-partition the decoded ticks once on ``(symbol_coin, pane)``, where a
-   pane is the slide-long interval holding the tick; exact record copies are
-   removed inside each partition;
-2. aggregate each pane locally into mergeable partial sums (no shuffle);
-3. copy each pane's partials to the ``panes`` windows that contain it and merge
-   them per ``(symbol_coin, window)``, with map-side partial aggregation.
-
-Only pane partials cross the second shuffle, never ten copies of every tick,
-and a hot symbol is spread over all of its panes. The result equals
+1. hash-partition the decoded ticks once on ``(symbol_coin, hour block)``;
+   exact record copies are removed inside each partition;
+2. aggregate each slide-long pane locally into mergeable partial sums;
+3. copy each pane's partials to the ``panes`` windows that contain it and
+   merge them per ``(symbol_coin, window)``: the map-side partial aggregate
+   already merges all panes of a block, so the second shuffle carries about
+   one row per window and block.
+
+Never ten copies of every tick cross a shuffle, and a hot symbol is spread
+over all of its hour blocks. The result equals
 ``groupBy(window(timestamp, duration, slide), symbol_coin)`` on the distinct
 records, which is what the streaming job uses.
 """
@@ -34,24 +35,42 @@ def _with_pane(ticks: DataFrame, step: int, keep: tuple[str, ...] = ()) -> DataF
     return ticks.select(*cols, (s - F.pmod(s, F.lit(step))).alias("_pane"))
 
 
-def pane_partials(ticks: DataFrame, step: int, deduplicate: bool = True) -> DataFrame:
+def pane_partials(ticks: DataFrame, step: int, deduplicate: bool = True,
+                  block_seconds: int | None = None) -> DataFrame:
     """Partial mean state and tick counts per ``(symbol_coin, _pane)``.
 
     ``_pane`` is the epoch second at which the step-long pane starts.
     ``deduplicate`` removes exact record copies by record address first.
+    With ``block_seconds`` (a multiple of ``step``), rows are clustered on
+    ``(symbol_coin, block)`` instead of the pane, so one task holds every pane
+    of a block; the result is still one row per pane.
     """
     panes = _with_pane(ticks, step)
+    keys = ["symbol_coin", "_pane"]
+    if block_seconds:
+        if block_seconds % step:
+            raise ValueError("block length must be a multiple of the pane length")
+        panes = panes.withColumn("_block", F.col("_pane") - F.pmod(F.col("_pane"), F.lit(block_seconds)))
+        keys = ["symbol_coin", "_block", "_pane"]
     if deduplicate and all(c in panes.columns for c in ADDRESS):
-        panes = distinct_records(panes, cluster_by=("symbol_coin", "_pane"))
-    return panes.groupBy("symbol_coin", "_pane").agg(
-        F.count(F.lit(1)).alias("_ticks"), *M.partial_columns(F.col("price"))
-    )
+        panes = distinct_records(panes, cluster_by=tuple(keys[:-1]) if block_seconds else tuple(keys))
+    elif block_seconds:
+        panes = panes.repartition("symbol_coin", "_block")
+    grouped = panes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ticks"), *M.partial_columns(F.col("price")))
+    return grouped.drop("_block") if block_seconds else grouped
 
 
 def sliding_partials(ticks: DataFrame, settings: WindowSettings = DEFAULT_WINDOWS,
-                     deduplicate: bool = True) -> DataFrame:
-    """Merged partial state per ``(symbol_coin, _start)`` over sliding windows."""
-    panes = pane_partials(ticks, settings.slide, deduplicate)
+                     deduplicate: bool = True, block_seconds: int = 3600) -> DataFrame:
+    """Merged partial state per ``(symbol_coin, _start)`` over sliding windows.
+
+    Rows are clustered on ``(symbol, hour block)``: each task holds all panes
+    of its blocks, so the map-side partial aggregate merges the contributions
+    of neighbouring panes to the same window before the shuffle, which then
+    carries about one row per window and block instead of ten per pane.
+    """
+    block = block_seconds if block_seconds % settings.slide == 0 else None
+    panes = pane_partials(ticks, settings.slide, deduplicate, block)
     back = (settings.panes - 1) * settings.slide
     starts = F.sequence(F.col("_pane") - F.lit(back), F.col("_pane"), F.lit(settings.slide))
     spread = panes.select("*", F.explode(starts).alias("_start")).drop("_pane")
