@@ -36,5 +36,9 @@ def test_asof_matches_brute_force(spark):
 def test_pairs_cover_every_combination_once(spark):
     left = spark.createDataFrame([(i,) for i in range(13)], "a int")
     right = spark.createDataFrame([(f"s{j}",) for j in range(7)], "b string")
-    rows = pair_with_all(left, right, groups=4).collect()
-    assert sorted((r["a"], r["b"]) for r in rows) == sorted((i, f"s{j}") for i in range(13) for j in range(7))
+    want = sorted((i, f"s{j}") for i in range(13) for j in range(7))
+    for limit in (1000, 3):  # broadcast right side, then a shuffle join when it is too big
+        joined = pair_with_all(left, right, groups=4, max_broadcast_rows=limit)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert ("BroadcastHashJoin" in plan) == (limit == 1000)
+        assert sorted((r["a"], r["b"]) for r in joined.collect()) == want

@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.sizing import is_small
+from tickflow.operators.sizing import DEFAULT_MAX_ROWS, is_small
 
 
-def pair_with_all(left: DataFrame, right: DataFrame, groups: int = 64) -> DataFrame:
+def pair_with_all(left: DataFrame, right: DataFrame, groups: int = 64,
+                  max_broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """All ``(left row, right row)`` pairs, as an equi-join on a group number.
 
     The right side is broadcast only when a bounded count shows it is small;
@@ -24,7 +25,7 @@ def pair_with_all(left: DataFrame, right: DataFrame, groups: int = 64) -> DataFr
     """
     r = right.withColumn("_g", F.pmod(F.hash(*[F.col(c) for c in right.columns]), F.lit(groups)))
     l = left.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    if is_small(right):
+    if is_small(right, max_broadcast_rows):
         r = F.broadcast(r)
     else:
         l = l.hint("shuffle_hash")
