@@ -67,25 +67,11 @@ def finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def double_field(doc: Column, name: str) -> Column:
-    """A JSON number member as a finite double; anything else gives NULL."""
-    return finite(F.when(is_number_kind(kind(doc, name)), F.try_variant_get(doc, f"$.{name}", "double")))
-
-
 def number_text_to_double(text: Column) -> Column:
     """Finite double of strict decimal number text; NULL for NaN, '', 'n/a'."""
     return finite(F.when(F.regexp_like(text, F.lit(NUMBER_TEXT)), F.trim(text).try_cast("double")))
 
 
-def price_field(doc: Column, name: str = "price") -> Column:
-    """A price sent either as a JSON string of a decimal or as a JSON number."""
-    k = kind(doc, name)
-    return (
-        F.when(k == F.lit("STRING"), number_text_to_double(F.try_variant_get(doc, f"$.{name}", "string")))
-        .when(is_number_kind(k), finite(F.try_variant_get(doc, f"$.{name}", "double")))
-    )
-
-
 def epoch_seconds_field(doc: Column, name: str) -> Column:
     """A JSON integer of epoch seconds as a TIMESTAMP; other forms give NULL."""
     secs = long_field(doc, name)

@@ -23,7 +23,6 @@ MEAN_COLUMNS = ("arithmetic_mean", "geometric_mean", "harmonic_mean")
 
 # Names of the partial-aggregate columns.
 N, TOTAL, LOG_TOTAL, INV_TOTAL, LOW = "_n", "_total", "_log_total", "_inv_total", "_low"
-PARTIALS = (N, TOTAL, LOG_TOTAL, INV_TOTAL, LOW)
 
 
 def _positive(x: Column) -> Column:
