@@ -93,3 +93,23 @@ def test_catalogue_falls_back_to_older_polls(spark):
     df = polls(spark, [doc(COIN), '{"status":"fail"}', doc()], fetched)
     cat = S.catalogue(df).collect()
     assert [r["symbol_coin"] for r in cat] == ["A1*"]
+
+
+def test_landed_response_files_feed_the_snapshot_jobs(spark):
+    import os
+    import uuid
+
+    from tickflow.session import checkpoint_root
+
+    folder = f"{checkpoint_root(spark)}/landed-{uuid.uuid4().hex[:8]}"
+    os.makedirs(folder)
+    # Made-up API responses for the test: one good, one error body.
+    with open(f"{folder}/poll-1.json", "w") as fh:
+        fh.write(doc(COIN, dict(COIN, symbol="B2", id=2)))
+    with open(f"{folder}/poll-2.json", "w") as fh:
+        fh.write('{"status":"fail","type":"RATE_LIMIT_EXCEEDED"}')
+    polls_df = S.read_landed_responses(spark, folder)
+    parsed = S.parse_polls(polls_df)
+    assert sorted(r["usable"] for r in parsed.collect()) == [False, True]
+    ticks = S.coin_ticks(S.explode_coins(parsed)).collect()
+    assert sorted(r["symbol_coin"] for r in ticks) == ["A1*", "B2"]

@@ -222,3 +222,22 @@ def wire_messages(ticks: DataFrame) -> DataFrame:
         F.encode("symbol_coin", "UTF-8").alias("key"),
         F.encode(F.to_json(wire, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
     )
+
+
+def read_landed_responses(spark, folder: str, stream: bool = False) -> DataFrame:
+    """Raw API responses landed as one file per poll, in the shape of the
+    archived polls table: ``poll_id`` is a 64-bit hash of the file path,
+    ``fetched_at`` and ``archived_at`` the file's modification time,
+    ``status`` unknown (NULL) and ``payload`` the whole file text.
+
+    With ``stream=True`` new files are picked up as a stream.
+    """
+    reader = (spark.readStream if stream else spark.read).option("wholetext", True)
+    raw = reader.text(folder).select("value", "_metadata.file_path", "_metadata.file_modification_time")
+    return raw.select(
+        F.xxhash64("file_path").alias("poll_id"),
+        F.col("file_modification_time").alias("fetched_at"),
+        F.col("file_modification_time").alias("archived_at"),
+        F.lit(None).cast("int").alias("status"),
+        F.col("value").alias("payload"),
+    )
