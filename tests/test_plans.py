@@ -25,13 +25,15 @@ def test_no_python_and_no_pair_join(spark, job):
         assert node not in text, node
 
 
-def test_sliding_means_shuffles_ticks_once_then_pane_partials(spark):
+def test_sliding_means_plan(spark):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         text = plan_text(means.sliding_means(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Exchange hashpartitioning") == 2
+    # Copies removed by address (map-side first), rows clustered on symbol and
+    # hour block, window partials merged by symbol and window.
+    assert text.count("Exchange hashpartitioning") == 3
     assert "Expand" not in text
 
 

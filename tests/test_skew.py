@@ -43,3 +43,35 @@ def test_pane_clustering_spreads_the_hot_symbol(spark, hot_ticks):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def shuffle_writes(df) -> list[int]:
+    df.collect()
+    found = []
+
+    def walk(node):
+        if "ShuffleExchangeExec" in node.getClass().getName():
+            found.append(node.metrics().get("shuffleRecordsWritten").get().value())
+        children = node.children().iterator()
+        while children.hasNext():
+            walk(children.next())
+
+    walk(df._jdf.queryExecution().executedPlan())
+    return found
+
+
+def test_a_record_copied_a_third_of_the_time_is_collapsed_map_side(spark):
+    # Made-up archive: one record repeated 10,000 times among 20,000 others.
+    rows = [("t", 0, 0, "HOT", T0, 1.0)] * 10000
+    rows += [("t", 1, i, f"S{i % 31}", T0 + dt.timedelta(seconds=i % 7200), 2.0) for i in range(20000)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, symbol_coin string, "
+                                     "timestamp timestamp, price double").repartition(8)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = distinct_records(df.withColumn("_b", F.lit(0)), cluster_by=("symbol_coin", "_b"))
+        writes = shuffle_writes(out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert out.count() == 20001
+    # The de-duplicating shuffle carries at most one copy per map task.
+    assert min(writes) <= 20000 + 8

@@ -133,15 +133,16 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
 def distinct_records(df: DataFrame, cluster_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
     """One row per record address; exact archive copies count once.
 
-    With ``cluster_by``, rows are first hash-partitioned on those columns and
-    the de-duplication runs inside each partition, so a later aggregate on the
-    same columns needs no second shuffle. Copies of a record decode to the
-    same values, so they always land in the same partition.
+    Copies are removed by an aggregate on the address, which Spark runs
+    map-side first: each task sends at most one row per record, so even a
+    record repeated very many times never lands whole in one task. With
+    ``cluster_by``, the distinct rows are then hash-partitioned on those
+    columns, so a later aggregate on them needs no further shuffle.
     """
+    distinct = df.dropDuplicates([*ADDRESS, *cluster_by]) if cluster_by else df.dropDuplicates(list(ADDRESS))
     if cluster_by:
-        df = df.repartition(*[F.col(c) for c in cluster_by])
-        return df.dropDuplicates([*cluster_by, *ADDRESS])
-    return df.dropDuplicates(list(ADDRESS))
+        return distinct.repartition(*[F.col(c) for c in cluster_by])
+    return distinct
 
 
 def decoded_ticks(records: DataFrame) -> DataFrame:
