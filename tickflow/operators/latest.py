@@ -86,16 +86,18 @@ def symbol_history(log: DataFrame, bucket_seconds: int = 3600, resolve: bool = T
     """Each symbol's ticks with ``recency`` 1 for the newest timestamp.
 
     A plain rank over each symbol would put a hot symbol in one task. Instead
-    rows are hash-partitioned once on ``(symbol, time bucket)``; the write log
-    is resolved (last write wins) and ranked inside those partitions, and each
+    the write log is resolved (last write wins), the rows are hash-partitioned
+    on ``(symbol, time bucket)`` and ranked inside those partitions, and each
     bucket adds the number of keys in the symbol's later buckets, taken from a
     small per-bucket count table. With ``resolve=False`` the input must already
     hold one row per key.
     """
-    rows = log.withColumn("_b", _bucket("timestamp", bucket_seconds)).repartition("symbol_coin", "_b")
     if resolve:
-        rows = top1(rows, ["symbol_coin", "_b", "timestamp"], [F.col(c).desc() for c in WRITE_ORDER])
-    rows = rows.select("symbol_coin", "timestamp", "price", "_b")
+        # Last write wins first: its top-1 runs partly map-side, so rows
+        # written many times are collapsed before any task sees them all.
+        log = last_write_wins(log)
+    rows = log.select("symbol_coin", "timestamp", "price", _bucket("timestamp", bucket_seconds).alias("_b"))
+    rows = rows.repartition("symbol_coin", "_b")
     counts = rows.groupBy("symbol_coin", "_b").agg(F.count(F.lit(1)).alias("_n"))
     later = Window.partitionBy("symbol_coin").orderBy(F.col("_b").desc()).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -129,7 +131,8 @@ def tick_gaps(log: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600)
     ever ranked whole in one task.
     """
     keys = log.select("symbol_coin", "timestamp").withColumn("_b", _bucket("timestamp", bucket_seconds))
-    keys = keys.repartition("symbol_coin", "_b").dropDuplicates(["symbol_coin", "_b", "timestamp"])
+    # Distinct keys first (map-side partial de-duplication), then clustered.
+    keys = keys.dropDuplicates(["symbol_coin", "_b", "timestamp"]).repartition("symbol_coin", "_b")
     inside = Window.partitionBy("symbol_coin", "_b").orderBy("timestamp")
     lagged = keys.withColumn("_prev", F.lag("timestamp").over(inside))
     tops = keys.groupBy("symbol_coin", "_b").agg(F.max("timestamp").alias("_top"))
