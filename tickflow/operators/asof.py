@@ -5,6 +5,8 @@ Spark has no as-of join operator, so this one is composed of a union, a
 window and an equi-join, and it is written to stay balanced when one key
 holds a large share of the rows:
 
+0. Right rows are reduced to the greatest-order row per key and time (the
+   only one that can match), partly map-side.
 1. Time is cut into buckets. Left and right rows are unioned and ranked
    inside ``(key, bucket)``; ``last(right, ignorenulls)`` over the rows up to
    the current one gives each left row its newest right row of the same
@@ -51,6 +53,12 @@ def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str,
         F.struct(*[F.col(c) for c in order_cols]).alias("_o") if order_cols else F.lit(0).alias("_o"),
         F.struct(*payload_fields).alias("_p"),
     ).withColumn("_b", F.col("_t") - F.pmod(F.col("_t"), bucket))
+    # Only the greatest-order row of each (key, time) can ever match. Keeping
+    # just that row first is exact, and its top-1 runs partly map-side, so a
+    # right row repeated many times never reaches one task whole.
+    r = r.withColumn("_rk", F.row_number().over(
+        Window.partitionBy(*[f"_k{i}" for i in range(len(on))], "_t").orderBy(F.col("_o").desc()))
+    ).where(F.col("_rk") == 1).drop("_rk")
 
     l = left.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(on)],
