@@ -20,7 +20,11 @@ def test_asof_matches_brute_force(spark):
     left.append((999, None, T0))
     rdf = spark.createDataFrame(right, "k string, t timestamp, o int, v double")
     ldf = spark.createDataFrame(left, "id int, k string, at timestamp")
-    got = {r["id"]: r["_v"] for r in asof_join(ldf, rdf, ["k"], "at", "t", ["v"], ("o",), 600, "_").collect()}
+    fixed = {r["id"]: r["_v"] for r in asof_join(ldf, rdf, ["k"], "at", "t", ["v"], ("o",), 600, "_").collect()}
+    balanced = {r["id"]: r["_v"] for r in
+                asof_join(ldf, rdf, ["k"], "at", "t", ["v"], ("o",), prefix="_", buckets=7).collect()}
+    assert fixed == balanced
+    got = fixed
 
     def brute(k, at):
         cand = [r for r in right if r[0] == k and r[0] is not None and r[1] <= at]

@@ -30,17 +30,44 @@ def _micros(col: str | Column) -> Column:
     return F.unix_micros(c)
 
 
+def time_splits(df: DataFrame, time_col: str, parts: int) -> list[float]:
+    """Split points (epoch micros) cutting ``df`` into ``parts`` time buckets
+    of about equal row count (approximate quantiles of the time column)."""
+    if parts <= 1:
+        return [float("-inf"), float("inf")]
+    t = df.select(_micros(time_col).cast("double").alias("t")).where(F.col("t").isNotNull())
+    cuts = t.approxQuantile("t", [i / parts for i in range(1, parts)], 1.0 / (10 * parts))
+    return [float("-inf"), *sorted(set(cuts)), float("inf")]
+
+
+def _with_bucket(df: DataFrame, splits: list[float] | None, bucket_seconds: int) -> DataFrame:
+    """Adds ``_b``: the time bucket of ``_t``, rising with time."""
+    if splits is None:
+        size = F.lit(bucket_seconds * 1000000)
+        return df.withColumn("_b", F.col("_t") - F.pmod(F.col("_t"), size))
+    from pyspark.ml.feature import Bucketizer
+
+    bucketizer = Bucketizer(splits=splits, inputCol="_td", outputCol="_bd")
+    timed = df.withColumn("_td", F.coalesce(F.col("_t").cast("double"), F.lit(float("-inf"))))
+    return bucketizer.transform(timed).withColumn("_b", F.col("_bd").cast("bigint")).drop("_td", "_bd")
+
+
 def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str, right_time: str,
               right_cols: list[str], order_cols: tuple[str, ...] = (), bucket_seconds: int = 3600,
-              prefix: str = "") -> DataFrame:
+              prefix: str = "", buckets: int | None = None) -> DataFrame:
     """Left rows with ``right_cols`` of the newest right row of the same ``on``
     keys whose ``right_time <= left_time`` (NULLs when there is none).
 
     ``order_cols`` break ties between right rows of equal time (greatest
     wins). Left rows with a NULL key or time get NULLs. Output columns are the
     left columns plus ``prefix + c`` for each right column.
+
+    Time buckets are ``bucket_seconds`` long, or, with ``buckets``, that many
+    buckets of about equal right-side row count: wherever the data is dense
+    (a hot key, a burst) the buckets are short, so no bucket of a key holds a
+    large share of the rows.
     """
-    bucket = F.lit(bucket_seconds * 1000000)
+    splits = time_splits(right, right_time, buckets) if buckets else None
     lcols = left.columns
     payload_fields = [F.col(c).alias(c) for c in right_cols]
 
@@ -52,7 +79,8 @@ def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str,
         _micros(right_time).alias("_t"),
         F.struct(*[F.col(c) for c in order_cols]).alias("_o") if order_cols else F.lit(0).alias("_o"),
         F.struct(*payload_fields).alias("_p"),
-    ).withColumn("_b", F.col("_t") - F.pmod(F.col("_t"), bucket))
+    )
+    r = _with_bucket(r, splits, bucket_seconds)
     # Only the greatest-order row of each (key, time) can ever match. Keeping
     # just that row first is exact, and its top-1 runs partly map-side, so a
     # right row repeated many times never reaches one task whole.
@@ -60,11 +88,11 @@ def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str,
         Window.partitionBy(*[f"_k{i}" for i in range(len(on))], "_t").orderBy(F.col("_o").desc()))
     ).where(F.col("_rk") == 1).drop("_rk")
 
-    l = left.select(
+    l = _with_bucket(left.select(
         *[F.col(k).alias(f"_k{i}") for i, k in enumerate(on)],
         _micros(left_time).alias("_t"),
         F.struct(*[F.col(c) for c in lcols]).alias("_l"),
-    ).withColumn("_b", F.col("_t") - F.pmod(F.col("_t"), bucket))
+    ), splits, bucket_seconds)
 
     keys = [f"_k{i}" for i in range(len(on))]
     payload_type = r.schema["_p"].dataType

@@ -33,6 +33,11 @@ CARD_COLUMNS = (
 )
 
 
+def _buckets(spark: SparkSession) -> int:
+    """Time buckets for as-of joins: one per shuffle partition, equal in rows."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _as_of(spark: SparkSession, root: str, as_of) -> Column:
     if as_of is None:
         return store_now(spark, root)
@@ -118,7 +123,7 @@ def dashboard_price_answers(spark: SparkSession, root: str) -> DataFrame:
     paired = pair_with_all(all_symbol, firsts).where(F.col("_first") <= F.col("received_at")).drop("_first")
     left = named.unionByName(paired.select("request_id", "received_at", "symbol_coin"))
     answered = asof_join(left, log, ["symbol_coin"], "received_at", "timestamp", ["timestamp", "price"],
-                         order_cols=("batch_id", "seq"), prefix="_")
+                         order_cols=("batch_id", "seq"), prefix="_", buckets=_buckets(spark))
     rows = answered.select(
         "request_id", "symbol_coin", F.col("_timestamp").isNotNull().alias("found"),
         F.col("_timestamp").alias("tick_time"), F.col("_price").alias("price"))
@@ -168,7 +173,8 @@ def dashboard_aggregate_answers(spark: SparkSession, root: str,
     all_symbol = reqs.where(F.col("symbol_param").isNull()).select("request_id", "received_at")
     firsts = windows.groupBy("symbol_coin").agg(F.min("end_time").alias("_first"))
     paired = pair_with_all(all_symbol, firsts).where(F.col("_first") <= F.col("received_at")).drop("_first")
-    latest = asof_join(paired, windows, ["symbol_coin"], "received_at", "end_time", win_cols, prefix="_")
+    latest = asof_join(paired, windows, ["symbol_coin"], "received_at", "end_time", win_cols, prefix="_",
+                       buckets=_buckets(spark))
     newest = latest.select("request_id", "symbol_coin", F.lit(True).alias("found"),
                            *[F.col("_" + c).alias(c) for c in win_cols])
     missing = _not_found_rows(all_symbol, paired, {c: "double" for c in M.MEAN_COLUMNS}
@@ -253,12 +259,12 @@ def chart_series(spark: SparkSession, root: str, as_of=None,
                              floor_to(F.col("sample_time"), settings.slide).alias("_boundary"),
                              floor_to(F.col("_first_point"), settings.slide).alias("_lower"))
     with_tick = asof_join(samples, log, ["symbol_coin"], "sample_time", "timestamp", ["timestamp", "price"],
-                          order_cols=("batch_id", "seq"), prefix="_")
+                          order_cols=("batch_id", "seq"), prefix="_", buckets=_buckets(spark))
     # The second as-of join reads both inputs twice: compute each once.
     with_tick = cut_lineage(with_tick)
     windows = cut_lineage(means_jobs.sliding_means(spark, root, settings))
     with_means = asof_join(with_tick, windows, ["symbol_coin"], "_boundary", "end_time",
-                           [*M.MEAN_COLUMNS, "end_time"], prefix="_w_")
+                           [*M.MEAN_COLUMNS, "end_time"], prefix="_w_", buckets=_buckets(spark))
     keep = F.col("_w_end_time") >= F.col("_lower")
     return with_means.select(
         "session_id", "sample_time", "symbol_coin",
