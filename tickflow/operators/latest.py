@@ -82,7 +82,20 @@ def _bucket(ts_col: str, seconds: int) -> Column:
     return s - F.pmod(s, F.lit(seconds))
 
 
-def symbol_history(log: DataFrame, bucket_seconds: int = 3600, resolve: bool = True) -> DataFrame:
+def _with_time_bucket(df: DataFrame, bucket_seconds: int, splits: list[float] | None) -> DataFrame:
+    """Adds ``_b``, a time bucket rising with ``timestamp``: fixed-length, or
+    cut at ``splits`` (epoch micros) for buckets of about equal row count."""
+    if splits is None:
+        return df.withColumn("_b", _bucket("timestamp", bucket_seconds))
+    from pyspark.ml.feature import Bucketizer
+
+    timed = df.withColumn("_td", F.unix_micros("timestamp").cast("double"))
+    out = Bucketizer(splits=splits, inputCol="_td", outputCol="_bd").transform(timed)
+    return out.withColumn("_b", F.col("_bd").cast("bigint")).drop("_td", "_bd")
+
+
+def symbol_history(log: DataFrame, bucket_seconds: int = 3600, resolve: bool = True,
+                   splits: list[float] | None = None) -> DataFrame:
     """Each symbol's ticks with ``recency`` 1 for the newest timestamp.
 
     A plain rank over each symbol would put a hot symbol in one task. Instead
@@ -96,7 +109,7 @@ def symbol_history(log: DataFrame, bucket_seconds: int = 3600, resolve: bool = T
         # Last write wins first: its top-1 runs partly map-side, so rows
         # written many times are collapsed before any task sees them all.
         log = last_write_wins(log)
-    rows = log.select("symbol_coin", "timestamp", "price", _bucket("timestamp", bucket_seconds).alias("_b"))
+    rows = _with_time_bucket(log.select("symbol_coin", "timestamp", "price"), bucket_seconds, splits)
     rows = rows.repartition("symbol_coin", "_b")
     counts = rows.groupBy("symbol_coin", "_b").agg(F.count(F.lit(1)).alias("_n"))
     later = Window.partitionBy("symbol_coin").orderBy(F.col("_b").desc()).rowsBetween(
@@ -122,7 +135,8 @@ def stale_symbols(log: DataFrame, as_of: Column, threshold_seconds: int = 300) -
     )
 
 
-def tick_gaps(log: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600) -> DataFrame:
+def tick_gaps(log: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600,
+              splits: list[float] | None = None) -> DataFrame:
     """Silences longer than ``gap_seconds`` between consecutive distinct ticks.
 
     The previous timestamp comes from ``lag`` inside each ``(symbol, time
@@ -130,7 +144,7 @@ def tick_gaps(log: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600)
     symbol's earlier buckets from a small per-bucket table, so no symbol is
     ever ranked whole in one task.
     """
-    keys = log.select("symbol_coin", "timestamp").withColumn("_b", _bucket("timestamp", bucket_seconds))
+    keys = _with_time_bucket(log.select("symbol_coin", "timestamp"), bucket_seconds, splits)
     # Distinct keys first (map-side partial de-duplication), then clustered.
     keys = keys.dropDuplicates(["symbol_coin", "_b", "timestamp"]).repartition("symbol_coin", "_b")
     inside = Window.partitionBy("symbol_coin", "_b").orderBy("timestamp")

@@ -91,9 +91,16 @@ ORDER BY r."timestamp" DESC LIMIT 1
 """
 
 
+def _splits(spark: SparkSession, root: str) -> list[float]:
+    """Time buckets of about equal row count, one per shuffle partition."""
+    from tickflow.operators.asof import time_splits
+
+    return time_splits(_log(spark, root), "timestamp", int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def symbol_history(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's stored ticks, newest first, with their rank ``recency``."""
-    return L.symbol_history(_log(spark, root))
+    return L.symbol_history(_log(spark, root), splits=_splits(spark, root))
 
 
 SYMBOL_HISTORY_SQL = "WITH " + RESOLVED_STORE_CTE + r"""
@@ -138,7 +145,7 @@ FROM newest, clock WHERE epoch_us(clock.now) - epoch_us(last_tick) > 300 * 10000
 
 def tick_gaps(spark: SparkSession, root: str, gap_seconds: int = 30) -> DataFrame:
     """Silences longer than ``gap_seconds`` in each symbol's stored ticks."""
-    return L.tick_gaps(_log(spark, root), gap_seconds)
+    return L.tick_gaps(_log(spark, root), gap_seconds, splits=_splits(spark, root))
 
 
 TICK_GAPS_SQL = r"""
