@@ -31,9 +31,9 @@ def test_sliding_means_plan(spark):
         text = plan_text(means.sliding_means(spark, data_dir("sf0.001")))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # Copies removed by address (map-side first), rows clustered on symbol and
-    # hour block, window partials merged by symbol and window.
-    assert text.count("Exchange hashpartitioning") == 3
+    # Copies removed by address, panes aggregated (both combined map-side),
+    # pane partials clustered on symbol and hour block, window partials merged.
+    assert text.count("Exchange hashpartitioning") == 4
     assert "Expand" not in text
 
 

@@ -2,16 +2,18 @@
 
 Batch plan for sliding windows (window = ``panes`` consecutive slides):
 
-1. hash-partition the decoded ticks once on ``(symbol_coin, hour block)``;
-   exact record copies are removed inside each partition;
-2. aggregate each slide-long pane locally into mergeable partial sums;
-3. copy each pane's partials to the ``panes`` windows that contain it and
+1. remove exact record copies by address (an aggregate, combined map-side);
+2. aggregate each slide-long pane into mergeable partial sums (combined
+   map-side as well, so a crowded pane is never gathered raw);
+3. hash-partition the pane partials (one row per pane) on
+   ``(symbol_coin, hour block)``;
+4. copy each pane's partials to the ``panes`` windows that contain it and
    merge them per ``(symbol_coin, window)``: the map-side partial aggregate
-   already merges all panes of a block, so the second shuffle carries about
-   one row per window and block.
+   already merges all panes of a block, so the last shuffle carries about one
+   row per window.
 
-Never ten copies of every tick cross a shuffle, and a hot symbol is spread
-over all of its hour blocks. The result equals
+Never ten copies of every tick cross a shuffle, and no step gathers the raw
+rows of a symbol, a pane or a copied record in one task. The result equals
 ``groupBy(window(timestamp, duration, slide), symbol_coin)`` on the distinct
 records, which is what the streaming job uses.
 """
@@ -41,33 +43,34 @@ def pane_partials(ticks: DataFrame, step: int, deduplicate: bool = True,
 
     ``_pane`` is the epoch second at which the step-long pane starts.
     ``deduplicate`` removes exact record copies by record address first.
-    With ``block_seconds`` (a multiple of ``step``), rows are clustered on
-    ``(symbol_coin, block)`` instead of the pane, so one task holds every pane
-    of a block; the result is still one row per pane.
+    Both steps are aggregates that Spark combines map-side, so neither a
+    record copied many times nor a crowded pane reaches one task whole. With
+    ``block_seconds`` (a multiple of ``step``), the pane partials (one row per
+    pane) are then hash-partitioned on ``(symbol_coin, block)``, so one task
+    holds every pane of a block.
     """
     panes = _with_pane(ticks, step)
-    keys = ["symbol_coin", "_pane"]
+    if deduplicate and all(c in panes.columns for c in ADDRESS):
+        panes = distinct_records(panes)
+    partials = panes.groupBy("symbol_coin", "_pane").agg(
+        F.count(F.lit(1)).alias("_ticks"), *M.partial_columns(F.col("price")))
     if block_seconds:
         if block_seconds % step:
             raise ValueError("block length must be a multiple of the pane length")
-        panes = panes.withColumn("_block", F.col("_pane") - F.pmod(F.col("_pane"), F.lit(block_seconds)))
-        keys = ["symbol_coin", "_block", "_pane"]
-    if deduplicate and all(c in panes.columns for c in ADDRESS):
-        panes = distinct_records(panes, cluster_by=tuple(keys[:-1]) if block_seconds else tuple(keys))
-    elif block_seconds:
-        panes = panes.repartition("symbol_coin", "_block")
-    grouped = panes.groupBy(*keys).agg(F.count(F.lit(1)).alias("_ticks"), *M.partial_columns(F.col("price")))
-    return grouped.drop("_block") if block_seconds else grouped
+        block = F.col("_pane") - F.pmod(F.col("_pane"), F.lit(block_seconds))
+        partials = partials.repartition(F.col("symbol_coin"), block)
+    return partials
 
 
 def sliding_partials(ticks: DataFrame, settings: WindowSettings = DEFAULT_WINDOWS,
                      deduplicate: bool = True, block_seconds: int = 3600) -> DataFrame:
     """Merged partial state per ``(symbol_coin, _start)`` over sliding windows.
 
-    Rows are clustered on ``(symbol, hour block)``: each task holds all panes
-    of its blocks, so the map-side partial aggregate merges the contributions
-    of neighbouring panes to the same window before the shuffle, which then
-    carries about one row per window and block instead of ten per pane.
+    Pane partials are clustered on ``(symbol, hour block)``: each task holds
+    all panes of its blocks, so the map-side partial aggregate merges the
+    contributions of neighbouring panes to the same window before the
+    shuffle, which then carries about one row per window instead of ten per
+    pane.
     """
     block = block_seconds if block_seconds % settings.slide == 0 else None
     panes = pane_partials(ticks, settings.slide, deduplicate, block)

@@ -118,13 +118,12 @@ def minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """Open, high, low and close price per symbol and UTC minute.
 
     Ticks are ordered by timestamp, then publish time, partition and offset.
-    Rows are clustered once on ``(symbol, minute)``; copies are removed and
-    bars built inside each partition.
+    Copies are removed by address and the bars are aggregated with map-side
+    combining, so a crowded minute is never gathered raw.
     """
     t = narrow_ticks(spark, root, (*NARROW, "publish_time")).where(F.col("price").isNotNull())
     s = F.unix_seconds("timestamp")
-    t = t.withColumn("_minute", s - F.pmod(s, F.lit(60)))
-    t = distinct_records(t, cluster_by=("symbol_coin", "_minute"))
+    t = distinct_records(t.withColumn("_minute", s - F.pmod(s, F.lit(60))))
     order = F.struct("timestamp", "publish_time", "partition", "offset")
     bars = t.groupBy("symbol_coin", "_minute").agg(
         F.min_by("price", order).alias("open"),
@@ -153,14 +152,13 @@ FROM m GROUP BY symbol_coin, ms
 def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 99th percentile of price per symbol and UTC hour.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so a hot symbol
-    is combined map-side; with ``accuracy`` 10000 the rank error is at most
-    n / 10000, and every answer is one of the group's prices.
+    ``percentile_approx`` keeps a mergeable sketch per group, so a crowded
+    hour is combined map-side; with ``accuracy`` 10000 the rank error is at
+    most n / 10000, and every answer is one of the group's prices.
     """
     t = narrow_ticks(spark, root).where(F.col("price").isNotNull())
     s = F.unix_seconds("timestamp")
-    t = t.withColumn("_hour", s - F.pmod(s, F.lit(3600)))
-    t = distinct_records(t, cluster_by=("symbol_coin", "_hour"))
+    t = distinct_records(t.withColumn("_hour", s - F.pmod(s, F.lit(3600))))
     q = t.groupBy("symbol_coin", "_hour").agg(
         F.count(F.lit(1)).alias("ticks"),
         F.percentile_approx("price", [0.5, 0.99], accuracy).alias("_q"),
