@@ -36,9 +36,8 @@ def test_pane_clustering_spreads_the_hot_symbol(spark, hot_ticks):
     try:
         by_symbol = hot_ticks.repartition(16, "symbol_coin")
         assert shares(by_symbol)[0] >= 1 / 3
-        panes = hot_ticks.withColumn("_pane", F.unix_seconds("timestamp") - F.pmod(F.unix_seconds("timestamp"), F.lit(30)))
-        clustered = distinct_records(panes, cluster_by=("symbol_coin", "_pane"))
-        assert shares(clustered)[0] < 0.12
+        pane_rows = Wn.pane_partials(hot_ticks, 30, True, 3600)
+        assert shares(pane_rows)[0] < 0.12
         assert Wn.sliding_means(hot_ticks).where("symbol_coin = 'HOT'").count() == 360 + 9
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -68,7 +67,7 @@ def test_a_record_copied_a_third_of_the_time_is_collapsed_map_side(spark):
                                      "timestamp timestamp, price double").repartition(8)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        out = distinct_records(df.withColumn("_b", F.lit(0)), cluster_by=("symbol_coin", "_b"))
+        out = distinct_records(df)
         writes = shuffle_writes(out)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")

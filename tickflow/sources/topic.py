@@ -130,19 +130,14 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
     return _split(decoded, False, [*ADDRESS, "reason"])
 
 
-def distinct_records(df: DataFrame, cluster_by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record address; exact archive copies count once.
 
     Copies are removed by an aggregate on the address, which Spark runs
     map-side first: each task sends at most one row per record, so even a
-    record repeated very many times never lands whole in one task. With
-    ``cluster_by``, the distinct rows are then hash-partitioned on those
-    columns, so a later aggregate on them needs no further shuffle.
+    record repeated very many times never lands whole in one task.
     """
-    distinct = df.dropDuplicates([*ADDRESS, *cluster_by]) if cluster_by else df.dropDuplicates(list(ADDRESS))
-    if cluster_by:
-        return distinct.repartition(*[F.col(c) for c in cluster_by])
-    return distinct
+    return df.dropDuplicates(list(ADDRESS))
 
 
 def decoded_ticks(records: DataFrame) -> DataFrame:
