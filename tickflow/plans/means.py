@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.operators import latest as L
 from tickflow.operators import windows as Wn
 from tickflow.plans.sqlparts import DECODED_TICKS_CTE, SLIDING_MEANS_CTE
 from tickflow.plans.ticks import ticks
