@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tickflow.operators import windows as Wn
 from tickflow.plans.sqlparts import DECODED_TICKS_CTE, SLIDING_MEANS_CTE
-from tickflow.plans.ticks import ticks
 from tickflow.settings import DEFAULT_WINDOWS, WindowSettings
 from tickflow.sources.topic import distinct_records
 
