@@ -69,3 +69,13 @@ def test_published_messages_land_in_a_folder(spark):
     msgs = snapshots.tick_publish(spark, root)
     snapshots.publish_messages(msgs, path)
     assert spark.read.text(path).count() == msgs.count()
+
+
+def test_command_line_runs_a_job(spark, capsys):
+    from tickflow.__main__ import JOBS, main
+
+    assert main(["--list"], spark) == 0
+    assert "sliding_means" in capsys.readouterr().out
+    out = fresh(spark, "cli")
+    assert main(["minute_bars", "--root", data_dir("sf0.001"), "--out", out], spark) == 0
+    assert spark.read.parquet(out).count() == JOBS["minute_bars"](spark, data_dir("sf0.001")).count()
