@@ -79,3 +79,22 @@ def test_command_line_runs_a_job(spark, capsys):
     out = fresh(spark, "cli")
     assert main(["minute_bars", "--root", data_dir("sf0.001"), "--out", out], spark) == 0
     assert spark.read.parquet(out).count() == JOBS["minute_bars"](spark, data_dir("sf0.001")).count()
+
+
+def test_reads_from_the_stored_means_table_match_recomputation(spark):
+    from tickflow.plans import dashboard
+
+    root = data_dir("sf0.01")
+    path = fresh(spark, "stored-means")
+    means.write_window_means(spark, root, path)
+    cols = ["symbol_coin", "arithmetic_mean", "geometric_mean", "harmonic_mean", "end_time"]
+    direct = rows(means.last_closed_window(spark, root), cols)
+    stored = rows(means.last_closed_window(spark, root, means_path=path), cols)
+    assert len(direct) > 0
+    assert [r[0] for r in direct] == [r[0] for r in stored]
+    for a, b in zip(direct, stored):
+        assert all(abs(x - y) <= 1e-9 * abs(x) for x, y in zip(a[1:4], b[1:4]))
+    plan = means.last_closed_window(spark, root, means_path=path)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(end_date" in plan
+    cards = dashboard.asset_cards(spark, root, means_path=path)
+    assert cards.count() == dashboard.asset_cards(spark, root).count()

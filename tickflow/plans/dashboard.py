@@ -45,21 +45,25 @@ def _as_of(spark: SparkSession, root: str, as_of) -> Column:
 
 
 def asset_cards(spark: SparkSession, root: str, as_of=None,
-                settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+                settings: WindowSettings = DEFAULT_WINDOWS, means_path: str | None = None) -> DataFrame:
     """One card per catalogue asset as of a time: the newest stored tick up to
     then and the last closed window's three means.
 
     Assets without ticks or without that window keep their card, with NULLs.
-    A symbol listed twice gives one card, from its lowest position.
+    A symbol listed twice gives one card, from its lowest position. With
+    ``means_path`` the window is read from a stored window-means table.
     """
     use_utc(spark)
     as_of = _as_of(spark, root, as_of)
     cat = L.top1(catalogue_scan(spark, root, as_of), ["symbol_coin"], [F.col("position")])
     newest = L.latest_ticks(tables.tick_store(spark, root), as_of).select(
         "symbol_coin", "timestamp", "price", "percent_change_24hr", "total_supply", "market_cap", "volume")
-    ticks = means_jobs.narrow_ticks(spark, root)
-    window = Wn.window_ending(ticks, floor_to(as_of, settings.slide), settings).select(
-        "symbol_coin", *M.MEAN_COLUMNS)
+    end = floor_to(as_of, settings.slide)
+    if means_path is not None:
+        window = means_jobs.stored_window(spark, means_path, end).select("symbol_coin", *M.MEAN_COLUMNS)
+    else:
+        window = Wn.window_ending(means_jobs.narrow_ticks(spark, root), end, settings).select(
+            "symbol_coin", *M.MEAN_COLUMNS)
     cards = cat.select("id", "symbol_coin", "name_coin").join(newest, "symbol_coin", "left") \
         .join(window, "symbol_coin", "left")
     return cards.select(*CARD_COLUMNS)

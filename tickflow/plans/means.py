@@ -167,12 +167,22 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     )
 
 
+def stored_window(spark: SparkSession, means_path: str, end: Column) -> DataFrame:
+    """Rows of a stored window-means table (see ``write_window_means``) ending
+    at ``end``; the date filter prunes the scan to one partition."""
+    table = spark.read.parquet(means_path)
+    return table.where((F.col("end_date") == F.to_date(end)) & (F.col("end_time") == end)).select(
+        *Wn.WINDOW_MEANS_COLUMNS)
+
+
 def last_closed_window(spark: SparkSession, root: str, as_of=None, symbol: str | None = None,
-                       settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+                       settings: WindowSettings = DEFAULT_WINDOWS, means_path: str | None = None) -> DataFrame:
     """Per symbol, the window ending exactly at ``as_of`` floored to the slide.
 
     Windows use all ticks, including ones that arrived after ``as_of``. With
-    no ``as_of`` the archive's newest genuine tick time is used.
+    no ``as_of`` the archive's newest genuine tick time is used. With
+    ``means_path`` the window is read from a stored window-means table
+    instead of being computed from the topic.
     """
     from tickflow.plans.clock import topic_now
 
@@ -182,6 +192,9 @@ def last_closed_window(spark: SparkSession, root: str, as_of=None, symbol: str |
 
     if not isinstance(as_of, Column):
         as_of = F.lit(as_of).cast("timestamp")
+    if means_path is not None:
+        stored = stored_window(spark, means_path, floor_to(as_of, settings.slide))
+        return stored if symbol is None else stored.where(F.col("symbol_coin") == F.lit(symbol))
     t = narrow_ticks(spark, root)
     if symbol is not None:
         t = t.where(F.col("symbol_coin") == F.lit(symbol))
