@@ -98,3 +98,16 @@ def test_reads_from_the_stored_means_table_match_recomputation(spark):
     assert "PartitionFilters: [isnotnull(end_date" in plan
     cards = dashboard.asset_cards(spark, root, means_path=path)
     assert cards.count() == dashboard.asset_cards(spark, root).count()
+
+
+def test_jobs_over_the_stored_means_table(spark):
+    from tickflow.plans import dashboard
+
+    root = data_dir("sf0.001")
+    path = fresh(spark, "stored-means-all")
+    means.write_window_means(spark, root, path)
+    key = ["symbol_coin", "end_time"]
+    assert rows(means.newest_windows(spark, root, means_path=path), key) == rows(means.newest_windows(spark, root), key)
+    stored_answers = dashboard.dashboard_aggregate_answers(spark, root, means_path=path).count()
+    assert stored_answers == dashboard.dashboard_aggregate_answers(spark, root).count()
+    assert dashboard.chart_series(spark, root, means_path=path).count() == dashboard.chart_series(spark, root).count()

@@ -154,8 +154,8 @@ WHERE symbol_param IS NULL AND request_id NOT IN (SELECT request_id FROM answere
 """
 
 
-def dashboard_aggregate_answers(spark: SparkSession, root: str,
-                                settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+def dashboard_aggregate_answers(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS,
+                                means_path: str | None = None) -> DataFrame:
     """Answer every logged latest-aggregate request with the window its
     arrival time selects.
 
@@ -165,7 +165,7 @@ def dashboard_aggregate_answers(spark: SparkSession, root: str,
     """
     reqs = _requests(spark, root, "latestAggregate")
     # Four branches read the windows: compute them once.
-    windows = cut_lineage(means_jobs.sliding_means(spark, root, settings))
+    windows = cut_lineage(means_jobs.window_means(spark, root, settings, means_path))
     win_cols = [*M.MEAN_COLUMNS, "start_time", "end_time"]
     named = reqs.where(F.col("symbol_param").isNotNull()).select(
         "request_id", F.col("symbol_param").alias("symbol_coin"),
@@ -240,7 +240,7 @@ def chart_samples(sessions: DataFrame, end: Column, step_seconds: int = CHART_ST
 
 
 def chart_series(spark: SparkSession, root: str, as_of=None,
-                 settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+                 settings: WindowSettings = DEFAULT_WINDOWS, means_path: str | None = None) -> DataFrame:
     """For every chart session, one point per 10 s: the newest stored tick at
     that moment and the last closed window.
 
@@ -266,7 +266,7 @@ def chart_series(spark: SparkSession, root: str, as_of=None,
                           order_cols=("batch_id", "seq"), prefix="_", buckets=_buckets(spark))
     # The second as-of join reads both inputs twice: compute each once.
     with_tick = cut_lineage(with_tick)
-    windows = cut_lineage(means_jobs.sliding_means(spark, root, settings))
+    windows = cut_lineage(means_jobs.window_means(spark, root, settings, means_path))
     with_means = asof_join(with_tick, windows, ["symbol_coin"], "_boundary", "end_time",
                            [*M.MEAN_COLUMNS, "end_time"], prefix="_w_", buckets=_buckets(spark))
     keep = F.col("_w_end_time") >= F.col("_lower")
@@ -299,10 +299,10 @@ def response_export_ticks(spark: SparkSession, root: str) -> DataFrame:
     return newest.select("symbol_coin", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
 
 
-def response_export_means(spark: SparkSession, root: str) -> DataFrame:
+def response_export_means(spark: SparkSession, root: str, means_path: str | None = None) -> DataFrame:
     """The newest window of every symbol as the JSON document the aggregate
     route returns: keys in a fixed order, every value as text."""
-    newest = means_jobs.newest_windows(spark, root)
+    newest = means_jobs.newest_windows(spark, root, means_path=means_path)
     doc = F.struct(
         F.col("symbol_coin"),
         iso_millis(F.col("end_time")).alias("end_time"),

@@ -100,9 +100,15 @@ FROM ticks GROUP BY symbol_coin
 """
 
 
-def newest_windows(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+def newest_windows(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS,
+                   means_path: str | None = None) -> DataFrame:
     """Each symbol's window with the greatest end time, as the all-symbol
-    aggregate route serves it (it holds at most the last slide of ticks)."""
+    aggregate route serves it (it holds at most the last slide of ticks).
+    Read from a stored window-means table when ``means_path`` is given."""
+    if means_path is not None:
+        from tickflow.operators.latest import newest_windows as newest
+
+        return newest(window_means(spark, root, settings, means_path))
     return Wn.newest_window_per_symbol(narrow_ticks(spark, root), settings)
 
 
@@ -167,6 +173,15 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
     )
 
 
+def window_means(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS,
+                 means_path: str | None = None) -> DataFrame:
+    """The window-means table: read from ``means_path`` when a stored copy is
+    given (see ``write_window_means``), else computed from the topic."""
+    if means_path is not None:
+        return spark.read.parquet(means_path).select(*Wn.WINDOW_MEANS_COLUMNS)
+    return sliding_means(spark, root, settings)
+
+
 def stored_window(spark: SparkSession, means_path: str, end: Column) -> DataFrame:
     """Rows of a stored window-means table (see ``write_window_means``) ending
     at ``end``; the date filter prunes the scan to one partition."""
