@@ -111,3 +111,16 @@ def test_jobs_over_the_stored_means_table(spark):
     stored_answers = dashboard.dashboard_aggregate_answers(spark, root, means_path=path).count()
     assert stored_answers == dashboard.dashboard_aggregate_answers(spark, root).count()
     assert dashboard.chart_series(spark, root, means_path=path).count() == dashboard.chart_series(spark, root).count()
+
+
+def test_statistics_from_the_decoded_tick_table(spark):
+    root = data_dir("sf0.001")
+    base = fresh(spark, "decoded-ticks")
+    ticks.write_decoded(spark, root, f"{base}/ticks", f"{base}/rejects")
+    path = f"{base}/ticks"
+    key = ["symbol_coin", "end_time"]
+    assert rows(means.sliding_means(spark, root, ticks_path=path), key) == rows(means.sliding_means(spark, root), key)
+    assert rows(means.minute_bars(spark, root, ticks_path=path), ["symbol_coin", "minute_start", "open", "close"]) == \
+        rows(means.minute_bars(spark, root), ["symbol_coin", "minute_start", "open", "close"])
+    assert rows(means.symbol_means(spark, root, ticks_path=path), ["symbol_coin", "ticks"]) == \
+        rows(means.symbol_means(spark, root), ["symbol_coin", "ticks"])

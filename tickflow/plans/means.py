@@ -14,25 +14,31 @@ from tickflow.sources.topic import distinct_records
 NARROW = ("topic", "partition", "offset", "symbol_coin", "timestamp", "price")
 
 
-def narrow_ticks(spark: SparkSession, root: str, columns: tuple[str, ...] = NARROW) -> DataFrame:
+def narrow_ticks(spark: SparkSession, root: str, columns: tuple[str, ...] = NARROW,
+                 ticks_path: str | None = None) -> DataFrame:
     """Decoded ticks before de-duplication, narrowed for aggregation.
 
-    The aggregate jobs remove record copies themselves, clustered on their
-    grouping keys, so the decode output is not shuffled twice. Only the named
-    columns are decoded.
+    The aggregate jobs remove record copies themselves, combined map-side.
+    Only the named columns are decoded. With ``ticks_path`` the ticks are
+    read from a decoded tick table (see ``ticks.write_decoded``) instead of
+    parsing the topic again; Parquet then reads only those columns.
     """
     from tickflow.session import use_utc
     from tickflow.sources import tables
     from tickflow.sources.topic import decode_records, ticks_of
 
     use_utc(spark)
+    if ticks_path is not None:
+        return spark.read.parquet(ticks_path).select(*columns)
     return ticks_of(decode_records(tables.tick_messages(spark, root)), columns)
 
 
-def sliding_means(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+def sliding_means(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS,
+                  ticks_path: str | None = None) -> DataFrame:
     """Arithmetic, geometric and harmonic mean of price per symbol over every
     sliding window (300 s every 30 s by default) that holds a tick."""
-    return Wn.sliding_means(narrow_ticks(spark, root), settings).select(*Wn.WINDOW_MEANS_COLUMNS)
+    return Wn.sliding_means(narrow_ticks(spark, root, ticks_path=ticks_path), settings).select(
+        *Wn.WINDOW_MEANS_COLUMNS)
 
 
 SLIDING_MEANS_SQL = "WITH " + DECODED_TICKS_CTE + "," + SLIDING_MEANS_CTE + r"""
@@ -55,9 +61,10 @@ def write_window_means(spark: SparkSession, root: str, path: str,
     )
 
 
-def window_tick_counts(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+def window_tick_counts(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS,
+                       ticks_path: str | None = None) -> DataFrame:
     """Ticks and priced ticks of each symbol's sliding windows, to find thin ones."""
-    return Wn.window_tick_counts(narrow_ticks(spark, root), settings)
+    return Wn.window_tick_counts(narrow_ticks(spark, root, ticks_path=ticks_path), settings)
 
 
 WINDOW_TICK_COUNTS_SQL = "WITH " + DECODED_TICKS_CTE + "," + SLIDING_MEANS_CTE + r"""
@@ -65,9 +72,10 @@ SELECT symbol_coin, start_time, end_time, n_ticks AS ticks, n_priced AS priced F
 """
 
 
-def tumbling_means(spark: SparkSession, root: str, seconds: int = 60) -> DataFrame:
+def tumbling_means(spark: SparkSession, root: str, seconds: int = 60, ticks_path: str | None = None) -> DataFrame:
     """The three means per symbol over non-overlapping windows of ``seconds``."""
-    return Wn.tumbling_means(narrow_ticks(spark, root), seconds).select(*Wn.WINDOW_MEANS_COLUMNS)
+    return Wn.tumbling_means(narrow_ticks(spark, root, ticks_path=ticks_path), seconds).select(
+        *Wn.WINDOW_MEANS_COLUMNS)
 
 
 TUMBLING_MEANS_SQL = "WITH " + DECODED_TICKS_CTE + r"""
@@ -84,9 +92,9 @@ FROM assigned GROUP BY symbol_coin, start_s
 """
 
 
-def symbol_means(spark: SparkSession, root: str) -> DataFrame:
+def symbol_means(spark: SparkSession, root: str, ticks_path: str | None = None) -> DataFrame:
     """Tick count and the three means of each symbol over its whole history."""
-    return Wn.symbol_means(narrow_ticks(spark, root))
+    return Wn.symbol_means(narrow_ticks(spark, root, ticks_path=ticks_path))
 
 
 SYMBOL_MEANS_SQL = "WITH " + DECODED_TICKS_CTE + r"""
@@ -118,14 +126,14 @@ FROM windows QUALIFY row_number() OVER (PARTITION BY symbol_coin ORDER BY end_ti
 """
 
 
-def minute_bars(spark: SparkSession, root: str) -> DataFrame:
+def minute_bars(spark: SparkSession, root: str, ticks_path: str | None = None) -> DataFrame:
     """Open, high, low and close price per symbol and UTC minute.
 
     Ticks are ordered by timestamp, then publish time, partition and offset.
     Copies are removed by address and the bars are aggregated with map-side
     combining, so a crowded minute is never gathered raw.
     """
-    t = narrow_ticks(spark, root, (*NARROW, "publish_time")).where(F.col("price").isNotNull())
+    t = narrow_ticks(spark, root, (*NARROW, "publish_time"), ticks_path).where(F.col("price").isNotNull())
     s = F.unix_seconds("timestamp")
     t = distinct_records(t.withColumn("_minute", s - F.pmod(s, F.lit(60))))
     order = F.struct("timestamp", "publish_time", "partition", "offset")
@@ -153,14 +161,15 @@ FROM m GROUP BY symbol_coin, ms
 """
 
 
-def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
+def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000,
+                           ticks_path: str | None = None) -> DataFrame:
     """Approximate median and 99th percentile of price per symbol and UTC hour.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so a crowded
     hour is combined map-side; with ``accuracy`` 10000 the rank error is at
     most n / 10000, and every answer is one of the group's prices.
     """
-    t = narrow_ticks(spark, root).where(F.col("price").isNotNull())
+    t = narrow_ticks(spark, root, ticks_path=ticks_path).where(F.col("price").isNotNull())
     s = F.unix_seconds("timestamp")
     t = distinct_records(t.withColumn("_hour", s - F.pmod(s, F.lit(3600))))
     q = t.groupBy("symbol_coin", "_hour").agg(
