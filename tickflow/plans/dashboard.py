@@ -44,8 +44,8 @@ def _as_of(spark: SparkSession, root: str, as_of) -> Column:
     return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
 
-def asset_cards(spark: SparkSession, root: str, as_of=None,
-                settings: WindowSettings = DEFAULT_WINDOWS, means_path: str | None = None) -> DataFrame:
+def asset_cards(spark: SparkSession, root: str, as_of=None, settings: WindowSettings = DEFAULT_WINDOWS,
+                means_path: str | None = None, ticks_path: str | None = None) -> DataFrame:
     """One card per catalogue asset as of a time: the newest stored tick up to
     then and the last closed window's three means.
 
@@ -62,7 +62,7 @@ def asset_cards(spark: SparkSession, root: str, as_of=None,
     if means_path is not None:
         window = means_jobs.stored_window(spark, means_path, end).select("symbol_coin", *M.MEAN_COLUMNS)
     else:
-        window = Wn.window_ending(means_jobs.narrow_ticks(spark, root), end, settings).select(
+        window = Wn.window_ending(means_jobs.narrow_ticks(spark, root, ticks_path=ticks_path), end, settings).select(
             "symbol_coin", *M.MEAN_COLUMNS)
     cards = cat.select("id", "symbol_coin", "name_coin").join(newest, "symbol_coin", "left") \
         .join(window, "symbol_coin", "left")

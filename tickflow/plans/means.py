@@ -200,7 +200,8 @@ def stored_window(spark: SparkSession, means_path: str, end: Column) -> DataFram
 
 
 def last_closed_window(spark: SparkSession, root: str, as_of=None, symbol: str | None = None,
-                       settings: WindowSettings = DEFAULT_WINDOWS, means_path: str | None = None) -> DataFrame:
+                       settings: WindowSettings = DEFAULT_WINDOWS, means_path: str | None = None,
+                       ticks_path: str | None = None) -> DataFrame:
     """Per symbol, the window ending exactly at ``as_of`` floored to the slide.
 
     Windows use all ticks, including ones that arrived after ``as_of``. With
@@ -219,7 +220,7 @@ def last_closed_window(spark: SparkSession, root: str, as_of=None, symbol: str |
     if means_path is not None:
         stored = stored_window(spark, means_path, floor_to(as_of, settings.slide))
         return stored if symbol is None else stored.where(F.col("symbol_coin") == F.lit(symbol))
-    t = narrow_ticks(spark, root)
+    t = narrow_ticks(spark, root, ticks_path=ticks_path)
     if symbol is not None:
         t = t.where(F.col("symbol_coin") == F.lit(symbol))
     return Wn.window_ending(t, floor_to(as_of, settings.slide), settings).select(*Wn.WINDOW_MEANS_COLUMNS)
