@@ -124,3 +124,11 @@ def test_statistics_from_the_decoded_tick_table(spark):
         rows(means.minute_bars(spark, root), ["symbol_coin", "minute_start", "open", "close"])
     assert rows(means.symbol_means(spark, root, ticks_path=path), ["symbol_coin", "ticks"]) == \
         rows(means.symbol_means(spark, root), ["symbol_coin", "ticks"])
+
+
+def test_command_line_writes_json_lines(spark):
+    from tickflow.__main__ import main
+
+    out = fresh(spark, "cli-json")
+    assert main(["stale_symbols", "--root", data_dir("sf0.001"), "--out", out, "--format", "json"], spark) == 0
+    assert spark.read.json(out).count() == store.stale_symbols(spark, data_dir("sf0.001")).count()
