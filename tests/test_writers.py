@@ -46,10 +46,9 @@ def test_window_means_table_and_history_round_trip(spark):
 
 def test_decoded_ticks_and_rejects_written_side_by_side(spark):
     root = data_dir("sf0.001")
-    base = fresh(spark, "decoded")
-    ticks.write_decoded(spark, root, f"{base}/ticks", f"{base}/rejects")
-    assert spark.read.parquet(f"{base}/ticks").count() == ticks.tick_decode(spark, root).count()
-    assert spark.read.parquet(f"{base}/rejects").count() == ticks.tick_message_rejects(spark, root).count()
+    tick_path, reject_path = ticks.write_decoded(spark, root, fresh(spark, "decoded"))
+    assert spark.read.parquet(tick_path).count() == ticks.tick_decode(spark, root).count()
+    assert spark.read.parquet(reject_path).count() == ticks.tick_message_rejects(spark, root).count()
 
 
 def test_snapshots_as_a_file_stream_equal_the_batch_job(spark):
@@ -115,9 +114,7 @@ def test_jobs_over_the_stored_means_table(spark):
 
 def test_statistics_from_the_decoded_tick_table(spark):
     root = data_dir("sf0.001")
-    base = fresh(spark, "decoded-ticks")
-    ticks.write_decoded(spark, root, f"{base}/ticks", f"{base}/rejects")
-    path = f"{base}/ticks"
+    path, _ = ticks.write_decoded(spark, root, fresh(spark, "decoded-ticks"))
     key = ["symbol_coin", "end_time"]
     assert rows(means.sliding_means(spark, root, ticks_path=path), key) == rows(means.sliding_means(spark, root), key)
     assert rows(means.minute_bars(spark, root, ticks_path=path), ["symbol_coin", "minute_start", "open", "close"]) == \
