@@ -20,8 +20,8 @@ def narrow_ticks(spark: SparkSession, root: str, columns: tuple[str, ...] = NARR
 
     The aggregate jobs remove record copies themselves, combined map-side.
     Only the named columns are decoded. With ``ticks_path`` the ticks are
-    read from a decoded tick table (see ``ticks.write_decoded``) instead of
-    parsing the topic again; Parquet then reads only those columns.
+    read from the decoded tick folder written by ``ticks.write_decoded``
+    instead of parsing the topic again; Parquet then reads only those columns.
     """
     from tickflow.session import use_utc
     from tickflow.sources import tables
