@@ -30,9 +30,17 @@ def _micros(col: str | Column) -> Column:
     return F.unix_micros(c)
 
 
+MAX_TIME_BUCKETS = 10_000
+
+
 def time_splits(df: DataFrame, time_col: str, parts: int) -> list[float]:
     """Split points (epoch micros) cutting ``df`` into ``parts`` time buckets
-    of about equal row count (approximate quantiles of the time column)."""
+    of about equal row count (approximate quantiles of the time column).
+
+    At most ``MAX_TIME_BUCKETS`` buckets are made, which keeps the quantile
+    sketch small on the driver while each bucket stays a tiny share of rows.
+    """
+    parts = min(parts, MAX_TIME_BUCKETS)
     if parts <= 1:
         return [float("-inf"), float("inf")]
     t = df.select(_micros(time_col).cast("double").alias("t")).where(F.col("t").isNotNull())
