@@ -20,12 +20,17 @@ def pair_with_all(left: DataFrame, right: DataFrame, groups: int = 64,
                   max_broadcast_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
     """All ``(left row, right row)`` pairs, as an equi-join on a group number.
 
-    The right side is broadcast only when a bounded count shows it is small;
-    the repeated left side is never broadcast.
+    The right side is broadcast only when a bounded count shows it is small,
+    and then each left row meets all right rows through one hash lookup;
+    otherwise left rows are repeated once per group and the repeated side is
+    never broadcast.
     """
+    small = is_small(right, max_broadcast_rows)
+    # A broadcast right side needs no spreading: one group, no repeated rows.
+    groups = 1 if small else groups
     r = right.withColumn("_g", F.pmod(F.hash(*[F.col(c) for c in right.columns]), F.lit(groups)))
     l = left.withColumn("_g", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-    if is_small(right, max_broadcast_rows):
+    if small:
         r = F.broadcast(r)
     else:
         l = l.hint("shuffle_hash")
