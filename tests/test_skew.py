@@ -74,3 +74,19 @@ def test_a_record_copied_a_third_of_the_time_is_collapsed_map_side(spark):
     assert out.count() == 20001
     # The de-duplicating shuffle carries at most one copy per map task.
     assert min(writes) <= 20000 + 8
+
+
+def test_equal_count_time_buckets_split_a_concentrated_hot_key(spark):
+    from tickflow.operators.asof import _with_bucket, time_splits
+
+    # Made-up rows: key HOT holds a third of them, all within ten minutes.
+    rows = [("HOT", T0 + dt.timedelta(seconds=i % 600)) for i in range(10000)]
+    rows += [(f"K{i % 40}", T0 + dt.timedelta(seconds=(i * 37) % 86400)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "k string, t timestamp").withColumn("_t", F.unix_micros("t"))
+
+    def top_share(frame):
+        counts = [r["count"] for r in frame.groupBy("k", "_b").count().collect()]
+        return max(counts) / sum(counts)
+
+    assert top_share(_with_bucket(df, None, 3600)) >= 1 / 3
+    assert top_share(_with_bucket(df, time_splits(df, "t", 32), 3600)) < 0.06
