@@ -154,7 +154,9 @@ def tick_gaps(log: DataFrame, gap_seconds: int = 30, bucket_seconds: int = 3600,
     carry = tops.select("symbol_coin", "_b", F.lag("_top").over(earlier).alias("_carry"))
     joined = lagged.join(carry, ["symbol_coin", "_b"])
     start = F.coalesce(F.col("_prev"), F.col("_carry"))
-    secs = (F.unix_seconds("timestamp") - F.unix_seconds(start)).cast("bigint")
-    return joined.select(
-        "symbol_coin", start.alias("gap_start"), F.col("timestamp").alias("gap_end"), secs.alias("gap_seconds")
-    ).where(F.col("gap_start").isNotNull() & (F.col("gap_seconds") > F.lit(gap_seconds)))
+    micros = F.unix_micros("timestamp") - F.unix_micros(start)
+    secs = F.floor(micros / F.lit(1000000)).cast("bigint")
+    gaps = joined.select(
+        "symbol_coin", start.alias("gap_start"), F.col("timestamp").alias("gap_end"), secs.alias("gap_seconds"),
+        micros.alias("_us"))
+    return gaps.where(F.col("gap_start").isNotNull() & (F.col("_us") > F.lit(gap_seconds * 1000000))).drop("_us")
