@@ -78,20 +78,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def market_polls(spark: SparkSession, root: str) -> DataFrame:
+    """Archived responses of the asset-list API, one row per landed poll."""
     return read_table(spark, root, "market_polls")
 
 
 def tick_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records of the tick topic: address, publish time, key and value bytes."""
     return read_table(spark, root, "tick_messages")
 
 
 def tick_store(spark: SparkSession, root: str) -> DataFrame:
+    """The stored tick table's write log, one row per row a micro-batch wrote."""
     return read_table(spark, root, "tick_store")
 
 
 def dashboard_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Logged requests to the read API (latest price, latest aggregate)."""
     return read_table(spark, root, "dashboard_requests")
 
 
 def chart_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Chart pages clients opened, with the asset id and open and close times."""
     return read_table(spark, root, "chart_sessions")
