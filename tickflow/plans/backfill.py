@@ -9,8 +9,9 @@ State lives in one folder:
 - ``records/run=<n>``: addresses of the records run ``n`` processed; a record
   seen by an earlier run is skipped, so a rerun of the same records changes
   nothing;
-- ``ticks/run=<n>``: the distinct decoded ticks of run ``n`` (address, symbol,
-  time, price), the history later runs recompute from;
+- ``ticks/run=<n>/hour=<h>``: the distinct decoded ticks of run ``n``
+  (address, symbol, time, price) by hour, the history later runs recompute
+  from; a run reads only the hours its touched windows cover;
 - ``means/end_date=<d>``: the window-means table, keyed by
   ``(symbol_coin, end_time)``, partitioned by UTC date of ``end_time``;
 - ``staging/run=<n>``: the new content of the date partitions a run touches.
@@ -58,11 +59,16 @@ class MeansBackfill:
             new = new.join(seen.where(F.col("run") != F.lit(run)).select(*ADDRESS), list(ADDRESS), "left_anti")
         new = new.persist()
         ticks = distinct_records(ticks_of(decode_records(new)).select(*TICK_COLUMNS))
-        self._write_run(ticks, "ticks", run)
+        hour = F.unix_seconds("timestamp") - F.pmod(F.unix_seconds("timestamp"), F.lit(3600))
+        # History is partitioned by run, then by hour of the tick, so a later
+        # run reads only the hours its touched windows cover.
+        ticks.withColumn("hour", hour).write.mode("overwrite").partitionBy("hour").parquet(
+            f"{self.state}/ticks/run={run}")
         self._write_run(new.select(*ADDRESS), "records", run)
         new.unpersist()
 
-        fresh = self._read("ticks").where(F.col("run") == F.lit(run))
+        # Read back with the known schema: a run without new ticks writes no file.
+        fresh = self.spark.read.schema(ticks.schema.add("hour", "long")).parquet(f"{self.state}/ticks/run={run}")
         slide, back = self.settings.slide, (self.settings.panes - 1) * self.settings.slide
         s = F.unix_seconds("timestamp")
         pane = s - F.pmod(s, F.lit(slide))
@@ -75,10 +81,12 @@ class MeansBackfill:
             return 0
 
         # Ticks of the touched symbols whose pane lies in some touched window.
-        history = self._read("ticks").select(*TICK_COLUMNS)
-        hist_pane = F.unix_seconds("timestamp") - F.pmod(F.unix_seconds("timestamp"), F.lit(slide))
         needed = touched.select("symbol_coin", F.explode(
             F.sequence(F.col("_start"), F.col("_start") + F.lit(back), F.lit(slide))).alias("_pane")).distinct()
+        hours = [r[0] for r in needed.select((F.col("_pane") - F.pmod(F.col("_pane"), F.lit(3600))).alias("h"))
+                 .distinct().collect()]
+        history = self._read("ticks").where(F.col("hour").isin(hours)).select(*TICK_COLUMNS)
+        hist_pane = F.unix_seconds("timestamp") - F.pmod(F.unix_seconds("timestamp"), F.lit(slide))
         relevant = history.withColumn("_pane", hist_pane).join(needed, ["symbol_coin", "_pane"], "left_semi") \
             .drop("_pane")
         merged = Wn.sliding_partials(relevant, self.settings, deduplicate=False) \
