@@ -6,9 +6,10 @@ and replaces those rows of the means table. Late ticks are never dropped.
 
 State lives in one folder:
 
-- ``records/run=<n>``: addresses of the records run ``n`` processed; a record
-  seen by an earlier run is skipped, so a rerun of the same records changes
-  nothing;
+- ``records/run=<n>``: addresses of the records run ``n`` processed, and
+  ``marks/run=<n>`` the greatest offset per topic partition; a record seen by
+  an earlier run is skipped, so a rerun of the same records changes nothing
+  (records above the marks skip the address check);
 - ``ticks/run=<n>/hour=<h>``: the distinct decoded ticks of run ``n``
   (address, symbol, time, price) by hour, the history later runs recompute
   from; a run reads only the hours its touched windows cover;
@@ -50,21 +51,42 @@ class MeansBackfill:
     def _write_run(self, df: DataFrame, name: str, run: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.state}/{name}/run={run}")
 
+    def _unseen(self, records: DataFrame, run: int) -> DataFrame:
+        """Records no earlier run processed.
+
+        Offsets of a topic partition only grow, so a record above its
+        partition's high-water mark is new; only records at or below it
+        (archive copies, rare late deliveries) are checked against the
+        processed addresses, and only when there are any.
+        """
+        from tickflow.operators.sizing import is_small
+
+        marks = self._read("marks")
+        if marks is None:
+            return records
+        marks = marks.where(F.col("run") != F.lit(run)).groupBy("topic", "partition").agg(
+            F.max("mark").alias("_mark"))
+        marks = F.broadcast(marks) if is_small(marks) else marks
+        tagged = records.join(marks, ["topic", "partition"], "left")
+        above = tagged.where(F.col("_mark").isNull() | (F.col("offset") > F.col("_mark"))).drop("_mark")
+        below = tagged.where(F.col("offset") <= F.col("_mark")).drop("_mark")
+        if below.limit(1).count() == 0:
+            return above
+        seen = self._read("records").where(F.col("run") != F.lit(run)).select(*ADDRESS)
+        return above.unionByName(below.join(seen, list(ADDRESS), "left_anti"))
+
     def run(self, records: DataFrame, run: int) -> int:
         """Merge one run of landed records. Returns the number of windows
         recomputed (0 when every record was already processed)."""
-        seen = self._read("records")
-        new = records.dropDuplicates(list(ADDRESS))
-        if seen is not None:
-            new = new.join(seen.where(F.col("run") != F.lit(run)).select(*ADDRESS), list(ADDRESS), "left_anti")
-        new = new.persist()
+        new = self._unseen(records.dropDuplicates(list(ADDRESS)), run).persist()
         ticks = distinct_records(ticks_of(decode_records(new)).select(*TICK_COLUMNS))
         hour = F.unix_seconds("timestamp") - F.pmod(F.unix_seconds("timestamp"), F.lit(3600))
         # History is partitioned by run, then by hour of the tick, so a later
         # run reads only the hours its touched windows cover.
         ticks.withColumn("hour", hour).write.mode("overwrite").partitionBy("hour").parquet(
             f"{self.state}/ticks/run={run}")
-        self._write_run(new.select(*ADDRESS), "records", run)
+        self._write_run(new.select(*ADDRESS).sortWithinPartitions(*ADDRESS), "records", run)
+        self._write_run(new.groupBy("topic", "partition").agg(F.max("offset").alias("mark")), "marks", run)
         new.unpersist()
 
         # Read back with the known schema: a run without new ticks writes no file.
