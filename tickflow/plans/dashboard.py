@@ -62,8 +62,8 @@ def asset_cards(spark: SparkSession, root: str, as_of=None, settings: WindowSett
     if means_path is not None:
         window = means_jobs.stored_window(spark, means_path, end).select("symbol_coin", *M.MEAN_COLUMNS)
     else:
-        window = Wn.window_ending(means_jobs.narrow_ticks(spark, root, ticks_path=ticks_path), end, settings).select(
-            "symbol_coin", *M.MEAN_COLUMNS)
+        ticks = means_jobs.narrow_ticks(spark, root, ticks_path=ticks_path)
+        window = Wn.window_ending(ticks, end, settings).select("symbol_coin", *M.MEAN_COLUMNS)
     cards = cat.select("id", "symbol_coin", "name_coin").join(newest, "symbol_coin", "left") \
         .join(window, "symbol_coin", "left")
     return cards.select(*CARD_COLUMNS)
