@@ -13,6 +13,8 @@ Layout:
 - ``operators``: ``DataFrame -> DataFrame`` building blocks.
 - ``plans``: whole jobs of ``(spark, root)`` that read tables and return results.
 - ``streaming``: Structured Streaming versions of the ingest and means jobs.
+
+``python -m tickflow <job> --root <tables> --out <folder>`` runs one batch job.
 """
 
 from tickflow.settings import WindowSettings, DEFAULT_WINDOWS
