@@ -129,3 +129,13 @@ def test_command_line_writes_json_lines(spark):
     out = fresh(spark, "cli-json")
     assert main(["stale_symbols", "--root", data_dir("sf0.001"), "--out", out, "--format", "json"], spark) == 0
     assert spark.read.json(out).count() == store.stale_symbols(spark, data_dir("sf0.001")).count()
+
+
+def test_command_line_reads_a_decoded_tick_folder(spark):
+    from tickflow.__main__ import main
+
+    root = data_dir("sf0.001")
+    tick_path, _ = ticks.write_decoded(spark, root, fresh(spark, "cli-decoded"))
+    out = fresh(spark, "cli-ticks")
+    assert main(["symbol_means", "--root", root, "--out", out, "--ticks", tick_path], spark) == 0
+    assert spark.read.parquet(out).count() == means.symbol_means(spark, root).count()

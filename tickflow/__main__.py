@@ -10,6 +10,7 @@ the result is written as Parquet, or as JSON lines with ``--format json``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("--root", help="folder holding the <table>.parquet inputs")
     parser.add_argument("--out", help="folder to write the result to (replaced)")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet")
+    parser.add_argument("--ticks", help="decoded tick folder (ticks.write_decoded) to read instead of the topic")
+    parser.add_argument("--means", help="stored window-means table (means.write_window_means) to read")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -51,7 +54,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         parser.error("a known job, --root and --out are required")
     spark = spark or SparkSession.builder.appName(f"tickflow-{args.job}").getOrCreate()
     use_utc(spark)
-    result = JOBS[args.job](spark, args.root)
+    job = JOBS[args.job]
+    params = inspect.signature(job).parameters
+    options = {}
+    for flag, name in ((args.ticks, "ticks_path"), (args.means, "means_path")):
+        if flag:
+            if name not in params:
+                parser.error(f"{args.job} does not take --{name.split('_')[0]}")
+            options[name] = flag
+    result = job(spark, args.root, **options)
     writer = result.write.mode("overwrite")
     if args.format == "json":
         writer.json(args.out)
