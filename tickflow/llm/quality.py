@@ -74,7 +74,8 @@ def measure(texts: DataFrame, text: str = "text") -> DataFrame:
         F.size("_lines").cast("long").alias("n_lines"),
         F.regexp_count(whole, F.lit(PLAIN_END)).cast("long").alias("n_plain_words"),
     )
-    return step.withColumn("figures", figures).drop("_words", "_lines", "_windows", "_sorted", "_starts")
+    # A generator of one row: filters on the figures stay above it, so nothing is counted twice.
+    return step.withColumn("figures", F.explode(F.array(figures))).drop("_words", "_lines", "_windows", "_sorted", "_starts")
 
 
 def rules(f: Column) -> dict[str, tuple[Column, Column]]:
