@@ -4,8 +4,8 @@ Text is cut into pre-tokens by a pattern. A piece that is itself a token is
 resolved by a minimal perfect hash over the vocabulary: one slot for each token
 and none to spare. Any other piece is merged from its bytes: a heap yields the
 best-ranked pair of neighbours in a linked list, so a piece of n bytes takes
-n log n steps however long it is. Pieces already seen by a worker are kept in a
-bounded memory, since words repeat.
+n log n steps however long it is. Short pieces already seen by a worker are kept in
+a bounded memory, since words repeat.
 
 Defined cases: a null text encodes like an empty one, to no ids; decoding null
 or no ids gives no bytes. Control strings in a text are ordinary text.
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PIECES = 400_000
+REMEMBERED_LENGTH = 64
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -94,9 +95,11 @@ class Encoder(dict):
         data = piece.encode()
         whole = self.lookup.get(data)
         ids = [whole] if whole >= 0 else self.merge(data)
+        packed = np.array(ids, "<i4").tobytes()
         if len(self) >= REMEMBERED_PIECES:
             self.clear()
-        self[piece] = packed = np.array(ids, "<i4").tobytes()
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = packed
         return packed
 
     def merge(self, data: bytes) -> list[int]:

@@ -16,8 +16,9 @@ two registers, and equal registers tell of similar sets.
 
 Defined cases: documents without text or words are linked with nothing; one with
 fewer words than a shingle has its whole word sequence as its only shingle;
-repeated rows are exact copies; an empty table gives an empty result. Texts of any
-length are read whole.
+rows that share an id are one document, linked by any of its texts, and stay or go
+together; rows without an id are grouped only with exact copies and always stay; an
+empty table gives an empty result. Texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -187,8 +188,8 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     documents = documents.select("doc_id", "text")
     sketched = cut_lineage(documents.select("doc_id", sketcher(size)(F.col("text")).alias("s")).select("doc_id", "s.*"))
     copies = sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    sets = sketched.join(copies, (sketched.doc_id == copies.rep) & (sketched.set_key == copies.set_key)).select("rep", "n_shingles", "registers", "bands")
-    sets = cut_lineage(sets.dropDuplicates(["rep"]))
+    sets = sketched.join(copies, "set_key").where("doc_id = rep").select("rep", "set_key", "n_shingles", "registers", "bands")
+    sets = cut_lineage(sets.dropDuplicates(["rep", "set_key"]))
 
     bands = sets.select("rep", F.posexplode("bands").alias("band", "value"))
     crowded = bands.groupBy("band", "value").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -198,7 +199,8 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     ties = ties.join(one, "rep").join(two, "hub").where(similarity >= LEAST_FAMILY_SIMILARITY)
     families = connected_components(ties.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
 
-    members = families.join(sets.select(F.col("rep").alias("node"), "n_shingles"), "node")
+    sizes = sets.groupBy(F.col("rep").alias("node")).agg(F.sum("n_shingles").alias("n_shingles"))
+    members = families.join(sizes, "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")

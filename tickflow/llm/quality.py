@@ -156,16 +156,18 @@ def estimate(patterns: dict[tuple[int, ...], int], rounds: int = 100) -> VoteMod
 
 def fit(measured: DataFrame) -> VoteModel:
     """Estimates the rules' accuracies from the votes on all measured texts."""
-    counted = measured.select(*votes(F.col("figures"))).groupBy(*rules(F.col("figures"))).count().collect()
-    return estimate({tuple(row[:-1]): row[-1] for row in counted})
+    names = list(rules(F.col("figures")))
+    counted = measured.select(*votes(F.col("figures"))).groupBy(*names).count().collect()
+    return estimate({tuple(row[:-1]): row[-1] for row in counted} or {(0,) * len(names): 0})
 
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that meet the base conditions and are good more likely than not."""
     model = fit(measure(documents.select("text")))
     figures = F.col("figures")
-    good = measure(documents).where(~base_failed(figures) & (model.posterior(votes(figures)) >= 0.5))
-    return good.select(*documents.columns)
+    rows = documents.select(F.struct("*").alias("row"), "text")  # whatever columns there are can't clash with the figures
+    good = measure(rows).where(~base_failed(figures) & (model.posterior(votes(figures)) >= 0.5))
+    return good.select("row.*")
 
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
