@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm.words import hashed_words, mix, shingles
+from tickflow.llm.words import hashed_words, in_slices, mix, shingles
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -154,7 +154,7 @@ def searcher(index: ItemIndex) -> Callable[[Column], Column]:
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int32()), ("words", pa.int32())])
-        return pa.array(index.search(texts), pa.list_(kind))
+        return pa.array([found for part in in_slices(texts) for found in index.search(part)], pa.list_(kind))
 
     return search
 

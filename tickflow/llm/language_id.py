@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.samples import fold, training_sample
-from tickflow.llm.words import hashed_words
+from tickflow.llm.words import hashed_words, in_slices
 
 BUCKETS = 1 << 16
 DIMENSIONS = 16
@@ -42,7 +42,18 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 def _subwords(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
     words = hashed_words(texts, heads=(2, 4), tails=(2, 4))
     kinds = [words.hashes, *words.heads.values(), *words.tails.values()]
-    return [((h + np.uint64(k)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64) for k, h in enumerate(kinds)], words.rows
+    return [((h + np.uint64(k)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.uint16) for k, h in enumerate(kinds)], words.rows
+
+
+def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The subwords of each text and the share each has in it."""
+    bags = []
+    for part in in_slices(texts):
+        kinds, rows = _subwords(part)
+        for a, b in zip(rows[:-1], rows[1:]):
+            ids, counts = np.unique(np.concatenate([ids[a:b] for ids in kinds]), return_counts=True)
+            bags.append((ids, (counts / max(1, counts.sum())).astype(np.float32)))
+    return bags
 
 
 @dataclass
@@ -56,6 +67,9 @@ class LanguageModel:
     least: float = 0.0
 
     def logits(self, texts: pa.Array) -> np.ndarray:
+        return np.concatenate([self._logits(part) for part in in_slices(texts)])
+
+    def _logits(self, texts: pa.Array) -> np.ndarray:
         kinds, rows = _subwords(texts)
         counts = np.maximum(np.diff(rows), 1)[:, None] * len(kinds)
         total = np.zeros((len(rows) - 1, len(self.languages)), np.float64)
@@ -77,8 +91,7 @@ def fit(texts: pa.Array, languages: list[str], epochs: int = 3, rate: float = 0.
     if not names:
         return None
     labels = np.searchsorted(names, languages)
-    kinds, rows = _subwords(texts)
-    bags = [np.unique(np.concatenate([ids[a:b] for ids in kinds]), return_counts=True) for a, b in zip(rows[:-1], rows[1:])]
+    bags = _bags(texts)
     rng = np.random.default_rng(7)
     table = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     weights, bias = np.zeros((DIMENSIONS, len(names)), np.float32), np.zeros(len(names), np.float32)
@@ -87,8 +100,7 @@ def fit(texts: pa.Array, languages: list[str], epochs: int = 3, rate: float = 0.
     past = np.full(BUCKETS, 1e-8, np.float32)  # squared gradients so far, one sum for each row
     for _ in range(epochs):
         for i in rng.permutation(np.flatnonzero(~held & usable)):
-            ids, counts = bags[i]
-            share = (counts / counts.sum()).astype(np.float32)
+            ids, share = bags[i]
             mean = share @ table[ids]
             error = softmax(mean @ weights + bias)
             error[labels[i]] -= 1

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.samples import training_sample
-from tickflow.llm.words import Words, hashed_words, mix
+from tickflow.llm.words import Words, hashed_words, in_slices, mix
 
 #: Notices as projects and authors commonly put them, by licence family.
 NOTICES = {
@@ -176,7 +176,7 @@ def finder(model: LicenceModel) -> Callable[[Column], Column]:
     @F.arrow_udf(FOUND)
     def find(texts: pa.Array) -> pa.Array:
         kind = pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("similarity", pa.float64())])
-        return pa.array(model.scan(texts), pa.list_(kind))
+        return pa.array([found for part in in_slices(texts) for found in model.scan(part)], pa.list_(kind))
 
     return find
 

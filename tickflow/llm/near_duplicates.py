@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tickflow.llm.components import connected_components
-from tickflow.llm.words import hashed_words, mix, shingles
+from tickflow.llm.words import hashed_words, in_slices, mix, shingles
 from tickflow.session import cut_lineage
 
 BANDS = 40
@@ -42,7 +42,6 @@ ROWS = 6
 REGISTERS = BANDS * ROWS
 BASE = 1.01
 LEAST_FAMILY_SIMILARITY = 0.4
-TEXTS_AT_ONCE = 500
 SHINGLES_PER_BLOCK = 2_000_000
 SKETCH = "struct<n_shingles: bigint, set_key: binary, registers: binary, bands: array<bigint>>"
 
@@ -80,8 +79,8 @@ def sketcher(size: int) -> Callable[[Column], Column]:
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
         counts, keys, registers, bands = [], [], [], []
-        for start in range(0, len(texts), TEXTS_AT_ONCE):
-            hashes, rows = _distinct(*shingles(hashed_words(texts.slice(start, TEXTS_AT_ONCE)), size))
+        for part in in_slices(texts):
+            hashes, rows = _distinct(*shingles(hashed_words(part), size))
             found = sketches(hashes, rows)
             values = np.zeros((len(found), BANDS), np.uint64)
             for k in range(ROWS):

@@ -8,12 +8,15 @@ on the piece size and not on how long a text is.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE = 1 << 17
+BYTES_AT_ONCE = 1 << 22
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -53,6 +56,14 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
 
+def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """All texts in runs of about BYTES_AT_ONCE bytes, however large the batch is; at least one run."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1
+    for begin, end in zip([0, *cuts], [*cuts, len(texts)]):
+        yield texts.slice(begin, end - begin)
+
+
 def buffer_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes of all texts one after the other, and where each begins; null is empty."""
     if isinstance(texts, pa.ChunkedArray):
