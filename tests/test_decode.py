@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
+from tickflow.plans.ticks import price_text_audit
 from tickflow.sources.topic import decode_records, decoded_ticks, record_rejects
 
 SCHEMA = "topic string, partition int, offset bigint, publish_time timestamp, key binary, value binary"
@@ -50,6 +53,28 @@ def test_reject_reasons(spark):
                    11: "unreadable"}
 
 
+def test_only_one_whole_json_object_is_a_tick(spark):
+    # Made-up values that a lenient reader would take for ticks.
+    good = json.dumps(GOOD)
+    values = [good + good, good + " junk }", good + "," + good, good.replace('"', "'"), good[:-9], "", "null", f"[{good}]",
+              good.replace("5000000000", "NaN")]
+    got = {r["offset"]: r["reason"] for r in record_rejects(records(spark, values)).collect()}
+    assert got == {i: "unreadable" for i in range(len(values))}
+    assert decoded_ticks(records(spark, [f" \n{good}\t "])).count() == 1
+
+
+def test_timestamps_after_year_9999_are_ticks(spark):
+    ticks = decoded_ticks(records(spark, [with_(timestamp=1704067200000)]))
+    assert ticks.select(F.unix_seconds("timestamp")).first()[0] == 1704067200000
+
+
+def test_price_audit_counts_every_tick_once(spark, tmp_path):
+    values = [with_(price=p) for p in ("x", "NaN", "", "1.5e+01", "0", "-3", 2.5, None, True, KeyError)] + ["{}", None, json.dumps(GOOD) * 2]
+    records(spark, values).union(records(spark, values)).write.parquet(str(tmp_path / "tick_messages.parquet"))
+    got = {r["kind"]: r["records"] for r in price_text_audit(spark, str(tmp_path)).collect()}
+    assert got == {"unreadable": 4, "text": 1, "zero": 1, "negative": 1, "number": 1, "null": 1, "missing": 1}
+
+
 def test_field_forms(spark):
     values = [with_(price="x"), with_(price="NaN"), with_(price=""), with_(price="n/a"), with_(price=2.5),
               with_(price="1.5e+01"), with_(price=None), with_(price=KeyError), with_(volume=1.5),

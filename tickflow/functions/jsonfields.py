@@ -24,6 +24,25 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+#: Text that is JSON only by a lenient reader counts as not JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_list(text: Column, members: str) -> Column:
+    """The text as the only element of a list, with a mark after it.
+
+    The JSON reader stops after the first object it finds. The mark is read
+    only if nothing but that object stands before it.
+    """
+    wrapped = F.concat(F.lit('{"list":['), text, F.lit('],"end":1}'))
+    return F.from_json(wrapped, f"list array<struct<{members}>>, end int", STRICT)
+
+
+def only_object(read: Column) -> Column:
+    """The members of a text read by ``read_list``; NULL unless it is exactly one JSON object."""
+    return F.when((read["end"] == 1) & (F.size(read["list"]) == 1), F.get(read["list"], F.lit(0)))
+
+
 def is_object_text(text: Column) -> Column:
     """True when the text opens and closes a JSON object (blanks aside).
 
@@ -75,6 +94,9 @@ def number_text_to_double(text: Column) -> Column:
 def epoch_seconds_field(doc: Column, name: str) -> Column:
     """A JSON integer of epoch seconds as a TIMESTAMP; other forms give NULL."""
     secs = long_field(doc, name)
-    # Outside years 1..9999 a timestamp cannot be represented.
-    in_range = secs.between(F.lit(-62135596800), F.lit(253402300799))
-    return F.when(in_range, F.timestamp_seconds(secs))
+    return timestamp_of(secs)
+
+
+def timestamp_of(secs: Column) -> Column:
+    """Epoch seconds as a TIMESTAMP; NULL only beyond what 64-bit microseconds hold."""
+    return F.when(secs.between(F.lit(-9223372036854), F.lit(9223372036854)), F.timestamp_seconds(secs))

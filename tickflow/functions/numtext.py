@@ -42,6 +42,11 @@ def integer_text(x: Column) -> Column:
 
 def fixed_decimals(x: Column, places: int = 5) -> Column:
     """The value's round-trip decimal rounded half up to exactly ``places``
-    decimals, e.g. 2.000005 -> ``2.00001``, 0 -> ``0.00000``."""
-    exact = x.cast("string").try_cast("decimal(38,12)")
-    return F.round(exact, places).cast(f"decimal(38,{places})").cast("string")
+    decimals, e.g. 2.000005 -> ``2.00001``, 0 -> ``0.00000``. It is rounded once."""
+    text, size = x.cast("string"), F.abs(x)
+    whole = text.try_cast("decimal(38,0)").cast("string")
+    return (
+        F.when(size < F.lit(1e12), F.round(text.try_cast("decimal(38,25)"), places).cast(f"decimal(38,{places})").cast("string"))
+        .when(size < F.lit(10.0 ** (37 - places)), text.try_cast(f"decimal(38,{places})").cast("string"))
+        .when(size < F.lit(1e37), F.concat(whole, F.lit("." + "0" * places)))
+    )

@@ -19,12 +19,15 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Stream checkpoints and lineage cuts go below it. On a cluster it must be a
-    shared file system; there is no fallback to a machine-local folder.
+    Stream checkpoints and lineage cuts go below it. On a cluster it must be set
+    to a shared folder; only a local session gets a temporary one if it is not.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="tickflow-run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints"
@@ -61,12 +64,12 @@ def local_session(app: str = "tickflow", cores: str = "*", shuffle_partitions: i
 
 
 def cut_lineage(df):
-    """Materialise ``df`` with a reliable checkpoint when the session has a
-    checkpoint folder, so several branches of a job read it once; otherwise
-    return ``df`` unchanged (each branch recomputes it)."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    """Materialise ``df`` with a reliable checkpoint, so several branches of a
+    job read it once and a lost executor costs no more than what follows."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)
 
 
 def scale_settings(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,

@@ -15,7 +15,7 @@ The same code runs on a batch DataFrame and on a streaming one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import jsonfields as J
@@ -35,33 +35,41 @@ CHECKED_FIELDS = (*STRING_FIELDS, "price")
 # VARIANT, so their JSON kind can be checked.
 _TYPES = {f: "variant" for f in CHECKED_FIELDS} | {f: "bigint" for f in LONG_FIELDS} | {
     f: "double" for f in DOUBLE_FIELDS} | {"timestamp": "bigint"}
-MEMBER_SCHEMA = ", ".join(f"`{f}` {_TYPES[f]}" for f in TICK_FIELDS) + ", `_corrupt` string"
+MEMBERS = ", ".join(f"`{f}`: {_TYPES[f]}" for f in TICK_FIELDS)
+
+
+def _price_kind(kind: Column, price: Column) -> Column:
+    """The form a price arrived in: missing, null, number, zero, negative, text
+    (other numeric text) or unreadable."""
+    return (
+        F.when(kind.isNull(), F.lit("missing"))
+        .when(kind == F.lit("VOID"), F.lit("null"))
+        .when(J.is_number_kind(kind), F.lit("number"))
+        .when(price.isNull(), F.lit("unreadable"))
+        .when(price == F.lit(0.0), F.lit("zero"))
+        .when(price < F.lit(0.0), F.lit("negative"))
+        .otherwise(F.lit("text"))
+    )
 
 
-def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """Decode every record; adds ``reason`` (NULL for ticks) and the tick fields.
+def decode_records(records: DataFrame, value_col: str = "value", price_kind: bool = False) -> DataFrame:
+    """Decode every record; adds ``reason`` (NULL for ticks) and the tick fields,
+    and on request ``price_kind``, the form the price arrived in.
 
     Keeps the record's other columns (address, publish time). Works on
     streams. Duplicated records are not removed here.
 
-    The text is parsed once. The reader flags a record as corrupt both for
-    text that is not JSON and for a member of the wrong type; only for those
-    rare records is the text checked again for being a JSON object. The JSON
-    kinds of the checked members are computed in their own projection, so
+    The text is parsed once, and strictly: anything but one JSON object from
+    its first to its last character is not a tick. The JSON kinds of the checked members are computed in their own projection, so
     each is evaluated once per record rather than once per use.
     """
     keep = [c for c in records.columns if c not in ("key", value_col)]
     raw = F.col(value_col)
     text = raw.cast("string")
-    step = records.select(*keep, raw.isNull().alias("_null"), F.when(F.is_valid_utf8(text), text).alias("_text"))
-    parsed = F.from_json(F.col("_text"), MEMBER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    step = step.select(*keep, "_null", "_text", J.is_object_text(F.col("_text")).alias("_braces"),
-                       parsed.alias("_j"))
-    clean = F.col("_j._corrupt").isNull()
-    is_object = (
-        F.col("_j").isNotNull() & F.col("_braces")
-        & (clean | F.json_object_keys(F.col("_text")).isNotNull())
-    ).alias("_obj")
+    read = J.read_list(F.when(F.is_valid_utf8(text), text), MEMBERS)
+    step = records.select(*keep, raw.isNull().alias("_null"), read.alias("_read"))
+    step = step.select(*keep, "_null", J.only_object(F.col("_read")).alias("_j"))
+    is_object = F.col("_j").isNotNull().alias("_obj")
     members = [F.col(f"_j.{f}").alias(f"_m_{f}") for f in TICK_FIELDS]
     step = step.select(*keep, "_null", is_object, *members)
     kinds = [F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_k_{f}") for f in CHECKED_FIELDS]
@@ -85,15 +93,17 @@ def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
         .when(J.is_number_kind(k("price")), J.finite(F.try_variant_get(m("price"), "$", "double")))
     )
     secs = m("timestamp")
-    values["timestamp"] = F.when(secs.between(F.lit(-62135596800), F.lit(253402300799)), F.timestamp_seconds(secs))
+    values["timestamp"] = J.timestamp_of(secs)
     obj = F.col("_obj")
-    typed = step.select(*keep, "_null", "_obj", *[F.when(obj, values[f]).alias(f) for f in TICK_FIELDS])
+    kind = [k("price").alias("_k_price")] if price_kind else []
+    typed = step.select(*keep, "_null", "_obj", *[F.when(obj, values[f]).alias(f) for f in TICK_FIELDS], *kind)
     reason = (
         F.when(F.col("_null"), F.lit("null_value"))
         .when(~F.col("_obj"), F.lit("unreadable"))
         .when(F.col("symbol_coin").isNull() | F.col("timestamp").isNull(), F.lit("no_key"))
     )
-    return typed.select(*keep, reason.alias("reason"), *TICK_FIELDS)
+    kind = [_price_kind(F.col("_k_price"), F.col("price")).alias("price_kind")] if price_kind else []
+    return typed.select(*keep, reason.alias("reason"), *TICK_FIELDS, *kind)
 
 
 def _split(decoded: DataFrame, want_ticks: bool, columns: list[str]) -> DataFrame:
