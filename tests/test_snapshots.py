@@ -113,3 +113,13 @@ def test_landed_response_files_feed_the_snapshot_jobs(spark):
     assert sorted(r["usable"] for r in parsed.collect()) == [False, True]
     ticks = S.coin_ticks(S.explode_coins(parsed)).collect()
     assert sorted(r["symbol_coin"] for r in ticks) == ["A1*", "B2"]
+
+
+def test_payloads_that_are_not_one_json_object_are_unusable(spark):
+    from tickflow.sources.snapshots import parse_polls
+
+    # Made-up payloads that a lenient reader would accept.
+    good = '{"data":{"coins":[{"id":1}]}}'
+    values = [good, good + good, good.replace('"', "'"), good + " junk }", good[:-1], '{"data":{"coins":{}}}', "{}", None]
+    polls = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "poll_id bigint, payload string")
+    assert [r.poll_id for r in parse_polls(polls).where("usable").collect()] == [0]

@@ -37,3 +37,10 @@ def test_five_decimals_round_half_up(rendered):
     assert got[None] == "0.00000"
     assert got[123.456] == "123.45600"
     assert got[4206.5936645878] == "4206.59366"
+
+
+def test_amounts_are_rounded_once_at_any_size(spark):
+    values = [2.0000049999999, 2.000005, 1e27, -0.5, None]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, x double")
+    got = [r["f"] for r in df.orderBy("i").select(fixed_decimals(F.col("x")).alias("f")).collect()]
+    assert got == ["2.00000", "2.00001", "1000000000000000000000000000.00000", "-0.50000", None]

@@ -24,7 +24,7 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
-POLL_SCHEMA = "data struct<coins: array<variant>>, _corrupt string"
+POLL_MEMBERS = "data: struct<coins: array<variant>>"
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
@@ -32,16 +32,11 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     ``usable``; drops the raw payload.
 
     The payload is read once, straight into one VARIANT per element of
-    ``data.coins``. Only a missing or non-array ``coins`` can fail to convert,
-    so a corrupt-record flag with coins present means the text itself is not
-    valid JSON.
+    ``data.coins``; anything but one whole JSON object is unusable.
     """
-    text = F.col("payload")
     keep = [c for c in polls.columns if c != "payload"]
-    parsed = F.from_json(text, POLL_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    staged = polls.select(*keep, J.is_object_text(text).alias("_braces"), parsed.alias("_p"))
-    usable = F.col("_braces") & F.col("_p._corrupt").isNull() & F.col("_p.data.coins").isNotNull()
-    coins = F.when(usable, F.col("_p.data.coins"))
+    staged = polls.select(*keep, J.read_list(F.col("payload"), POLL_MEMBERS).alias("_read"))
+    coins = J.only_object(F.col("_read"))["data"]["coins"]
     return staged.select(*keep, coins.alias("coins")).withColumn("usable", F.col("coins").isNotNull())
 
 
