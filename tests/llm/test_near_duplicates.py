@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rows import ODD_TEXTS, documents, prose
-from tickflow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, likeliest_similarity, links, sketches
+from tickflow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, likeliest_similarity, linked_groups, sketches
 
 
 def shingle_set(text, size):
@@ -88,13 +88,13 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 
 
-def test_links_connect_what_comparing_pairs_connects():
+def test_linked_groups_are_those_of_comparing_pairs():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 1 << 60, 40, dtype=np.uint64)
     sets = [np.unique(np.r_[base[: 40 - k], rng.integers(0, 1 << 60, k, dtype=np.uint64)]) for k in (0, 2, 4, 20, 30)]
     rows = np.concatenate([[0], np.cumsum([len(s) for s in sets])])
-    pairs = links(np.concatenate(sets), rows, 80)
-    assert {frozenset(p) for p in pairs} == {frozenset((1, 0)), frozenset((2, 1))} or {i for p in pairs for i in p} == {0, 1, 2}
+    group = linked_groups(np.concatenate(sets), rows, 80).tolist()
+    assert group[0] == group[1] == group[2] and len(set(group)) == 3
 
 
 def test_sketches_merge_and_estimate_similarity():

@@ -9,8 +9,8 @@ two registers, and equal registers tell of similar sets.
 2. Registers are banded. In every band, documents with equal values are tied to
    the least id among them; a tie is kept if the similarity that makes both
    sketches likeliest is high enough. Ties connect documents into families.
-3. Within a family all links are found on the full shingle sets. Only as many
-   links leave a task as are needed to connect its documents. A large family is
+3. Within a family all links are found on the full shingle sets. A task hands on
+   one link for each linked document, to the least id of its group. A large family is
    cut into blocks, and every pair of blocks is searched by some task.
 4. Connected links give the groups.
 
@@ -121,8 +121,8 @@ def estimate(a: pa.Array, b: pa.Array, a_size: pa.Array, b_size: pa.Array) -> pa
     return pa.array(likeliest_similarity(left, right, a_size.to_numpy(), b_size.to_numpy()))
 
 
-def links(hashes: np.ndarray, rows: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Pairs that connect all sets linked by ``100 * intersection >= percent * union``.
+def linked_groups(hashes: np.ndarray, rows: np.ndarray, percent: int) -> np.ndarray:
+    """A group number per set; sets connected by ``100 * intersection >= percent * union`` share it.
 
     Every set is compared with all earlier ones at once, through the places
     where its elements occur.
@@ -135,7 +135,7 @@ def links(hashes: np.ndarray, rows: np.ndarray, percent: int) -> list[tuple[int,
     begin[order] = np.repeat(first, np.diff(np.append(first, len(order))))
     place = np.empty(len(order), np.int64)
     place[order] = np.arange(len(order))
-    owners, group, out = owner[order], np.arange(n), []
+    owners, group = owner[order], np.arange(n)
     for x in range(n):
         own = slice(rows[x], rows[x + 1])
         start, count = begin[own], place[own] - begin[own]  # earlier sets come first among equal elements
@@ -146,22 +146,23 @@ def links(hashes: np.ndarray, rows: np.ndarray, percent: int) -> list[tuple[int,
         both = np.bincount(shared, minlength=x)
         near = np.flatnonzero(both[:x] * (100 + percent) >= percent * (sizes[:x] + sizes[x]))
         near = near[both[near] > 0]
-        for other in np.unique(group[near]).tolist():
-            out.append((x, int(near[np.flatnonzero(group[near] == other)[0]])))
         if len(near):
             group[np.isin(group, group[near])] = x
-            group[x] = x
-    return out
+    return group
 
 
 def _verify(members: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links within every ``task`` of the members, which arrive sorted by it."""
+    """Ties of linked members to the least of their group within every ``task``."""
 
     def found(ids: list[int], tasks: list[int], texts: list[str]) -> pa.RecordBatch:
         hashes, rows = _distinct(*shingles(hashed_words(pa.array(texts, pa.string())), size))
         own = np.repeat(mix(np.array(tasks, np.int64).view(np.uint64)), np.diff(rows))
-        pairs = links(mix(hashes ^ own), rows, percent)  # equal only within a task
-        return pa.record_batch([pa.array([ids[p[k]] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
+        group = linked_groups(mix(hashes ^ own), rows, percent)  # equal only within a task
+        docs = np.array(ids, np.int64)
+        least = np.full(len(docs), np.iinfo(np.int64).max)
+        np.minimum.at(least, group, docs)
+        linked = docs != least[group]
+        return pa.record_batch([pa.array(docs[linked]), pa.array(least[group][linked])], ["a", "b"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, tasks, texts, held = [], [], [], 0
