@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_dir
-from tickflow.plans import dashboard, means, snapshots, store, ticks
+from tickflow.plans import dashboard, means, snapshots, store, stored_reads, ticks
 
 CASES = [
     (ticks.tick_decode, ticks.TICK_DECODE_SQL, ["topic", "partition", "offset"]),
@@ -49,6 +49,10 @@ CASES = [
     (means.arithmetic_mean, means.ARITHMETIC_MEAN_SQL, ["symbol_coin", "end_time"]),
     (means.geometric_mean, means.GEOMETRIC_MEAN_SQL, ["symbol_coin", "end_time"]),
     (means.harmonic_mean, means.HARMONIC_MEAN_SQL, ["symbol_coin", "end_time"]),
+    (dashboard.card_staleness, dashboard.CARD_STALENESS_SQL, ["symbol_coin"]),
+    (stored_reads.decoded_tick_table, stored_reads.DECODED_TICK_TABLE_SQL, ["topic", "partition", "offset"]),
+    (stored_reads.stored_means_reads, stored_reads.STORED_MEANS_READS_SQL, ["read", "request_id", "symbol_coin"]),
+    (stored_reads.compacted_store_reads, stored_reads.COMPACTED_STORE_READS_SQL, ["read", "symbol_coin", "timestamp"]),
 ]
 
 

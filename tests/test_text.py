@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.numtext import fixed_decimals, plain_decimal
 
 VALUES = [1e-5, 123456789012.0, 0.30000000000000004, 1e21, 0.002, 5.0, 1e7, 28475829187.0, -0.58,
-          -1.5e-7, 0.0, 2.000005, 123.456, 4206.5936645878]
+          -1.5e-7, 0.0, 2.000005, 123.456, 4206.5936645878, 2e23]
 
 
 @pytest.fixture(scope="module")

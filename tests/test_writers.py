@@ -139,3 +139,23 @@ def test_command_line_reads_a_decoded_tick_folder(spark):
     out = fresh(spark, "cli-ticks")
     assert main(["symbol_means", "--root", root, "--out", out, "--ticks", tick_path], spark) == 0
     assert spark.read.parquet(out).count() == means.symbol_means(spark, root).count()
+
+
+def test_a_busy_symbol_is_shared_among_writing_tasks(spark):
+    root, hot = fresh(spark, "busy"), F.col("id") % 3 == 0
+    spark.range(9000).select(
+        F.col("id").alias("seq"), F.lit(1).cast("bigint").alias("batch_id"),
+        F.when(hot, F.lit("HOT")).otherwise(F.concat(F.lit("S"), F.col("id") % 50)).alias("symbol_coin"),
+        F.timestamp_seconds(F.lit(1709500000) + F.col("id")).alias("timestamp"), F.lit(1.5).alias("price"),
+    ).write.parquet(f"{root}/tick_store.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.write_compacted_store(spark, root, f"{root}/compacted")
+        store.write_symbol_history(spark, root, f"{root}/history")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for table in ("compacted", "history"):
+        task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+        most = spark.read.parquet(f"{root}/{table}").groupBy(task).count().agg(F.max("count")).first()[0]
+        assert most <= 2 * 9000 / tasks

@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tickflow.plans import dashboard, means, snapshots, store, ticks
+from tickflow.plans import dashboard, means, snapshots, store, stored_reads, ticks
 from tickflow.session import use_utc
 
 JOBS = {
@@ -31,6 +31,8 @@ JOBS = {
         snapshots.snapshot_rejects, snapshots.tick_publish, snapshots.poll_quality, snapshots.catalogue_scan,
         snapshots.catalogue_links, snapshots.catalogue_lookup, snapshots.catalogue_without_ticks,
         snapshots.unlisted_symbols, snapshots.symbol_identity_variants, dashboard.asset_cards,
+        dashboard.card_staleness, stored_reads.decoded_tick_table, stored_reads.stored_means_reads,
+        stored_reads.compacted_store_reads,
         dashboard.card_report, dashboard.chart_series, dashboard.dashboard_price_answers,
         dashboard.dashboard_aggregate_answers, dashboard.response_export_ticks, dashboard.response_export_means,
     )

@@ -1,8 +1,9 @@
 """Numbers as display and export text, built from column expressions.
 
-A double's string cast is its round-trip decimal, but in exponent form
-outside ``[1e-3, 1e7)`` (``1.0E-5``, ``2.8475829187E10``). ``plain_decimal``
-prints the same digits without an exponent and without trailing zeros or dot.
+A double's string cast reads back to the same double, but is in exponent form
+outside ``[1e-3, 1e7)`` (``1.0E-5``, ``2.8475829187E10``) and at times longer than
+needed (``1.9999999999999998E23``). ``plain_decimal`` prints the shortest digits
+without an exponent and without trailing zeros or dot.
 """
 
 from __future__ import annotations
@@ -16,6 +17,12 @@ def _strip_fraction_zeros(s: Column) -> Column:
     return F.when(s.contains("."), F.regexp_replace(s, r"\.?0+$", "")).otherwise(s)
 
 
+def shortest_text(x: Column) -> Column:
+    """The text with the fewest digits, in exponent form, that reads back to ``x``."""
+    short = [F.format_string(f"%.{digits - 1}e", x) for digits in (15, 16)]
+    return F.coalesce(*[F.when(s.try_cast("double") == x, s) for s in short], x.cast("string"))
+
+
 def plain_decimal(x: Column, fraction_digits: int = 18) -> Column:
     """Round-trip decimal text of a double without exponent, e.g. ``0.00001``,
     ``28475829187``, ``-0.58``; NULL stays NULL.
@@ -24,7 +31,7 @@ def plain_decimal(x: Column, fraction_digits: int = 18) -> Column:
     digits are never re-rounded, except that fractions longer than
     ``fraction_digits`` are rounded half up to that many digits.
     """
-    s = x.cast("string")
+    s = shortest_text(x)
     small = _strip_fraction_zeros(s.try_cast(f"decimal(38,{fraction_digits})").cast("string"))
     large = s.try_cast("decimal(38,0)").cast("string")
     limit = 10.0 ** (38 - fraction_digits)
@@ -32,7 +39,7 @@ def plain_decimal(x: Column, fraction_digits: int = 18) -> Column:
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.abs(x) < F.lit(limit), small)
         .when(F.abs(x) < F.lit(1e38), large)
-        .otherwise(s)
+        .otherwise(x.cast("string"))
     )
 
 

@@ -95,7 +95,7 @@ def _with_time_bucket(df: DataFrame, bucket_seconds: int, splits: list[float] |
 
 
 def symbol_history(log: DataFrame, bucket_seconds: int = 3600, resolve: bool = True,
-                   splits: list[float] | None = None) -> DataFrame:
+                   splits: list[float] | None = None, columns: tuple[str, ...] = ("price",)) -> DataFrame:
     """Each symbol's ticks with ``recency`` 1 for the newest timestamp.
 
     A plain rank over each symbol would put a hot symbol in one task. Instead
@@ -109,7 +109,7 @@ def symbol_history(log: DataFrame, bucket_seconds: int = 3600, resolve: bool = T
         # Last write wins first: its top-1 runs partly map-side, so rows
         # written many times are collapsed before any task sees them all.
         log = last_write_wins(log)
-    rows = _with_time_bucket(log.select("symbol_coin", "timestamp", "price"), bucket_seconds, splits)
+    rows = _with_time_bucket(log.select("symbol_coin", "timestamp", *columns), bucket_seconds, splits)
     rows = rows.repartition("symbol_coin", "_b")
     counts = rows.groupBy("symbol_coin", "_b").agg(F.count(F.lit(1)).alias("_n"))
     later = Window.partitionBy("symbol_coin").orderBy(F.col("_b").desc()).rowsBetween(
@@ -119,7 +119,7 @@ def symbol_history(log: DataFrame, bucket_seconds: int = 3600, resolve: bool = T
     inside = Window.partitionBy("symbol_coin", "_b").orderBy(F.col("timestamp").desc())
     ranked = rows.withColumn("_r", F.row_number().over(inside))
     return ranked.join(offsets, ["symbol_coin", "_b"]).select(
-        "symbol_coin", "timestamp", "price", (F.col("_offset") + F.col("_r")).cast("int").alias("recency"))
+        "symbol_coin", "timestamp", *columns, (F.col("_offset") + F.col("_r")).cast("int").alias("recency"))
 
 
 def stale_symbols(log: DataFrame, as_of: Column, threshold_seconds: int = 300) -> DataFrame:

@@ -131,7 +131,8 @@ class MeansBackfill:
         content.write.mode("overwrite").parquet(staging)
         (
             self.spark.read.parquet(staging)
-            .repartition("end_date").sortWithinPartitions("symbol_coin", F.col("end_time").desc())
+            .repartitionByRange("end_date", "symbol_coin", "end_time")
+            .sortWithinPartitions("end_date", "symbol_coin", F.col("end_time").desc())
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("end_date").parquet(f"{self.state}/means")
         )

@@ -44,6 +44,23 @@ def _as_of(spark: SparkSession, root: str, as_of) -> Column:
     return as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
 
 
+def _cards(spark: SparkSession, root: str, as_of=None, settings: WindowSettings = DEFAULT_WINDOWS,
+           means_path: str | None = None, ticks_path: str | None = None) -> DataFrame:
+    """The asset cards with the end of the window behind their means."""
+    use_utc(spark)
+    as_of = _as_of(spark, root, as_of)
+    cat = L.top1(catalogue_scan(spark, root, as_of), ["symbol_coin"], [F.col("position")])
+    newest = L.latest_ticks(tables.tick_store(spark, root), as_of).select(
+        "symbol_coin", "timestamp", "price", "percent_change_24hr", "total_supply", "market_cap", "volume")
+    end = floor_to(as_of, settings.slide)
+    if means_path is not None:
+        window = means_jobs.stored_window(spark, means_path, end)
+    else:
+        window = Wn.window_ending(means_jobs.narrow_ticks(spark, root, ticks_path=ticks_path), end, settings)
+    return cat.select("id", "symbol_coin", "name_coin").join(newest, "symbol_coin", "left") \
+        .join(window.select("symbol_coin", *M.MEAN_COLUMNS, "end_time"), "symbol_coin", "left")
+
+
 def asset_cards(spark: SparkSession, root: str, as_of=None, settings: WindowSettings = DEFAULT_WINDOWS,
                 means_path: str | None = None, ticks_path: str | None = None) -> DataFrame:
     """One card per catalogue asset as of a time: the newest stored tick up to
@@ -53,20 +70,7 @@ def asset_cards(spark: SparkSession, root: str, as_of=None, settings: WindowSett
     A symbol listed twice gives one card, from its lowest position. With
     ``means_path`` the window is read from a stored window-means table.
     """
-    use_utc(spark)
-    as_of = _as_of(spark, root, as_of)
-    cat = L.top1(catalogue_scan(spark, root, as_of), ["symbol_coin"], [F.col("position")])
-    newest = L.latest_ticks(tables.tick_store(spark, root), as_of).select(
-        "symbol_coin", "timestamp", "price", "percent_change_24hr", "total_supply", "market_cap", "volume")
-    end = floor_to(as_of, settings.slide)
-    if means_path is not None:
-        window = means_jobs.stored_window(spark, means_path, end).select("symbol_coin", *M.MEAN_COLUMNS)
-    else:
-        ticks = means_jobs.narrow_ticks(spark, root, ticks_path=ticks_path)
-        window = Wn.window_ending(ticks, end, settings).select("symbol_coin", *M.MEAN_COLUMNS)
-    cards = cat.select("id", "symbol_coin", "name_coin").join(newest, "symbol_coin", "left") \
-        .join(window, "symbol_coin", "left")
-    return cards.select(*CARD_COLUMNS)
+    return _cards(spark, root, as_of, settings, means_path, ticks_path).select(*CARD_COLUMNS)
 
 
 def card_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -165,7 +169,8 @@ def dashboard_aggregate_answers(spark: SparkSession, root: str, settings: Window
     """
     reqs = _requests(spark, root, "latestAggregate")
     # Four branches read the windows: compute them once.
-    windows = cut_lineage(means_jobs.window_means(spark, root, settings, means_path))
+    last = reqs.agg(F.max("received_at")).first()[0] if means_path else None
+    windows = cut_lineage(means_jobs.window_means(spark, root, settings, means_path, F.lit(last) if last else None))
     win_cols = [*M.MEAN_COLUMNS, "start_time", "end_time"]
     named = reqs.where(F.col("symbol_param").isNotNull()).select(
         "request_id", F.col("symbol_param").alias("symbol_coin"),
@@ -458,3 +463,23 @@ SELECT symbol_coin, CAST(json_object('symbol_coin', symbol_coin, 'timestamp', {_
   'volume', CAST(volume AS VARCHAR)) AS VARCHAR) AS json
 FROM newest
 """
+
+
+def card_staleness(spark: SparkSession, root: str, as_of=None, limit: int = DEFAULT_WINDOWS.slide) -> DataFrame:
+    """Seconds between each card's newest tick and the end of its last closed
+    window; cards where they are more than ``limit`` apart are flagged, since
+    their price and their means speak of different times. NULL without either."""
+    lag = F.unix_seconds("timestamp") - F.unix_seconds("end_time")
+    cards = _cards(spark, root, as_of).select(
+        "symbol_coin", F.col("timestamp").alias("tick_time"), F.col("end_time").alias("window_end"), lag.alias("lag_seconds"))
+    return cards.withColumn("flagged", F.abs("lag_seconds") > F.lit(limit))
+
+
+CARD_STALENESS_SQL = "WITH cards AS (" + ASSET_CARDS_SQL + "), windows AS (" + means_jobs.SLIDING_MEANS_SQL + r"""),
+clock AS (SELECT floor(epoch(max("timestamp")) / 30)::BIGINT * 30 AS e FROM tick_store),
+ends AS (SELECT symbol_coin, end_time FROM windows, clock WHERE epoch(end_time)::BIGINT = e),
+lags AS (SELECT c.symbol_coin, c."timestamp" AS tick_time, e.end_time AS window_end,
+                CAST(epoch(c."timestamp") - epoch(e.end_time) AS BIGINT) AS lag_seconds
+         FROM cards c LEFT JOIN ends e ON c.symbol_coin = e.symbol_coin)
+SELECT *, abs(lag_seconds) > 30 AS flagged FROM lags
+"""

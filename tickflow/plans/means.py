@@ -51,12 +51,13 @@ def write_window_means(spark: SparkSession, root: str, path: str,
     """Write the window-means table keyed by ``(symbol_coin, end_time)``.
 
     Partitioned by UTC date of ``end_time``; within files rows are sorted by
-    symbol, newest window first, the order the read queries want.
+    symbol, newest window first, the order the read queries want. A busy day
+    or symbol is shared among several tasks.
     """
     means = sliding_means(spark, root, settings).withColumn("end_date", F.to_date("end_time"))
     (
-        means.repartition("end_date")
-        .sortWithinPartitions("symbol_coin", F.col("end_time").desc())
+        means.repartitionByRange("end_date", "symbol_coin", "end_time")
+        .sortWithinPartitions("end_date", "symbol_coin", F.col("end_time").desc())
         .write.mode("overwrite").partitionBy("end_date").parquet(path)
     )
 
@@ -183,11 +184,15 @@ def approx_price_quantiles(spark: SparkSession, root: str, accuracy: int = 10000
 
 
 def window_means(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS,
-                 means_path: str | None = None) -> DataFrame:
+                 means_path: str | None = None, until: Column | None = None) -> DataFrame:
     """The window-means table: read from ``means_path`` when a stored copy is
-    given (see ``write_window_means``), else computed from the topic."""
+    given (see ``write_window_means``), else computed from the topic. Of a
+    stored copy, only dates up to that of ``until`` are read."""
     if means_path is not None:
-        return spark.read.parquet(means_path).select(*Wn.WINDOW_MEANS_COLUMNS)
+        stored = spark.read.parquet(means_path)
+        if until is not None:
+            stored = stored.where(F.col("end_date") <= F.to_date(until))
+        return stored.select(*Wn.WINDOW_MEANS_COLUMNS)
     return sliding_means(spark, root, settings)
 
 
@@ -238,22 +243,11 @@ FROM windows, clock WHERE epoch(end_time)::BIGINT = clock.e
 
 
 def _single_mean(spark: SparkSession, root: str, name: str, settings: WindowSettings) -> DataFrame:
-    from tickflow.functions import means as M
-    from tickflow.sources.topic import distinct_records
-
-    fn = {"arithmetic_mean": M.arithmetic_mean, "geometric_mean": M.geometric_mean,
-          "harmonic_mean": M.harmonic_mean}[name]
-    ticks = distinct_records(narrow_ticks(spark, root))
-    grouped = ticks.groupBy(
-        F.window("timestamp", settings.spark_duration(), settings.spark_slide()), "symbol_coin"
-    ).agg(fn(F.col("price")).alias(name))
-    return grouped.select("symbol_coin", F.col("window.start").alias("start_time"),
-                          F.col("window.end").alias("end_time"), name)
+    return sliding_means(spark, root, settings).select("symbol_coin", "start_time", "end_time", name)
 
 
 def arithmetic_mean(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
-    """The arithmetic mean alone, per symbol and sliding window, computed with
-    Spark's own window grouping and the plain aggregate column."""
+    """The arithmetic mean alone, per symbol and sliding window."""
     return _single_mean(spark, root, "arithmetic_mean", settings)
 
 

@@ -22,9 +22,10 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return tables.tick_store(spark, root)
 
 
-def resolved_store(spark: SparkSession, root: str) -> DataFrame:
+def resolved_store(spark: SparkSession, root: str, table: str = "tick_store") -> DataFrame:
     """One current row per ``(symbol_coin, timestamp)``, last write winning."""
-    return L.last_write_wins(_log(spark, root)).select(*STORE_COLUMNS)
+    use_utc(spark)
+    return L.last_write_wins(tables.read_table(spark, root, table)).select(*STORE_COLUMNS)
 
 
 def tick_store_compaction(spark: SparkSession, root: str) -> DataFrame:
@@ -39,17 +40,18 @@ def tick_store_compaction(spark: SparkSession, root: str) -> DataFrame:
 TICK_STORE_COMPACTION_SQL = "WITH " + RESOLVED_STORE_CTE + " SELECT * FROM resolved"
 
 
-def write_compacted_store(spark: SparkSession, root: str, path: str) -> None:
+def write_compacted_store(spark: SparkSession, root: str, path: str, table: str = "tick_store") -> None:
     """Write the compacted table to ``path``, partitioned by UTC date.
 
-    Files are sorted by symbol with the newest tick first. The write log is
+    Files are sorted by symbol with the newest tick first; a busy day or symbol
+    is shared among several tasks. The write log is
     only read, never changed; the output is overwritten whole, so a rerun is
     harmless.
     """
-    out = resolved_store(spark, root).withColumn("date", F.to_date("timestamp"))
+    out = resolved_store(spark, root, table).withColumn("date", F.to_date("timestamp"))
     (
-        out.repartition("date", "symbol_coin")
-        .sortWithinPartitions("symbol_coin", F.col("timestamp").desc())
+        out.repartitionByRange("date", "symbol_coin", "timestamp")
+        .sortWithinPartitions("date", "symbol_coin", F.col("timestamp").desc())
         .write.mode("overwrite").partitionBy("date").parquet(path)
     )
 
@@ -114,7 +116,7 @@ def write_symbol_history(spark: SparkSession, root: str, path: str) -> None:
     """Write the history clustered by symbol, newest first within each symbol."""
     hist = symbol_history(spark, root)
     (
-        hist.repartition("symbol_coin")
+        hist.repartitionByRange("symbol_coin", "recency")
         .sortWithinPartitions("symbol_coin", "recency")
         .write.mode("overwrite").parquet(path)
     )

@@ -63,6 +63,7 @@ SCHEMAS = {
     "market_polls": MARKET_POLLS,
     "tick_messages": TICK_MESSAGES,
     "tick_store": TICK_STORE,
+    "tick_store_month": TICK_STORE,
     "dashboard_requests": DASHBOARD_REQUESTS,
     "chart_sessions": CHART_SESSIONS,
 }

@@ -143,11 +143,12 @@ def rejects_of(decoded: DataFrame) -> DataFrame:
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record address; exact archive copies count once.
 
-    Copies are removed by an aggregate on the address, which Spark runs
-    map-side first: each task sends at most one row per record, so even a
-    record repeated very many times never lands whole in one task.
+    Copies of a record are equal in every column, so whole rows are compared;
+    Spark hashes them, where keeping the other columns of an address would sort.
+    It does so map-side first: each task sends at most one row per record, so
+    even a record repeated very many times never lands whole in one task.
     """
-    return df.dropDuplicates(list(ADDRESS))
+    return df.distinct()
 
 
 def decoded_ticks(records: DataFrame) -> DataFrame:
