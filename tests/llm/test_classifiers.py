@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,21 @@ def test_licence_notices_are_found_where_they_are(spark, licences):
     assert {(r.doc_id, r.paragraph, r.family) for r in rows} == expected
 
 
+def licences_in(model, text):
+    return [(found["paragraph"], found["family"]) for found in model.scan(pa.array([text]))[0]]
+
+
+def test_reserved_rights_and_licences_without_a_template_are_reported(licences):
+    assert licences_in(licences, "Copyright 2020 A. Writer\nAll rights reserved.") == [(1, "reserved")]
+    assert licences_in(licences, "Licensed under the Mozilla Public License, version 2.0.") == [(0, "mpl")]
+    assert licences_in(licences, "Licensed under CC BY-SA 4.0.") == [(0, "cc-by-sa")]
+    # Licences made up for the test.
+    for notice in ("Licensed under the Zork Public License, version 2.0.", "Released under the terms of the Zork licence", "SPDX-License-Identifier: Zork"):
+        assert licences_in(licences, f"first line\n{notice}") == [(1, "unknown")]
+    for ordinary in ("The film was released under another title.", "All rights and duties of a tenant", "She has a licence to fish."):
+        assert licences_in(licences, ordinary) == []
+
+
 def test_licence_scan_of_an_empty_table(spark):
     rows = documents(spark, [])
     find = license_scan.finder(license_scan.fit_on(rows))

@@ -1,12 +1,14 @@
 """Finds licence notices in texts, paragraph by paragraph.
 
-A sparse logistic regression over hashed words and word pairs gives every
-paragraph a probability for each licence family and for "no licence". It is
-trained in numpy on the notices below, whole and with words left out or put
-around them, against a bounded sample of ordinary paragraphs from the corpus.
-The least probability for an answer other than unknown is set on held-back
-examples. A prediction counts only if enough of a notice of that family is
-really there.
+Texts are read as words without punctuation. Word pairs that also stand in one of
+the notices below point to where a notice may be. A place that holds enough of
+a notice is given to a family by a sparse logistic regression over hashed words
+and word pairs, trained in numpy on the notices, whole and with words left out or
+put around them, against a bounded sample of ordinary paragraphs from the corpus.
+The least probability for an answer other than ``unknown`` is set on held-back examples.
+
+``unknown`` also stands for paragraphs that grant or reserve rights in words of
+none of the notices, such as those that name another licence.
 
 Defined cases: null and empty texts have no notice; a notice repeated in a text
 is reported each time; paragraphs of any length are read whole.
@@ -14,6 +16,7 @@ is reported each time; paragraphs of any length are read whole.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -23,60 +26,182 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.samples import training_sample
-from tickflow.llm.words import Words, hashed_words, in_slices, mix
+from tickflow.llm.words import Words, buffer_of, hashed_words, in_slices, mix
+
+
+def _creative_commons(short: str, long: str) -> list[str]:
+    return [f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {long} 4.0 International License."]
+
 
 #: Notices as projects and authors commonly put them, by licence family.
 NOTICES = {
+    "agpl": [
+        "SPDX-License-Identifier: AGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU Affero General Public License along with this program.",
+    ],
     "apache": [
+        "SPDX-License-Identifier: Apache-2.0",
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        'Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.',
     ],
+    "boost": ["SPDX-License-Identifier: BSL-1.0", "Distributed under the Boost Software License, Version 1.0."],
     "bsd": [
+        "SPDX-License-Identifier: BSD-3-Clause",
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
-    "cc-by": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by": _creative_commons("BY", "Attribution"),
+    "cc-by-nc": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "cc-by-nc-nd": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "cc-by-nc-sa": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "cc-by-nd": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "cc-by-sa": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "epl": [
+        "SPDX-License-Identifier: EPL-2.0",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
     ],
     "gpl": [
+        "SPDX-License-Identifier: GPL-3.0",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU General Public License along with this program.",
+    ],
+    "isc": [
+        "SPDX-License-Identifier: ISC",
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    ],
+    "lgpl": [
+        "SPDX-License-Identifier: LGPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation.",
+        "You should have received a copy of the GNU Lesser General Public License along with this library.",
     ],
     "mit": [
+        "SPDX-License-Identifier: MIT",
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
     ],
+    "mpl": [
+        "SPDX-License-Identifier: MPL-2.0",
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
+    "public-domain": [
+        "This work is dedicated to the public domain.",
+        "This is free and unencumbered software released into the public domain.",
+        "Licensed under CC0 1.0 Universal.",
+        "SPDX-License-Identifier: CC0-1.0",
+    ],
+    "reserved": ["All rights reserved."],
+}
+#: Words that tell a licence from others with a like notice: where a notice has one, so must the text.
+NAMES = {
+    "agpl": "affero agpl", "apache": "apache", "boost": "boost bsl", "bsd": "bsd", "epl": "eclipse epl", "gpl": "general gpl",
+    "isc": "isc", "lgpl": "lesser lgpl", "mit": "mit", "mpl": "mozilla mpl", "public-domain": "domain cc0",
 }
 FAMILIES = sorted(NOTICES)
-UNKNOWN = len(FAMILIES)
+NONE = len(FAMILIES)
+UNKNOWN = "unknown"
+#: Word pairs that grant or reserve rights by themselves, and those that do if one of ``CLOSING`` follows soon.
+GRANTS = ["licensed under", "licenced under", "license identifier", "licence identifier", "hereby granted", "rights reserved"]
+LEADING = [f"{word} under" for word in "available covered distributed governed it offered provided published redistributed released shared used".split()] + ["permission to", "permission is"]
+CLOSING = "license licence licenses licences granted".split()
+SOON = 12
 BUCKETS = 1 << 16
 SAMPLE_ROWS = 300
 SAMPLE_BYTES = 20_000
 CONFIRMED = 0.6
 FOUND = "array<struct<paragraph: int, family: string, probability: double, similarity: double>>"
 
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[list(string.punctuation.encode())] = 32
+
+
+def _words(texts: pa.Array) -> Words:
+    """Words without punctuation, so that quotes, commas and comment marks make no difference."""
+    data, offsets = buffer_of(texts)
+    if not len(data):
+        return hashed_words(texts)
+    return hashed_words(pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(offsets), pa.py_buffer(_PLAIN[data])]))
 
-def _pairs(words: Words) -> np.ndarray:
-    return mix(words.hashes[:-1] + np.uint64(3) * words.hashes[1:])
+
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    return mix(hashes[:-1] + np.uint64(3) * hashes[1:])
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(48)).astype(np.int64)
 
 
-def _paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word of each paragraph (a line with a word), its text, and its line number in the text."""
-    breaks = np.flatnonzero(words.data == 10)
-    line = np.searchsorted(breaks, words.begins)
-    text = words.row_of_word()
-    begins = np.flatnonzero(np.r_[True, (line[1:] != line[:-1]) | (text[1:] != text[:-1])]) if len(line) else np.zeros(0, np.int64)
-    starts = np.searchsorted(breaks, np.r_[words.begins, len(words.data)][words.rows[:-1]])
-    return begins, text[begins], line[begins] - starts[text[begins]]
+def _bag(hashes: np.ndarray) -> np.ndarray:
+    return np.unique(_bucket(np.r_[hashes, _pairs(hashes)]))
+
+
+def _hashes(phrases: list[str]) -> list[np.ndarray]:
+    return [_words(pa.array([phrase])).hashes for phrase in phrases]
+
+
+class Templates:
+    """The word pairs of all notices in sorted order, each with its notice and its place there."""
+
+    def __init__(self) -> None:
+        words = [h for family in FAMILIES for h in _hashes(NOTICES[family])]
+        notices = [_pairs(h) for h in words]
+        self.family = np.repeat(np.arange(NONE), [len(NOTICES[family]) for family in FAMILIES])
+        self.sizes = np.array([len(n) for n in notices])
+        names = _hashes([NAMES.get(family, "") for family in FAMILIES])
+        self.names = [names[family][np.isin(names[family], w)] for family, w in zip(self.family, words)]
+        pairs = np.concatenate(notices)
+        order = np.argsort(pairs, kind="stable")
+        self.pairs = pairs[order]
+        self.notice = np.repeat(np.arange(len(notices)), self.sizes)[order]
+        self.place = np.concatenate([np.arange(n) for n in self.sizes])[order]
+        self.grants, self.leading = (np.concatenate([_pairs(h) for h in _hashes(phrases)]) for phrases in (GRANTS, LEADING))
+        self.closing = np.concatenate(_hashes(CLOSING))
+        self.seen = np.zeros(BUCKETS, bool)
+        self.seen[_bucket(np.concatenate([self.pairs, self.grants, self.leading]))] = True
+
+    def hits(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every way in which one of ``pairs`` is one of a notice: its index and the index here."""
+        first = np.searchsorted(self.pairs, pairs)
+        count = np.searchsorted(self.pairs, pairs, "right") - first
+        return np.repeat(np.arange(len(pairs)), count), np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+    def similarity(self, hashes: np.ndarray) -> np.ndarray:
+        """For every family, the greatest part of a notice's word pairs that is there."""
+        _, hit = self.hits(np.unique(_pairs(hashes)))
+        part = np.bincount(self.notice[hit], minlength=len(self.sizes)) / self.sizes
+        return np.maximum.reduceat(part, np.searchsorted(self.family, np.arange(NONE)))
+
+    def loose(self, at: np.ndarray, hit: np.ndarray, line: np.ndarray) -> np.ndarray:
+        """Spans within one line, in any order and with words between."""
+        found = self._spans(at, hit, line)
+        return found[found[:, 1] - found[:, 0] <= 3 * (self.sizes[found[:, 2]] + 1)]
+
+    def close(self, at: np.ndarray, hit: np.ndarray, paragraph: np.ndarray) -> np.ndarray:
+        """Spans in which the notice's words stand about as far apart as in the notice."""
+        start, notice = at - self.place[hit], self.notice[hit]
+        order = np.lexsort((start, paragraph, notice))
+        at, hit, paragraph, start, notice = (x[order] for x in (at, hit, paragraph, start, notice))
+        apart = (np.diff(start) > np.maximum(1, self.sizes[notice[1:]] // 3)) | (np.diff(paragraph) != 0) | (np.diff(notice) != 0)
+        return self._spans(at, hit, np.cumsum(np.r_[False, apart])[: len(at)])
+
+    def _spans(self, at: np.ndarray, hit: np.ndarray, key: np.ndarray) -> np.ndarray:
+        """Begin, end and notice wherever hits with an equal ``key`` hold enough of one notice."""
+        if not len(at):
+            return np.zeros((0, 3), np.int64)
+        order = np.lexsort((at, key, self.notice[hit]))
+        at, hit, key = at[order], hit[order], key[order]
+        new = np.r_[True, (np.diff(key) != 0) | (np.diff(self.notice[hit]) != 0)]
+        first, group = np.flatnonzero(new), np.cumsum(new) - 1
+        held = np.bincount(np.unique(group * len(self.pairs) + hit) // len(self.pairs))
+        notice = self.notice[hit[first]]
+        return np.c_[at[first], at[np.r_[first[1:], len(at)] - 1] + 2, notice][held / self.sizes[notice] >= CONFIRMED]
 
 
 @dataclass
@@ -84,82 +209,94 @@ class LicenceModel:
     weights: np.ndarray
     bias: np.ndarray
     least: float
-    notices: list[list[np.ndarray]]
-
-    def probabilities(self, words: Words, begins: np.ndarray) -> np.ndarray:
-        """Of every family, and of none, for each paragraph."""
-        scores = self.weights[_bucket(words.hashes)]
-        inner = np.ones(max(0, len(words.hashes) - 1), bool)
-        inner[begins[begins > 0] - 1] = False  # a pair doesn't cross paragraphs
-        scores[:-1][inner] += self.weights[_bucket(_pairs(words)[inner])]
-        logits = np.add.reduceat(scores, begins) + self.bias if len(begins) else np.zeros((0, UNKNOWN + 1))
-        e = np.exp(logits - logits.max(1, keepdims=True)) if len(logits) else logits
-        return e / e.sum(1, keepdims=True) if len(e) else e
-
-    def similarity(self, pairs: np.ndarray, family: int) -> float:
-        """Greatest part of a notice's word pairs that a paragraph holds."""
-        return max(np.isin(notice, pairs).mean() for notice in self.notices[family])
+    templates: Templates
+
+    def probabilities(self, bag: np.ndarray) -> np.ndarray:
+        """Of every family, and of none."""
+        logits = self.weights[bag].sum(0) + self.bias
+        e = np.exp(logits - logits.max())
+        return e / e.sum()
 
     def scan(self, texts: pa.Array) -> list[list[dict]]:
-        words = hashed_words(texts)
-        begins, text, line = _paragraphs(words)
-        p = self.probabilities(words, begins)
-        ends = np.append(begins[1:], len(words.hashes))
         out: list[list[dict]] = [[] for _ in range(len(texts))]
-        best = p.argmax(1) if len(p) else np.zeros(0, int)
-        for k in np.flatnonzero((best != UNKNOWN) & (p.max(1, initial=0) >= self.least)):
-            similarity = self.similarity(mix(words.hashes[begins[k] : ends[k] - 1] + np.uint64(3) * words.hashes[begins[k] + 1 : ends[k]]), best[k])
-            if similarity >= CONFIRMED:
-                out[text[k]].append({"paragraph": int(line[k]), "family": FAMILIES[best[k]], "probability": float(p[k, best[k]]), "similarity": float(similarity)})
+        words, known = _words(texts), self.templates
+        if len(words.hashes) < 2:
+            return out
+        breaks, text = np.flatnonzero(words.data == 10), words.row_of_word()
+        line = np.searchsorted(breaks, words.begins)
+        top = np.searchsorted(breaks, np.r_[words.begins, len(words.data)][words.rows[:-1]])
+        part = line + text  # both only grow, so equal sums are the same line of the same text
+        pairs = _pairs(words.hashes)
+        near = np.flatnonzero(known.seen[_bucket(pairs)] & (part[1:] == part[:-1]))
+        of, hit = known.hits(pairs[near])
+        at = near[of]
+        found = np.r_[known.loose(at, hit, part[at]), known.close(at, hit, part[at])]
+        places: list[tuple[int, int, set[int]]] = []
+        for begin, end, notice in found[np.argsort(found[:, 0], kind="stable")].tolist():
+            if not np.isin(known.names[notice], words.hashes[begin:end]).all():
+                continue
+            family = {int(known.family[notice])}
+            if places and begin < places[-1][1]:
+                first, last, families = places.pop()
+                begin, end, family = first, max(last, end), families | family
+            places.append((begin, end, family))
+        taken = np.array([(begin, end) for begin, end, _ in places], np.int64).reshape(-1, 2)
+        lines = set()
+        for k in self._grants(words.hashes, near, pairs[near], part):
+            before = np.searchsorted(taken[:, 0], k + 1, "right") - 1
+            if (before < 0 or taken[before, 1] <= k) and part[k] not in lines:
+                lines.add(part[k])
+                places.append((k, k + int((part[k : k + SOON] == part[k]).sum()), set()))
+        for begin, end, families in sorted(places, key=lambda place: place[0]):
+            p, similarity = self.probabilities(_bag(words.hashes[begin:end])), known.similarity(words.hashes[begin:end])
+            best = max(families or range(NONE), key=lambda family: p[family])
+            name = FAMILIES[best] if families and p[best] >= self.least else UNKNOWN
+            out[text[begin]].append({"paragraph": int(line[begin] - top[text[begin]]), "family": name, "probability": float(p[best]), "similarity": float(similarity[best])})
         return out
 
+    def _grants(self, hashes: np.ndarray, near: np.ndarray, pairs: np.ndarray, part: np.ndarray) -> list[int]:
+        """Where rights are granted or reserved, in any words."""
+        known = self.templates
+        leading = near[np.isin(pairs, known.leading)]
+        soon = [k for k in leading if np.isin(hashes[k : k + SOON][part[k : k + SOON] == part[k]], known.closing).any()]
+        return sorted([*near[np.isin(pairs, known.grants)].tolist(), *soon])
+
 
-def _examples(ordinary: list[str], rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
-    """Notices as they are and altered, and ordinary paragraphs."""
+def _examples(templates: Templates, ordinary: list[str], rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
+    """Notices as they are and altered, as long as they are nearest to their own family, and ordinary paragraphs."""
     texts, labels = [], []
     for label, family in enumerate(FAMILIES):
         for notice in NOTICES[family]:
             words = notice.split()
             for copy in range(60):
-                kept = [w for w in words if copy < 10 or rng.random() > 0.08]
+                kept = " ".join(w for w in words if copy < 10 or rng.random() > 0.08)
                 around = [ordinary[k] for k in rng.integers(0, len(ordinary), 2)] if ordinary and copy % 3 == 2 else ["", ""]
-                texts.append(" ".join([*around[0].split()[-6:], *kept, *around[1].split()[:6]]))
-                labels.append(label)
-    return texts + ordinary, np.array(labels + [UNKNOWN] * len(ordinary))
+                similarity = templates.similarity(_words(pa.array([kept])).hashes)
+                if similarity[label] > np.delete(similarity, label).max():
+                    texts.append(" ".join([*around[0].split()[-6:], kept, *around[1].split()[:6]]))
+                    labels.append(label)
+    return texts + ordinary, np.array(labels + [NONE] * len(ordinary))
 
 
 def fit(ordinary: list[str], epochs: int = 4, rate: float = 0.3) -> LicenceModel:
     """Trains on the notices against ordinary paragraphs, which may themselves hold a few notices."""
-    notices = []
-    for family in FAMILIES:
-        words = [hashed_words(pa.array([notice])) for notice in NOTICES[family]]
-        notices.append([np.unique(_pairs(w)) for w in words])
-    model = LicenceModel(np.zeros((BUCKETS, UNKNOWN + 1), np.float32), np.zeros(UNKNOWN + 1, np.float32), 0.5, notices)
-    sampled = hashed_words(pa.array(ordinary, pa.string()))
-    hinted = np.isin(_pairs(sampled), np.concatenate([pairs for family in notices for pairs in family]))
-    clean = []
-    for text, a, b in zip(ordinary, sampled.rows[:-1], sampled.rows[1:]):
-        pairs = mix(sampled.hashes[a : b - 1] + np.uint64(3) * sampled.hashes[a + 1 : b]) if hinted[a : b - 1].any() else None
-        if pairs is None or max(model.similarity(pairs, k) for k in range(UNKNOWN)) < CONFIRMED:
-            clean.append(text)
+    model = LicenceModel(np.zeros((BUCKETS, NONE + 1), np.float32), np.zeros(NONE + 1, np.float32), 0.5, Templates())
+    clean = [text for text, found in zip(ordinary, model.scan(pa.array(ordinary, pa.string()))) if not found]
     rng = np.random.default_rng(5)
-    texts, labels = _examples(clean, rng)
-    words = hashed_words(pa.array(texts, pa.string()))
-    pairs = np.append(_pairs(words), np.uint64(0))
-    bags = [np.unique(np.r_[_bucket(words.hashes[a:b]), _bucket(pairs[a : max(a, b - 1)])]) for a, b in zip(words.rows[:-1], words.rows[1:])]
+    texts, labels = _examples(model.templates, clean, rng)
+    words = _words(pa.array(texts, pa.string()))
+    bags = [_bag(words.hashes[a:b]) for a, b in zip(words.rows[:-1], words.rows[1:])]
     held = np.arange(len(labels)) % 5 == 4
     past = np.full(model.weights.shape, 1e-2, np.float32)
     for _ in range(epochs):
         for i in rng.permutation(np.flatnonzero(~held)):
-            logits = model.weights[bags[i]].sum(0) + model.bias
-            error = np.exp(logits - logits.max())
-            error /= error.sum()
+            error = model.probabilities(bags[i])
             error[labels[i]] -= 1
             past[bags[i]] += error**2
-            model.weights[bags[i]] -= rate * error / np.sqrt(past[bags[i]]) / len(bags[i]) ** 0.5
+            model.weights[bags[i]] -= rate * error / np.sqrt(past[bags[i]]) / max(1, len(bags[i])) ** 0.5
             model.bias -= 0.02 * error
-    p = model.probabilities(words, words.rows[:-1])[held]
-    wrong = p.max(1)[(p.argmax(1) != labels[held]) & (p.argmax(1) != UNKNOWN)]
+    p = np.array([model.probabilities(bags[i]) for i in np.flatnonzero(held)])
+    wrong = p.max(1)[(p.argmax(1) != labels[held]) & (p.argmax(1) != NONE)]
     model.least = float(np.clip(wrong.max(initial=0.5), 0.5, 0.9))
     return model
 
