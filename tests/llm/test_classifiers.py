@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import textwrap
 
 import pyarrow as pa
 import pytest
@@ -111,6 +112,18 @@ def test_reserved_rights_and_licences_without_a_template_are_reported(licences):
         assert licences_in(licences, ordinary) == []
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
+def test_wrapped_notices_are_found_once_where_they_begin(licences, mark):
+    rng = random.Random(5)
+    for family, notices in license_scan.NOTICES.items():
+        for notice in notices:
+            for width in (40, 75):
+                wrapped = textwrap.wrap(notice, width)
+                before, after = (textwrap.wrap(sentence(rng, "aa", 400), width) for _ in range(2))
+                text = "\n".join(mark + line for line in [*before, *wrapped, *wrapped, *after])
+                assert licences_in(licences, text) == [(len(before), family), (len(before) + len(wrapped), family)]
+
+
 def test_licence_scan_of_an_empty_table(spark):
     rows = documents(spark, [])
     find = license_scan.finder(license_scan.fit_on(rows))

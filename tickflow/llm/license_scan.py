@@ -1,6 +1,8 @@
 """Finds licence notices in texts, paragraph by paragraph.
 
-Texts are read as words without punctuation. Word pairs that also stand in one of
+Texts are read as words without punctuation. A paragraph goes on over line breaks
+up to a line without words, so a notice may be wrapped or stand in a comment; it
+is reported at the line where it begins. Word pairs that also stand in one of
 the notices below point to where a notice may be. A place that holds enough of
 a notice is given to a family by a sparse logistic regression over hashed words
 and word pairs, trained in numpy on the notices, whole and with words left out or
@@ -225,27 +227,30 @@ class LicenceModel:
         breaks, text = np.flatnonzero(words.data == 10), words.row_of_word()
         line = np.searchsorted(breaks, words.begins)
         top = np.searchsorted(breaks, np.r_[words.begins, len(words.data)][words.rows[:-1]])
-        part = line + text  # both only grow, so equal sums are the same line of the same text
+        row = line + text  # both only grow, so equal sums are the same line of the same text
+        part = np.cumsum(np.r_[True, (np.diff(line) > 1) | (np.diff(text) > 0)])  # neighbouring lines, up to one without words
         pairs = _pairs(words.hashes)
         near = np.flatnonzero(known.seen[_bucket(pairs)] & (part[1:] == part[:-1]))
         of, hit = known.hits(pairs[near])
         at = near[of]
-        found = np.r_[known.loose(at, hit, part[at]), known.close(at, hit, part[at])]
+        found = np.r_[known.loose(at, hit, row[at]), known.close(at, hit, part[at])]
         places: list[tuple[int, int, set[int]]] = []
         for begin, end, notice in found[np.argsort(found[:, 0], kind="stable")].tolist():
             if not np.isin(known.names[notice], words.hashes[begin:end]).all():
                 continue
             family = {int(known.family[notice])}
-            if places and begin < places[-1][1]:
-                first, last, families = places.pop()
-                begin, end, family = first, max(last, end), families | family
-            places.append((begin, end, family))
+            first, last, families = places[-1] if places else (0, 0, set())
+            if 2 * (last - begin) > min(end - begin, last - first):
+                places.pop()
+                places.append((first, max(last, end), families | family))
+            else:  # a notice right after another may seem to begin in it
+                places.append((max(begin, last), end, family))
         taken = np.array([(begin, end) for begin, end, _ in places], np.int64).reshape(-1, 2)
         lines = set()
         for k in self._grants(words.hashes, near, pairs[near], part):
             before = np.searchsorted(taken[:, 0], k + 1, "right") - 1
-            if (before < 0 or taken[before, 1] <= k) and part[k] not in lines:
-                lines.add(part[k])
+            if (before < 0 or taken[before, 1] <= k) and row[k] not in lines:
+                lines.add(row[k])
                 places.append((k, k + int((part[k : k + SOON] == part[k]).sum()), set()))
         for begin, end, families in sorted(places, key=lambda place: place[0]):
             p, similarity = self.probabilities(_bag(words.hashes[begin:end])), known.similarity(words.hashes[begin:end])
