@@ -12,11 +12,13 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def training_sample(rows: DataFrame, key: str, size: int, longest: int):
-    """About ``size`` rows, chosen by a hash of ``key``, as an Arrow table on the driver.
+    """At most ``size`` different rows, chosen by a hash of ``key`` and text, as an Arrow table on the driver.
 
     Only rows whose text has at most ``longest`` bytes can be chosen, so the
-    table has a known bound; it serves for fitting a model and nothing else.
+    table has a known bound, also if keys are missing or repeated; it serves for
+    fitting a model and nothing else.
     """
-    rows = rows.where(F.octet_length("text") <= longest)
-    count = max(1, rows.count())
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(count)) < size).toArrow().sort_by(key)
+    hashed = rows.where(F.octet_length("text") <= longest).withColumn("chosen_by", F.xxhash64(key, "text"))
+    count = hashed.agg(F.approx_count_distinct("chosen_by", 0.02)).first()[0]
+    likely = hashed.where(F.pmod("chosen_by", F.lit(max(1, count))) < size + size // 5).distinct()
+    return likely.orderBy("chosen_by").limit(size).drop("chosen_by").toArrow().sort_by([(key, "ascending"), ("text", "ascending")])
