@@ -88,6 +88,18 @@ def test_null_and_repeated_ids_and_an_empty_table(spark):
     assert group_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids_are(spark):
+    x, y, z = (prose(seed, 50) for seed in range(3))
+
+    def kept(*rows):
+        table = spark.createDataFrame([(doc_id, text, None, None, None) for doc_id, text in rows], documents(spark, []).schema)
+        return sorted(((r.doc_id, r.text) for r in drop_near_duplicates(table).collect()), key=str)
+
+    assert kept((3, x), (5, x), (5, y), (None, z), (None, z), (None, z + " end"), (None, None), (None, None))[:2] == [(3, x), (5, y)]
+    assert len(kept((3, x), (5, x), (5, y), (None, z), (None, z), (None, z + " end"), (None, None), (None, None))) == 5
+    assert kept((5, x), (5, x), (5, y), (None, y)) == sorted([(5, x), (5, y)], key=str)
+
+
 def test_linked_groups_are_those_of_comparing_pairs():
     rng = np.random.default_rng(0)
     base = rng.integers(0, 1 << 60, 40, dtype=np.uint64)

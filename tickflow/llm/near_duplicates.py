@@ -5,20 +5,20 @@ each holds the least of one random exponential value per shingle, on a scale
 whose steps grow by the factor ``BASE``. Registers of a union are the greater of
 two registers, and equal registers tell of similar sets.
 
-1. Documents with equal sets become one, represented by the least id.
+1. Rows are numbered. Those with equal sets become one, represented by the least number.
 2. Registers are banded. In every band, documents with equal values are tied to
-   the least id among them; a tie is kept if the similarity that makes both
+   the least number among them; a tie is kept if the similarity that makes both
    sketches likeliest is high enough. Ties connect documents into families.
 3. Within a family all links are found on the full shingle sets. A task hands on
-   one link for each linked document, to the least id of its group. A large family is
+   one link for each linked document, to the least number of its group. A large family is
    cut into blocks, and every pair of blocks is searched by some task.
 4. Connected links give the groups.
 
 Defined cases: documents without text or words are linked with nothing; one with
 fewer words than a shingle has its whole word sequence as its only shingle;
-rows that share an id are one document, linked by any of its texts, and stay or go
-together; rows without an id are grouped only with exact copies and always stay; an
-empty table gives an empty result. Texts of any length are read whole.
+rows that share an id or have none are documents of their own; of each group one row
+stays, the one with the least id, or any of those that share it; an empty table
+gives an empty result. Texts of any length are read whole.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ REGISTERS = BANDS * ROWS
 BASE = 1.01
 LEAST_FAMILY_SIMILARITY = 0.4
 SHINGLES_PER_BLOCK = 2_000_000
+ROW = "near_duplicates_row"
 SKETCH = "struct<n_shingles: bigint, set_key: binary, registers: binary, bands: array<bigint>>"
 
 
@@ -179,17 +180,16 @@ def _verify(members: DataFrame, size: int, percent: int) -> DataFrame:
     return members.repartition("task").sortWithinPartitions("task").select("rep", "task", "text").mapInArrow(search, "a bigint, b bigint")
 
 
-def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """For every document its set size and the least id it is connected with.
+def _number(documents: DataFrame) -> DataFrame:
+    """The rows with a number each, stored so that the numbers stay."""
+    return cut_lineage(documents.withColumn(ROW, F.monotonically_increasing_id()))
 
-    Two documents are linked if their sets of ``size``-word shingles share at
-    least ``percent`` of their union.
-    """
-    documents = documents.select("doc_id", "text")
-    sketched = cut_lineage(documents.select("doc_id", sketcher(size)(F.col("text")).alias("s")).select("doc_id", "s.*"))
-    copies = sketched.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("rep"))
-    sets = sketched.join(copies, "set_key").where("doc_id = rep").select("rep", "set_key", "n_shingles", "registers", "bands")
-    sets = cut_lineage(sets.dropDuplicates(["rep", "set_key"]))
+
+def _group(numbered: DataFrame, size: int, percent: int) -> DataFrame:
+    """Number, id, set size, least connected id, and whether it stays, for every row."""
+    sketched = cut_lineage(numbered.select(F.col(ROW).alias("row"), "doc_id", sketcher(size)(F.col("text")).alias("s")).select("row", "doc_id", "s.*"))
+    copies = cut_lineage(sketched.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("rep"), F.min("doc_id").alias("least_id")))
+    sets = cut_lineage(sketched.drop("set_key").join(copies.select("rep"), F.col("row") == F.col("rep")).select("rep", "n_shingles", "registers", "bands"))
 
     bands = sets.select("rep", F.posexplode("bands").alias("band", "value"))
     crowded = bands.groupBy("band", "value").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -199,29 +199,42 @@ def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80
     ties = ties.join(one, "rep").join(two, "hub").where(similarity >= LEAST_FAMILY_SIMILARITY)
     families = connected_components(ties.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
 
-    sizes = sets.groupBy(F.col("rep").alias("node")).agg(F.sum("n_shingles").alias("n_shingles"))
-    members = families.join(sizes, "node")
+    members = families.join(sets.select(F.col("rep").alias("node"), "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).cast("int").alias("blocks"))
     mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     tasks = members.join(blocks, "component").select("node", "component", mine.alias("mine"), other)
     tasks = tasks.select(F.col("node").alias("rep"), F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other")).alias("task"))
-    texts = documents.select(F.col("doc_id").alias("rep"), "text").where("text is not null")
+    texts = numbered.select(F.col(ROW).alias("rep"), "text")
     linked = connected_components(_verify(texts.join(tasks, "rep"), size, percent))
 
-    groups = copies.join(linked, copies.rep == linked.node, "left").select("set_key", F.coalesce("component", "rep").alias("component"))
-    return sketched.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
+    groups = copies.join(linked, copies.rep == linked.node, "left").select("set_key", "least_id", F.coalesce("component", "rep").alias("component"))
+    least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    grouped = sketched.select("row", "doc_id", "n_shingles", "set_key").join(groups.join(least, "component").drop("least_id"), "set_key", "left")
+    grouped = cut_lineage(grouped.drop("set_key"))
+    stay = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row").alias("stays")).select("stays")
+    return grouped.join(stay, F.col("row") == F.col("stays"), "left").select(
+        "row", "doc_id", "n_shingles", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        (F.col("component").isNull() | F.col("stays").isNotNull()).alias("kept"),
     )
 
 
+def group_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """For every document its set size, the least id it is connected with, and whether it is the one to keep.
+
+    Two documents are linked if their sets of ``size``-word shingles share at
+    least ``percent`` of their union.
+    """
+    return _group(_number(documents.select("doc_id", "text")), size, percent).drop("row")
+
+
 def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without those that are connected with a lesser id."""
-    extra = group_near_duplicates(documents, size, percent).where("doc_id != component_id").select("doc_id")
-    return documents.join(extra, "doc_id", "left_anti").select(*documents.columns)
+    """One document of each group of connected ones, and all that are connected with none."""
+    numbered = _number(documents)
+    extra = _group(numbered, size, percent).where("not kept").select(F.col("row").alias(ROW))
+    return numbered.join(extra, ROW, "left_anti").select(*documents.columns)
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups all documents by links on four-word shingles and marks the one to keep of each group."""
-    grouped = group_near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), size=4)
-    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return group_near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), size=4)
