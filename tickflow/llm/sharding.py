@@ -16,10 +16,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 10_000
+from tickflow.llm.order import add_start
 
 
 @dataclass(frozen=True)
@@ -77,22 +77,16 @@ def place(rows: DataFrame, key: str, tree: list[Shard], into: str) -> DataFrame:
     return rows.withColumn(into, _by_value(F.col(region), shards)).drop(region, rack)
 
 
-def number_slots(rows: DataFrame, counted: DataFrame, shard: str, key: str, *ties: str) -> DataFrame:
-    """Adds ``slot``: 0, 1, 2 and so on within each shard.
+def number_slots(rows: DataFrame, shard: str, *by: str) -> DataFrame:
+    """Adds ``slot``: 0, 1, 2 and so on within each shard, in the order of ``by``.
 
-    ``counted`` holds ``shard`` and ``key`` of the same rows and is only counted.
-    A shard is cut into buckets of about ``ROWS_PER_BUCKET`` rows by a hash of
-    the key; rows are numbered within buckets and moved on by the sizes of the
-    buckets before, so no task holds a whole shard.
+    All rows are numbered in ranges of about equal size. Equal rows are told
+    apart by a number of their own, so they don't crowd one task.
     """
-    buckets = max(1, counted.count() // (24 * ROWS_PER_BUCKET))
-    bucket = F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(buckets)).alias("bucket")
-    sizes = counted.groupBy(shard, bucket).agg(F.count(F.lit(1)).alias("size"))
-    before = F.sum("size").over(Window.partitionBy(shard).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))
-    starts = sizes.select(shard, "bucket", F.coalesce(before, F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy(shard, "bucket").orderBy(key, *ties)) - 1
-    numbered = rows.select("*", bucket).withColumn("within", within)
-    return numbered.join(starts, [shard, "bucket"]).withColumn("slot", F.col("before") + F.col("within")).drop("bucket", "within", "before")
+    rows = rows.withColumn("copy", F.monotonically_increasing_id()).withColumn("one", F.lit(1))
+    numbered = add_start(rows, "one", "start", shard, *by, "copy")
+    first = numbered.groupBy(shard).agg(F.min("start").alias("first"))
+    return numbered.join(F.broadcast(first), shard).withColumn("slot", F.col("start") - F.col("first")).drop("copy", "one", "start", "first")
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -102,5 +96,5 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = documents.select("doc_id", (F.octet_length(text) + F.lit(8)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
     placed = place(place(rows, "doc_id", tree, "shard"), "doc_id", grown(tree), "grown_shard")
-    numbered = number_slots(placed, place(documents.select("doc_id"), "doc_id", tree, "shard"), "shard", "doc_id", "text_crc32", "size")
+    numbered = number_slots(placed, "shard", "doc_id", "text_crc32", "size")
     return numbered.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
