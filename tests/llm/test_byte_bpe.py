@@ -49,3 +49,9 @@ def test_perfect_hash_has_one_slot_for_each_token(ranks):
 
 def test_empty_table(spark, ranks):
     assert byte_bpe.digest(byte_bpe.encode_documents(documents(spark, []), ranks)).count() == 0
+
+
+def test_each_text_is_encoded_once(spark, ranks):
+    digests = byte_bpe.digest(byte_bpe.encode_documents(documents(spark, ["some text"]), ranks))
+    plan = digests._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("code(") == 1

@@ -59,5 +59,5 @@ def test_words_are_remembered_within_bounds(path, library, monkeypatch):
     encoder = WordEncoder(path)
     for k in range(20):
         text = prose(k, 100)
-        (ids,) = encoder.encode([text.encode()])
+        ids = encoder.encode(text.encode())
         assert np.frombuffer(ids, encoder.kind).tolist() == library(text)

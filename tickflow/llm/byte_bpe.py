@@ -7,8 +7,9 @@ best-ranked pair of neighbours in a linked list, so a piece of n bytes takes
 n log n steps however long it is. Short pieces already seen by a worker are kept in
 a bounded memory, since words repeat.
 
-Defined cases: a null text encodes like an empty one, to no ids; decoding null
-or no ids gives no bytes. Control strings in a text are ordinary text.
+Defined cases: a null text encodes like an empty one, to no ids, which decode to no
+bytes. Control strings in a text are ordinary text. Repeated rows are encoded alike,
+texts of any length whole; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -130,15 +131,18 @@ class Encoder(dict):
     def encode(self, text: str | None) -> bytes:
         return b"".join(map(self.__getitem__, self.split(text))) if text else b""
 
+    def decode(self, ids: list[int]) -> bytes:
+        return b"".join(map(self.vocabulary.__getitem__, ids))
+
 
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-@lru_cache(maxsize=2)
-def _vocabulary(path: str) -> list[bytes]:
-    return read_ranks(path)
+def _lists(parts: list[bytes]) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4")))
 
 
 def encoder(ranks: str) -> Callable[[Column], Column]:
@@ -147,28 +151,41 @@ def encoder(ranks: str) -> Callable[[Column], Column]:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         one = _encoder(ranks)
-        parts = [one.encode(text.as_py()) for text in texts]
-        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in parts])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+        return _lists([one.encode(text.as_py()) for text in texts])
 
     return encode
 
 
 def decoder(ranks: str) -> Callable[[Column], Column]:
-    """A column function from token ids back to the text's bytes."""
+    """A column function from token ids back to the text's bytes; null gives none."""
 
     @F.arrow_udf("binary")
     def decode(ids: pa.Array) -> pa.Array:
-        token = _vocabulary(ranks).__getitem__
-        return pa.array([b"".join(map(token, row.values.to_numpy().tolist())) if row.is_valid else b"" for row in ids], pa.binary())
+        one = _encoder(ranks)
+        return pa.array([one.decode(row.values.to_numpy().tolist()) if row.is_valid else b"" for row in ids], pa.binary())
 
     return decode
 
 
+def coder(ranks: str) -> Callable[[Column], Column]:
+    """A column function from text to both its ids and the bytes they decode to.
+
+    Spark would encode a text again for each column that is built from its ids.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: binary>")
+    def code(texts: pa.Array) -> pa.Array:
+        one = _encoder(ranks)
+        parts = [one.encode(text.as_py()) for text in texts]
+        decoded = pa.array([one.decode(np.frombuffer(p, "<i4").tolist()) for p in parts], pa.binary())
+        return pa.StructArray.from_arrays([_lists(parts), decoded], ["ids", "decoded"])
+
+    return code
+
+
 def encode_documents(documents: DataFrame, ranks: str) -> DataFrame:
     """Every document's id with its token ids and the bytes they decode to."""
-    ids = documents.select("doc_id", encoder(ranks)(F.col("text")).alias("ids"))
-    return ids.select("doc_id", "ids", decoder(ranks)(F.col("ids")).alias("decoded"))
+    return documents.select("doc_id", coder(ranks)(F.col("text")).alias("coded")).select("doc_id", "coded.ids", "coded.decoded")
 
 
 def digest(encoded: DataFrame) -> DataFrame:

@@ -26,53 +26,39 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickflow.llm.memory import Memory
 from tickflow.llm.words import buffer_of
 from tickflow.session import scratch_path
 
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 128
 REMEMBERED_WORDS = 400_000
-BETWEEN = b"\x00"
 INDEX = "doc_id bigint, part int, file string, first bigint, n_tokens bigint"
 
 
 class WordEncoder:
-    """Encodes texts word by word with a tokenizer that never joins across white space."""
+    """Encodes texts word by word with a tokenizer that never joins across white space.
+
+    New words go through the library's normaliser, its splitter and its model one
+    after the other; parts that several words share reach the model once.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-        self.known: dict[bytes, bytes] = {}
-        self.older: dict[bytes, bytes] = {}
-        (self.mark,) = self._ids(BETWEEN)
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, self.kind)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.lower().split() for text in texts]
-        words = set().union(*split)
-        if len(self.known) + len(words) > REMEMBERED_WORDS:
-            self.older, self.known = self.known, {}
-        new = words - self.known.keys()
-        for word in new & self.older.keys():  # words in use survive the next change
-            self.known[word] = self.older[word]
-        new = list(new - self.known.keys())
-        for word in (w for w in new if BETWEEN in w):
-            self.known[word] = self._ids(word).tobytes()
-        plain = [w for w in new if BETWEEN not in w]
-        for at in range(0, len(plain), 2000):  # one call for many words, told apart by a mark between them
-            words = plain[at : at + 2000]
-            ids = self._ids((b" " + BETWEEN + b" ").join(words))
-            ends = np.append(np.flatnonzero(ids == self.mark), len(ids))
-            for word, a, b in zip(words, np.append(0, ends[:-1] + 1), ends):
-                self.known[word] = ids[a:b].tobytes()
-        get = self.known.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        tokenizer = Tokenizer.from_file(path)
+        self.kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        self.tokenize = tokenizer.model.tokenize
+        self.of_part = Memory(lambda part: np.array([t.id for t in self.tokenize(part)], self.kind).tobytes(), REMEMBERED_WORDS)
+        self.of_word = Memory(self._word, REMEMBERED_WORDS)
+
+    def _word(self, word: bytes) -> bytes:
+        return b"".join([self.of_part[part] for part, _ in self.split(self.normalize(word.decode()))])
+
+    def encode(self, text: bytes) -> bytes:
+        return b"".join(map(self.of_word.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -136,13 +122,12 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         end = np.array([end_id], encoder.kind).tobytes()
         for batch in batches:
             data, offsets = buffer_of(batch.column("text"))
-            texts = [data[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
             counts = []
-            for at in range(0, len(texts), 500):
-                for ids in encoder.encode(texts[at : at + 500]):
-                    writer = writer or _Writer(path, encoder.kind)
-                    writer.add(ids + end)
-                    counts.append(len(ids + end) // writer.kind.itemsize)
+            for a, b in zip(offsets[:-1], offsets[1:]):
+                ids = encoder.encode(data[a:b].tobytes()) + end
+                writer = writer or _Writer(path, encoder.kind)
+                writer.add(ids)
+                counts.append(len(ids) // writer.kind.itemsize)
             sizes = np.array(counts, np.int64)
             firsts = first + np.cumsum(sizes) - sizes
             first += int(sizes.sum())
