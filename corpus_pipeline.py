@@ -2,6 +2,11 @@
 
 Every stage takes the documents its predecessor kept and is written as Parquet
 before the next one starts, so a lost executor costs at most one stage.
+
+Defined cases: a document without text is poor and goes with the quality stage; rows
+that repeat, or share an id or have none, are near duplicates only by their texts;
+texts of any length are worked on whole; an empty table gives an empty result; other
+columns of the documents are carried along until the last stage.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickflow.llm.byte_bpe import encode_documents
+from tickflow.llm.byte_bpe import encoder
 from tickflow.llm.decontamination import drop_contaminated
 from tickflow.llm.near_duplicates import drop_near_duplicates
 from tickflow.llm.quality import keep_good
@@ -39,8 +44,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encodes what is left; ``decoded`` is dropped, as it equals the text."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).drop("decoded")
+    """Encodes what is left."""
+    encode = encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return docs.select("doc_id", encode("text").alias("ids"))
 
 
 STAGES = [
