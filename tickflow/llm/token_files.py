@@ -17,6 +17,8 @@ files and an empty index; repeated document ids keep one entry for each row.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,6 +35,8 @@ from tickflow.session import scratch_path
 SEQUENCE = 2048
 SEQUENCES_PER_BATCH = 128
 REMEMBERED_WORDS = 400_000
+#: ASCII letters and a mark or more after them, most words that aren't letters alone.
+PUNCTUATED = re.compile(r"([A-Za-z]+)([.,;:!?%$&*#)]+)").fullmatch
 INDEX = "doc_id bigint, part int, file string, first bigint, n_tokens bigint"
 
 
@@ -51,11 +55,19 @@ class WordEncoder:
         self.kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
         self.normalize, self.split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = tokenizer.model.tokenize
-        self.of_part = Memory(lambda part: np.array([t.id for t in self.tokenize(part)], self.kind).tobytes(), REMEMBERED_WORDS)
+        self.plain_letters = [part for part, _ in self.split(self.normalize("Word.,"))] == ["word", ".,"]
+        kind = np.dtype(self.kind).char
+        self.of_part = Memory(lambda part: array(kind, [t.id for t in self.tokenize(part)]).tobytes(), REMEMBERED_WORDS)
         self.of_word = Memory(self._word, REMEMBERED_WORDS)
 
     def _word(self, word: bytes) -> bytes:
-        return b"".join([self.of_part[part] for part, _ in self.split(self.normalize(word.decode()))])
+        text = word.decode()
+        if text.isalpha() and text.isascii() and self.plain_letters:
+            return self.of_part[text.lower()]
+        ending = PUNCTUATED(text)
+        if ending and self.plain_letters:  # what follows the letters is a part of its own
+            return self.of_part[ending[1].lower()] + self.of_part[ending[2]]
+        return b"".join([self.of_part[part] for part, _ in self.split(self.normalize(text))])
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self.of_word.__getitem__, text.split()))
