@@ -163,11 +163,10 @@ def fit(measured: DataFrame) -> VoteModel:
 
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that meet the base conditions and are good more likely than not."""
-    model = fit(measure(documents.select("text")))
     figures = F.col("figures")
     rows = documents.select(F.struct("*").alias("row"), "text")  # whatever columns there are can't clash with the figures
-    good = measure(rows).where(~base_failed(figures) & (model.posterior(votes(figures)) >= 0.5))
-    return good.select("row.*")
+    measured = cut_lineage(measure(rows).select("row", "figures"))
+    return measured.where(~base_failed(figures) & (fit(measured).posterior(votes(figures)) >= 0.5)).select("row.*")
 
 
 def judge_quality(spark: SparkSession, root: str) -> DataFrame:
