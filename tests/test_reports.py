@@ -34,8 +34,7 @@ def test_exported_tick_documents(spark):
                 assert d[k] is None
             else:
                 assert isinstance(d[k], str) and PLAIN.match(d[k]), (k, d[k])
-                assert len(d[k].partition(".")[2]) <= 18
-                assert math.isclose(float(d[k]), float(row[k]), rel_tol=1e-15)
+                    assert float(d[k]) == float(row[k])
 
 
 def test_exported_means_documents_and_folder(spark):

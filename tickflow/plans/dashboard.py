@@ -311,7 +311,7 @@ def response_export_means(spark: SparkSession, root: str, means_path: str | None
     doc = F.struct(
         F.col("symbol_coin"),
         iso_millis(F.col("end_time")).alias("end_time"),
-        *[N.plain_decimal(F.col(c)).alias(c) for c in M.MEAN_COLUMNS],
+        *[N.short_decimal(F.col(c)).alias(c) for c in M.MEAN_COLUMNS],
         iso_millis(F.col("start_time")).alias("start_time"),
     )
     return newest.select("symbol_coin", F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
@@ -426,9 +426,15 @@ def _five(col: str) -> str:
             f"AS DECIMAL(38, 5)) AS VARCHAR) || '$'")
 
 
+def _digits(col: str) -> str:
+    """The double's shortest text as an exact decimal, without trailing zeros or dot."""
+    text = f"CAST({col} AS VARCHAR)"
+    exact = f"CASE WHEN abs({col}) < 10 THEN CAST(CAST({text} AS DECIMAL(38, 37)) AS VARCHAR) ELSE CAST(CAST({text} AS DECIMAL(38, 18)) AS VARCHAR) END"
+    return f"regexp_replace({exact}, '\\.?0+$', '')"
+
+
 def _plain(col: str) -> str:
-    return (f"regexp_replace(CAST(CAST(CAST(coalesce({col}, 0) AS VARCHAR) AS DECIMAL(38, 18)) AS VARCHAR), "
-            f"'\\.?0+$', '')")
+    return _digits(f"coalesce({col}, 0)::DOUBLE")
 
 
 # The cards as display text. Five-decimal amounts: the double's shortest
@@ -449,8 +455,7 @@ def _iso(col: str) -> str:
 
 
 def _exact(col: str) -> str:
-    return (f"CASE WHEN {col} IS NOT NULL THEN regexp_replace(CAST(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38, 18)) "
-            f"AS VARCHAR), '\\.?0+$', '') END")
+    return f"CASE WHEN {col} IS NOT NULL THEN {_digits(col)} END"
 
 
 # The newest stored tick of every symbol as a JSON document of text values.
