@@ -123,3 +123,29 @@ def test_payloads_that_are_not_one_json_object_are_unusable(spark):
     values = [good, good + good, good.replace('"', "'"), good + " junk }", good[:-1], '{"data":{"coins":{}}}', "{}", None]
     polls = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "poll_id bigint, payload string")
     assert [r.poll_id for r in parse_polls(polls).where("usable").collect()] == [0]
+
+
+def test_an_asset_with_a_repeated_key_costs_only_itself(spark):
+    # Made-up payloads: one asset repeats its name, one a key within its links.
+    good, text = doc(COIN), json.dumps(COIN)
+    twice = text[:-1] + ', "name": "Asset 2", "price": null}'
+    within = text.replace('"type": "github"', '"type": "github", "type": "twitter"')
+    payload = good.replace(text, f"{text}, {twice}, {within}, 7, null")
+    parsed = S.parse_polls(polls(spark, [payload, good]))
+    ticks = {(r.poll_id, r.position): r for r in S.coin_ticks(S.explode_coins(parsed)).collect()}
+    assert {(0, 0), (0, 1), (1, 0)} <= set(ticks)
+    assert (ticks[0, 1].name_coin, ticks[0, 1].price, ticks[0, 1].symbol_coin) == ("Asset 2", None, "A1*")
+    assert ticks[0, 0].price == 1.25
+    rejects = {(r.poll_id, r.position) for r in S.coin_rejects(S.explode_coins(parsed)).collect()}
+    assert set(ticks) | rejects == {(0, k) for k in range(5)} | {(1, 0)} and not set(ticks) & rejects
+
+
+def test_copies_of_polls_are_left_out_without_moving_payloads(spark, tmp_path):
+    rows = polls(spark, [doc(COIN), doc(dict(COIN, id=2)), "{}", None])
+    rows.union(rows.where("poll_id < 3")).union(rows.where("poll_id = 1")).repartition(3).write.parquet(str(tmp_path / "polls"))
+    table = spark.read.parquet(str(tmp_path / "polls"))
+    found = S.distinct_polls(table)
+    assert sorted(r.poll_id for r in found.collect()) == [0, 1, 2, 3]
+    assert found.columns == table.columns
+    assert "Exchange hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.poll_id for r in S.distinct_polls(rows.union(rows)).collect()) == [0, 1, 2, 3]

@@ -43,6 +43,17 @@ def only_object(read: Column) -> Column:
     return F.when((read["end"] == 1) & (F.size(read["list"]) == 1), F.get(read["list"], F.lit(0)))
 
 
+def last_members(text: Column) -> Column:
+    """VARIANT of a JSON text; of an object's members with the same name, the last one counts.
+
+    NULL if a member itself can't be read.
+    """
+    entries = F.map_entries(F.from_json(text, "map<string,variant>", STRICT))
+    names = F.transform(entries, lambda e: e["key"])
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    return F.coalesce(parse(text), F.to_variant_object(F.map_from_entries(last)))
+
+
 def is_object_text(text: Column) -> Column:
     """True when the text opens and closes a JSON object (blanks aside).
 

@@ -9,22 +9,38 @@ type reads as NULL without losing the rest of the asset.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions import jsonfields as J
 from tickflow.functions.timecols import round_half_even_seconds
+from tickflow.operators.sizing import is_small
+from tickflow.session import cut_lineage
 from tickflow.settings import REQUIRED_COIN_KEYS
 
 LINK_TYPE = "array<struct<type:string,url:string>>"
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
-    """One row per ``poll_id``; polls archived twice are exact copies."""
-    return polls.dropDuplicates(["poll_id"])
+    """One row per ``poll_id``; polls archived twice are exact copies.
 
-
-POLL_MEMBERS = "data: struct<coins: array<variant>>"
+    Payloads are large, so they stay where they are read: the copies to leave out
+    are found by file and row on narrow rows, and the few repeated ids are
+    broadcast once they prove few. Rows that don't come from Parquet files, such
+    as those of a stream's batch, have no such place and are compared by a shuffle.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("_place")
+    try:
+        placed = polls.select("*", place)
+    except AnalysisException:
+        return polls.dropDuplicates(["poll_id"])
+    repeated = placed.groupBy("poll_id").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    repeated = cut_lineage(repeated.where("_n > 1").drop("_n"))
+    if is_small(repeated):
+        repeated = F.broadcast(repeated)
+    stays = F.col("_first").isNull() | (F.col("_place") == F.col("_first"))
+    return placed.join(repeated, "poll_id", "left").where(stays).select(*polls.columns)
 
 
 def parse_polls(polls: DataFrame) -> DataFrame:
@@ -32,12 +48,22 @@ def parse_polls(polls: DataFrame) -> DataFrame:
     ``usable``; drops the raw payload.
 
     The payload is read once, straight into one VARIANT per element of
-    ``data.coins``; anything but one whole JSON object is unusable.
+    ``data.coins``; anything but one whole JSON object is unusable. A VARIANT
+    can't hold an object that repeats a key: polls with such an element are read
+    again with each element as text, so that it costs the others nothing.
     """
     keep = [c for c in polls.columns if c != "payload"]
-    staged = polls.select(*keep, J.read_list(F.col("payload"), POLL_MEMBERS).alias("_read"))
-    coins = J.only_object(F.col("_read"))["data"]["coins"]
-    return staged.select(*keep, coins.alias("coins")).withColumn("usable", F.col("coins").isNotNull())
+
+    def read(element: str) -> Column:
+        return J.read_list(F.col("payload"), f"data: struct<coins: array<{element}>>")
+
+    def coins(read: Column) -> Column:
+        return J.only_object(read)["data"]["coins"]
+
+    staged = polls.select(*keep, "payload", read("variant").alias("_read"))
+    again = F.transform(coins(read("string")), J.last_members)
+    staged = staged.select(*keep, F.coalesce(coins(F.col("_read")), again).alias("coins"))
+    return staged.withColumn("usable", F.col("coins").isNotNull())
 
 
 def explode_coins(parsed: DataFrame, keep: list[str] | tuple[str, ...] = ("poll_id", "fetched_at")) -> DataFrame:
