@@ -77,16 +77,35 @@ def test_a_record_copied_a_third_of_the_time_is_collapsed_map_side(spark):
 
 
 def test_equal_count_time_buckets_split_a_concentrated_hot_key(spark):
-    from tickflow.operators.asof import _with_bucket, time_splits
+    from tickflow.operators.asof import time_splits
+    from tickflow.operators.latest import _with_time_bucket
 
     # Made-up rows: key HOT holds a third of them, all within ten minutes.
     rows = [("HOT", T0 + dt.timedelta(seconds=i % 600)) for i in range(10000)]
     rows += [(f"K{i % 40}", T0 + dt.timedelta(seconds=(i * 37) % 86400)) for i in range(20000)]
-    df = spark.createDataFrame(rows, "k string, t timestamp").withColumn("_t", F.unix_micros("t"))
+    df = spark.createDataFrame(rows, "k string, timestamp timestamp")
 
     def top_share(frame):
         counts = [r["count"] for r in frame.groupBy("k", "_b").count().collect()]
         return max(counts) / sum(counts)
 
-    assert top_share(_with_bucket(df, None, 3600)) >= 1 / 3
-    assert top_share(_with_bucket(df, time_splits(df, "t", 32), 3600)) < 0.06
+    assert top_share(_with_time_bucket(df, 3600, None)) >= 1 / 3
+    assert top_share(_with_time_bucket(df, 3600, time_splits(df, "timestamp", 32))) < 0.06
+
+
+def test_rows_that_ask_for_one_symbol_between_two_ticks_are_spread(spark):
+    from tickflow.operators.asof import _in_ranges, _place, asof_join, even_cuts
+
+    # Made-up requests: a third of them ask for one symbol, which ticked twice.
+    asked = [(i, "HOT" if i % 3 == 0 else f"S{i % 40}", T0 + dt.timedelta(seconds=i % 7200)) for i in range(20000)]
+    ticks = [("HOT", T0 - dt.timedelta(seconds=1), 1.0), ("HOT", T0 + dt.timedelta(seconds=7000), 2.0)]
+    ticks += [(f"S{k}", T0 + dt.timedelta(seconds=k), float(k)) for k in range(40)]
+    left = spark.createDataFrame(asked, "n int, k string, at timestamp")
+    right = spark.createDataFrame(ticks, "k string, t timestamp, v double")
+    rows = left.select("k", F.unix_micros("at").alias("_t"))
+    counts = [r["count"] for r in _in_ranges(rows, ["k"], even_cuts(rows.select(_place(["k"])), 32), 0).groupBy("k", "_b").count().collect()]
+    assert max(counts) / sum(counts) < 0.06 and len(counts) <= 32 + 41
+    found = {r.n: r._v for r in asof_join(left, right, ["k"], "at", "t", ["v"], prefix="_", buckets=32).collect()}
+    newest = {k: [(t, v) for symbol, t, v in ticks if symbol == k] for _, k, _ in asked}
+    for n, k, at in asked:
+        assert found[n] == max(((t, v) for t, v in newest[k] if t <= at), default=(None, None))[1]

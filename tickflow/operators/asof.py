@@ -7,13 +7,13 @@ holds a large share of the rows:
 
 0. Right rows are reduced to the greatest-order row per key and time (the
    only one that can match), partly map-side.
-1. Time is cut into buckets. Left and right rows are unioned and ranked
-   inside ``(key, bucket)``; ``last(right, ignorenulls)`` over the rows up to
-   the current one gives each left row its newest right row of the same
-   bucket. No partition ever holds a whole key.
-2. For left rows with no right row earlier in their bucket, the newest right
-   row of the key's earlier buckets is found on a small per-bucket table
-   (one row per key and bucket) and joined back on ``(key, bucket)``.
+1. Rows of both sides, in the order of key and time, are cut into ranges of about
+   equal row count: a key with many rows on either side gets many ranges. Left and
+   right rows are unioned and ordered inside ``(key, range)``; ``last(right,
+   ignorenulls)`` over the rows up to the current one gives each left row its newest
+   right row of the same range. No partition ever holds a whole key.
+2. The newest right row of a key's earlier ranges is carried over their borders on a
+   small table (one row per key and range) and joined back on ``(key, range)``.
 
 No pairs are generated and nothing is broadcast: the join back reuses the
 partitioning of step 1 and shuffles only the small per-bucket table.
@@ -30,34 +30,44 @@ def _micros(col: str | Column) -> Column:
     return F.unix_micros(c)
 
 
-MAX_TIME_BUCKETS = 10_000
+ROWS_PER_CUT = 20
+KEY_RANGES = 1 << 18
+TICKS_PER_KEY = 1 << 35  # of 2**17 microseconds each, from 1970 to 2112
 
 
-def time_splits(df: DataFrame, time_col: str, parts: int) -> list[float]:
-    """Split points (epoch micros) cutting ``df`` into ``parts`` time buckets
-    of about equal row count (approximate quantiles of the time column).
+def even_cuts(places: DataFrame, parts: int) -> list[float]:
+    """Borders that cut the only column of ``places`` into ``parts`` ranges of about equal row count.
 
-    At most ``MAX_TIME_BUCKETS`` buckets are made, which keeps the quantile
-    sketch small on the driver while each bucket stays a tiny share of rows.
+    They come from a random sample of ``ROWS_PER_CUT`` rows for each range. The ends are
+    infinite, and there is at least one border between them.
     """
-    parts = min(parts, MAX_TIME_BUCKETS)
-    if parts <= 1:
-        return [float("-inf"), float("inf")]
-    t = df.select(_micros(time_col).cast("double").alias("t")).where(F.col("t").isNotNull())
-    cuts = t.approxQuantile("t", [i / parts for i in range(1, parts)], 1.0 / (10 * parts))
-    return [float("-inf"), *sorted(set(cuts)), float("inf")]
+    sample = places.toDF("place").where("place is not null").orderBy(F.rand(7)).limit(ROWS_PER_CUT * parts).toArrow()
+    values = sorted(sample["place"].to_pylist())
+    cuts = {float(values[len(values) * k // parts]) for k in range(1, parts)} if values else set()
+    return [float("-inf"), *sorted(cuts or {0.0}), float("inf")]
+
+
+def time_splits(df: DataFrame, time_col: str, parts: int) -> list[float]:
+    """Split points (epoch micros) cutting ``df`` into ``parts`` time buckets of about equal row count."""
+    return even_cuts(df.select(_micros(time_col).cast("double")), parts)
 
 
-def _with_bucket(df: DataFrame, splits: list[float] | None, bucket_seconds: int) -> DataFrame:
-    """Adds ``_b``: the time bucket of ``_t``, rising with time."""
-    if splits is None:
+def _place(keys: list[str]) -> Column:
+    """A number that orders rows by a hash of their key, then by time; exact as a double."""
+    ticks = F.least(F.greatest(F.shiftright("_t", 17), F.lit(0)), F.lit(TICKS_PER_KEY - 1))
+    return (F.pmod(F.xxhash64(*keys), F.lit(KEY_RANGES)) * F.lit(TICKS_PER_KEY) + ticks).cast("double")
+
+
+def _in_ranges(df: DataFrame, keys: list[str], cuts: list[float] | None, bucket_seconds: int) -> DataFrame:
+    """Adds ``_b``: the range of ``_t``, rising with time within a key."""
+    if cuts is None:
         size = F.lit(bucket_seconds * 1000000)
         return df.withColumn("_b", F.col("_t") - F.pmod(F.col("_t"), size))
     from pyspark.ml.feature import Bucketizer
 
-    bucketizer = Bucketizer(splits=splits, inputCol="_td", outputCol="_bd")
-    timed = df.withColumn("_td", F.coalesce(F.col("_t").cast("double"), F.lit(float("-inf"))))
-    return bucketizer.transform(timed).withColumn("_b", F.col("_bd").cast("bigint")).drop("_td", "_bd")
+    placed = df.withColumn("_td", F.coalesce(_place(keys), F.lit(float("-inf"))))
+    ranged = Bucketizer(splits=cuts, inputCol="_td", outputCol="_bd").transform(placed)
+    return ranged.withColumn("_b", F.col("_bd").cast("bigint")).drop("_td", "_bd")
 
 
 def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str, right_time: str,
@@ -70,12 +80,10 @@ def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str,
     wins). Left rows with a NULL key or time get NULLs. Output columns are the
     left columns plus ``prefix + c`` for each right column.
 
-    Time buckets are ``bucket_seconds`` long, or, with ``buckets``, that many
-    buckets of about equal right-side row count: wherever the data is dense
-    (a hot key, a burst) the buckets are short, so no bucket of a key holds a
-    large share of the rows.
+    Ranges are ``bucket_seconds`` long, or, with ``buckets``, all rows of both
+    sides are cut into that many ranges of about equal row count. Both inputs
+    are then read once more for a sample.
     """
-    splits = time_splits(right, right_time, buckets) if buckets else None
     lcols = left.columns
     payload_fields = [F.col(c).alias(c) for c in right_cols]
 
@@ -88,21 +96,22 @@ def asof_join(left: DataFrame, right: DataFrame, on: list[str], left_time: str,
         F.struct(*[F.col(c) for c in order_cols]).alias("_o") if order_cols else F.lit(0).alias("_o"),
         F.struct(*payload_fields).alias("_p"),
     )
-    r = _with_bucket(r, splits, bucket_seconds)
+    keys = [f"_k{i}" for i in range(len(on))]
+    l = left.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(on)],
+        _micros(left_time).alias("_t"),
+        F.struct(*[F.col(c) for c in lcols]).alias("_l"),
+    )
+    cuts = even_cuts(l.select(_place(keys)).union(r.select(_place(keys))), buckets) if buckets else None
+    r = _in_ranges(r, keys, cuts, bucket_seconds)
     # Only the greatest-order row of each (key, time) can ever match. Keeping
     # just that row first is exact, and its top-1 runs partly map-side, so a
     # right row repeated many times never reaches one task whole.
     r = r.withColumn("_rk", F.row_number().over(
-        Window.partitionBy(*[f"_k{i}" for i in range(len(on))], "_t").orderBy(F.col("_o").desc()))
+        Window.partitionBy(*keys, "_t").orderBy(F.col("_o").desc()))
     ).where(F.col("_rk") == 1).drop("_rk")
 
-    l = _with_bucket(left.select(
-        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(on)],
-        _micros(left_time).alias("_t"),
-        F.struct(*[F.col(c) for c in lcols]).alias("_l"),
-    ), splits, bucket_seconds)
-
-    keys = [f"_k{i}" for i in range(len(on))]
+    l = _in_ranges(l, keys, cuts, bucket_seconds)
     payload_type = r.schema["_p"].dataType
     left_type = l.schema["_l"].dataType
     order_type = r.schema["_o"].dataType

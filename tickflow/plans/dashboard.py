@@ -262,7 +262,7 @@ def chart_series(spark: SparkSession, root: str, as_of=None,
     log = tables.tick_store(spark, root)
     firsts = log.groupBy("symbol_coin").agg(F.min("timestamp").alias("_first"))
     # Sessions (not samples) meet the per-symbol first tick, before expanding.
-    sessions = sessions.select("session_id", "symbol_coin", "opened_at", "closed_at").join(firsts, "symbol_coin")
+    sessions = cut_lineage(sessions.select("session_id", "symbol_coin", "opened_at", "closed_at").join(firsts, "symbol_coin"))
     samples = chart_samples(sessions, F.coalesce(F.col("closed_at"), as_of))
     samples = samples.select("session_id", "symbol_coin", "sample_time",
                              floor_to(F.col("sample_time"), settings.slide).alias("_boundary"),
