@@ -14,6 +14,7 @@ CHATS = {
     5: [(0, "user", None), (1, "assistant", ""), (2, None, "no role"), (3, "us\ner", "<|\\turn|>\\n")],
     6: [(None, "user", "first"), (1, "assistant", "a\nb"), (1, "assistant", "a\nb")],
     7: [(0, "assistant", "long " * 20_000)],
+    8: [(0, "a\\nb", "x"), (1, "a\nb", "x"), (2, "a\\\nb<", "x"), (3, "<\n|<|break|>", "x"), (4, "\\\\n", "x")],
 }
 
 

@@ -13,7 +13,7 @@ texts of assistant turns and nothing else.
 
 Defined cases: null roles and texts are empty; turns are read in the order of
 their number, null first, equal numbers by role and text; repeated rows are turns of
-their own; an empty table gives empty results.
+their own; texts of any length are written whole; an empty table gives empty results.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from tickflow.session import cut_lineage
 #: Strings with a meaning in this or other chat templates.
 CONTROL = ["<|", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>"]
 BEGIN, END = "<|turn|>", "<|end|>"
+ROLE_BREAK = "<|break|>"  # a line break within a role; escaped text never holds its first two characters
 LEARNED_ROLE = "assistant"
 PLACE = "array<struct<position: bigint, attends: array<struct<begin: bigint, end: bigint>>>>"
 
@@ -107,7 +108,7 @@ def format_conversations(rows: DataFrame, ranks: str) -> tuple[DataFrame, DataFr
     )
     first = turns.groupBy("node").agg(F.min("rank").alias("rank"))  # the conversation that writes it
     encode = encoder(ranks)
-    role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n"))
+    role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit(ROLE_BREAK))
     parts = turns.join(first, ["node", "rank"]).select(
         "node", "rank", "depth", (F.col("role") == LEARNED_ROLE).alias("learned"),
         encode(F.concat(F.lit(BEGIN), role, F.lit("\n"))).alias("head"), encode(escape(F.col("text"))).alias("body"), encode(F.lit(END)).alias("tail"),
@@ -116,7 +117,7 @@ def format_conversations(rows: DataFrame, ranks: str) -> tuple[DataFrame, DataFr
         "node", "rank", "depth", "learned", F.concat("head", "body", "tail").alias("ids"),
         F.size("head").alias("text_begin"), (F.size("head") + F.size("body")).alias("text_end"),
     ).withColumn("length", F.size("ids").cast("long"))
-    nodes = cut_lineage(add_start(nodes, "length", "begin", "rank", "depth"))
+    nodes = cut_lineage(add_start(cut_lineage(nodes), "length", "begin", "rank", "depth"))  # stored, or sorting would encode all again
 
     spans = turns.select("rank", "depth", "node").join(nodes.select("node", "begin", "length"), "node")
     paths = spans.groupBy("rank").agg(F.array_sort(F.collect_list(F.struct("depth", "begin", "length", "node"))).alias("turns"))
@@ -135,7 +136,7 @@ def read_conversations(stream: DataFrame, conversations: DataFrame, ranks: str)
     body = F.slice("ids", F.col("text_begin") + 1, F.col("text_end") - F.col("text_begin"))
     segments = stream.select("node", "learned", decode(F.col("ids")).cast("string").alias("formatted"), decode(body).cast("string").alias("body"))
     head = F.substring_index("formatted", "\n", 1)
-    role = unescape(F.replace(F.substring(head, len(BEGIN) + 1, 1 << 30), F.lit("\\n"), F.lit("\n")))
+    role = unescape(F.replace(F.substring(head, len(BEGIN) + 1, 1 << 30), F.lit(ROLE_BREAK), F.lit("\n")))
     text = F.expr(f"substring(formatted, instr(formatted, '\n') + 1, length(formatted) - instr(formatted, '\n') - {len(END)})")
     read = segments.select("node", "formatted", role.alias("role"), unescape(text).alias("text"), F.when(F.col("learned"), unescape(F.col("body"))).alias("learned"))
     turn = F.struct("depth", "role", "text", "learned", "formatted")
