@@ -488,3 +488,56 @@ lags AS (SELECT c.symbol_coin, c."timestamp" AS tick_time, e.end_time AS window_
          FROM cards c LEFT JOIN ends e ON c.symbol_coin = e.symbol_coin)
 SELECT *, abs(lag_seconds) > 30 AS flagged FROM lags
 """
+
+
+def route_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and different clients per UTC hour, route and HTTP status.
+
+    A request for all symbols always succeeds (201); one that names a symbol for which
+    there is nothing to return gets 404.
+    """
+    use_utc(spark)
+    log = tables.dashboard_requests(spark, root).where(F.col("route").isin("latestPrice", "latestAggregate"))
+    requests = log.dropDuplicates(["request_id"])
+    answers = [answer(spark, root).where("symbol_coin is not null").select("request_id", "found")
+               for answer in (_named_price_answers, _named_aggregate_answers)]
+    answered = requests.join(answers[0].unionByName(answers[1]), "request_id", "left")
+    status = F.when(F.col("symbol_param").isNull() | F.col("found"), 201).otherwise(404)
+    return answered.groupBy(F.date_trunc("hour", "received_at").alias("hour_start"), "route", status.alias("status")).agg(
+        F.count(F.lit(1)).alias("requests"), F.countDistinct("client_id").alias("clients"))
+
+
+def _named(spark: SparkSession, root: str, route: str) -> DataFrame:
+    named = _requests(spark, root, route).where(F.col("symbol_param").isNotNull())
+    return named.withColumnRenamed("symbol_param", "symbol_coin")
+
+
+def _named_price_answers(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each request that names a symbol found a tick by then: its first tick decides."""
+    first = tables.tick_store(spark, root).groupBy("symbol_coin").agg(F.min("timestamp").alias("_first"))
+    return _named(spark, root, "latestPrice").join(first, "symbol_coin", "left").withColumn(
+        "found", F.coalesce(F.col("_first") <= F.col("received_at"), F.lit(False)))
+
+
+def _named_aggregate_answers(spark: SparkSession, root: str, settings: WindowSettings = DEFAULT_WINDOWS) -> DataFrame:
+    """Whether each request that names a symbol found its window: any tick in the window's panes makes it."""
+    step, panes = settings.slide, settings.panes
+    ticks = means_jobs.narrow_ticks(spark, root, ("symbol_coin", "timestamp"))
+    filled = ticks.select("symbol_coin", F.floor(F.unix_seconds("timestamp") / step).alias("_pane")).distinct()
+    named = _named(spark, root, "latestAggregate").withColumn("_last", F.floor(F.unix_seconds("received_at") / step) - 1)
+    wanted = named.select("request_id", "symbol_coin", F.explode(F.sequence(F.col("_last") - (panes - 1), F.col("_last"))).alias("_pane"))
+    found = wanted.join(filled, ["symbol_coin", "_pane"], "left_semi").select("request_id").distinct().withColumn("found", F.lit(True))
+    return named.join(found, "request_id", "left").withColumn("found", F.coalesce("found", F.lit(False)))
+
+
+ROUTE_STATUS_REPORT_SQL = "WITH prices AS (" + DASHBOARD_PRICE_ANSWERS_SQL + "), aggregates AS (" + DASHBOARD_AGGREGATE_ANSWERS_SQL + r"""),
+requests AS (SELECT DISTINCT * FROM dashboard_requests WHERE route IN ('latestPrice', 'latestAggregate')),
+answered AS (
+  SELECT r.*, CASE WHEN symbol_param IS NULL OR request_id IN (SELECT request_id FROM prices WHERE found UNION ALL
+                                                               SELECT request_id FROM aggregates WHERE found)
+              THEN 201 ELSE 404 END AS status
+  FROM requests r
+)
+SELECT date_trunc('hour', received_at) AS hour_start, route, status, count(*) AS requests, count(DISTINCT client_id) AS clients
+FROM answered GROUP BY ALL
+"""

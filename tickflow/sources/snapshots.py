@@ -116,17 +116,18 @@ def _value(key: str) -> Column:
     return J.finite(F.when(J.is_number_kind(k), F.try_variant_get(m, "$", "double")))
 
 
-def coin_ticks(coins: DataFrame) -> DataFrame:
+def coin_ticks(coins: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Normalised ticks of the elements that hold every required key.
 
     Renames the upstream keys to the tick fields and stamps each tick with
-    the fetch time rounded to the nearest second, halves to even.
+    the fetch time rounded to the nearest second, halves to even. ``keep`` names
+    further columns: ``fetched_at``.
     """
     staged = _members(coins, ["poll_id", "position", "fetched_at"])
     complete = staged.where(F.size(_missing()) == 0)
     return complete.select(
         "poll_id", "position", *[_value(key).alias(field) for field, key in TICK_KEYS],
-        round_half_even_seconds(F.col("fetched_at")).alias("timestamp"),
+        round_half_even_seconds(F.col("fetched_at")).alias("timestamp"), *keep,
     )
 
 
@@ -226,7 +227,7 @@ def coin_symbols_by_id(polls: DataFrame) -> DataFrame:
     return pairs.groupBy("id").agg(F.min("symbol_coin").alias("symbol_coin"))
 
 
-def wire_messages(ticks: DataFrame) -> DataFrame:
+def wire_messages(ticks: DataFrame, keep: tuple[str, ...] = ("poll_id", "position")) -> DataFrame:
     """Each normalised tick as a wire message keyed by its symbol.
 
     The value is UTF-8 JSON with all eleven fields (nulls written, never
@@ -239,7 +240,7 @@ def wire_messages(ticks: DataFrame) -> DataFrame:
         F.unix_seconds("timestamp").alias("timestamp"),
     )
     return ticks.select(
-        "poll_id", "position",
+        *keep,
         F.encode("symbol_coin", "UTF-8").alias("key"),
         F.encode(F.to_json(wire, {"ignoreNullFields": "false"}), "UTF-8").alias("value"),
     )
