@@ -7,7 +7,7 @@ import os
 import pytest
 
 from conftest import assert_same, data_dir
-from tickflow.plans import dashboard, means, rebuild, snapshots, store, stored_reads, ticks
+from tickflow.plans import dashboard, live_means, means, rebuild, snapshots, store, stored_reads, ticks
 
 CASES = [
     (ticks.tick_decode, ticks.TICK_DECODE_SQL, ["topic", "partition", "offset"]),
@@ -54,6 +54,7 @@ CASES = [
     (stored_reads.stored_means_reads, stored_reads.STORED_MEANS_READS_SQL, ["read", "request_id", "symbol_coin"]),
     (stored_reads.compacted_store_reads, stored_reads.COMPACTED_STORE_READS_SQL, ["read", "symbol_coin", "timestamp"]),
     (rebuild.archive_rebuild, rebuild.ARCHIVE_REBUILD_SQL, ["stored_table", "symbol_coin", "time"]),
+    (live_means.means_at_requests, live_means.MEANS_AT_REQUESTS_SQL, ["request_id", "symbol_coin"]),
     (dashboard.route_status_report, dashboard.ROUTE_STATUS_REPORT_SQL, ["hour_start", "route", "status"]),
 ]
 

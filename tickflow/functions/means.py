@@ -16,7 +16,7 @@ Two forms are offered:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 MEAN_COLUMNS = ("arithmetic_mean", "geometric_mean", "harmonic_mean")
@@ -83,6 +83,22 @@ def merge_columns() -> list[Column]:
     ]
 
 
+def value_columns(x: Column) -> list[Column]:
+    """The partial state of one value, for states that grow row by row."""
+    return [
+        F.when(x.isNotNull(), 1).otherwise(0).alias(N),
+        x.alias(TOTAL),
+        F.ln(_positive(x)).alias(LOG_TOTAL),
+        (F.lit(1.0) / _positive(x)).alias(INV_TOTAL),
+        x.alias(LOW),
+    ]
+
+
+def running_columns(rows: WindowSpec) -> list[Column]:
+    """The merged state of all partial states within ``rows`` of each row."""
+    return [F.sum(c).over(rows).alias(c) for c in (N, TOTAL, LOG_TOTAL, INV_TOTAL)] + [F.min(LOW).over(rows).alias(LOW)]
+
+
 def finish_columns() -> list[Column]:
     """The three means from a merged partial state."""
     n, low = F.col(N), F.col(LOW)
