@@ -42,7 +42,7 @@ from tickflow.llm.memory import Memory
 
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 LAST = 256
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 def byte_symbols() -> list[str]:

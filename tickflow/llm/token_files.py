@@ -57,7 +57,7 @@ class WordEncoder:
         self.tokenize = tokenizer.model.tokenize
         self.plain_letters = [part for part, _ in self.split(self.normalize("Word.,"))] == ["word", ".,"]
         kind = np.dtype(self.kind).char
-        self.of_part = Memory(lambda part: array(kind, [t.id for t in self.tokenize(part)]).tobytes(), REMEMBERED_WORDS)
+        self.of_part = Memory(lambda part: array(kind, [t.id for t in self.tokenize(part)]).tobytes(), REMEMBERED_WORDS // 2)
         self.of_word = Memory(self._word, REMEMBERED_WORDS)
 
     def _word(self, word: bytes) -> bytes:
