@@ -159,3 +159,42 @@ def test_a_busy_symbol_is_shared_among_writing_tasks(spark):
         task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
         most = spark.read.parquet(f"{root}/{table}").groupBy(task).count().agg(F.max("count")).first()[0]
         assert most <= 2 * 9000 / tasks
+
+
+def _scanned_rows(frame) -> int:
+    """Rows that the last run of ``frame`` read from files."""
+    nodes, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if "AdaptiveSparkPlanExec" in node.getClass().getName():
+            nodes.append(node.executedPlan())
+        elif "QueryStageExec" in node.getClass().getName():
+            nodes.append(node.plan())
+        if "FileSourceScanExec" in node.getClass().getName():
+            total += node.metrics().get("numOutputRows").get().value()
+        children = node.children().iterator()
+        while children.hasNext():
+            nodes.append(children.next())
+    return total
+
+
+def test_a_look_up_of_one_symbol_skips_files_without_it(spark):
+    root, path = data_dir("sf0.01"), fresh(spark, "compacted")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        store.write_compacted_store(spark, root, path, "tick_store_month")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    table = spark.read.parquet(path)
+    expected = {r.symbol_coin: r for r in store.L.newest_per_symbol(table).collect()}
+    for symbol in sorted(expected)[::7]:
+        (found,) = store.latest_tick_from_compacted(spark, path, symbol).collect()
+        assert (found.timestamp, found.seq) == (expected[symbol].timestamp, expected[symbol].seq)
+    assert store.latest_tick_from_compacted(spark, path, "no such symbol").count() == 0
+    days = table.groupBy("symbol_coin").agg(F.collect_set("date").alias("days")).orderBy(F.size("days")).first()
+    one = table.where(F.col("symbol_coin") == days.symbol_coin)  # the symbol that ticked on the fewest days
+    one.collect()
+    assert 0 < _scanned_rows(one) <= table.where(F.col("date").isin(days.days)).count() < table.count()
+    within = table.where(F.col("symbol_coin") == sorted(expected)[3] + "~")  # between two symbols of the files
+    within.collect()
+    assert _scanned_rows(within) == 0

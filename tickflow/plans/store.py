@@ -46,16 +46,32 @@ def write_compacted_store(spark: SparkSession, root: str, path: str, table: str
     Files are sorted by symbol with the newest tick first; a busy day or symbol
     is shared among several tasks. The write log is
     only read, never changed; the output is overwritten whole, so a rerun is
-    harmless.
+    harmless. A look-up of one symbol skips the files without it: by the bounds of
+    their symbols, or else by their dictionary or bloom filter.
     """
     out = resolved_store(spark, root, table).withColumn("date", F.to_date("timestamp"))
     (
         out.repartitionByRange("date", "symbol_coin", "timestamp")
         .sortWithinPartitions("date", "symbol_coin", F.col("timestamp").desc())
-        .write.mode("overwrite").partitionBy("date").parquet(path)
+        .write.mode("overwrite").partitionBy("date")
+        .option("parquet.bloom.filter.enabled#symbol_coin", "true")
+        .option("parquet.bloom.filter.adaptive.enabled", "true").parquet(path)
     )
 
 
+def latest_tick_from_compacted(spark: SparkSession, path: str, symbol: str) -> DataFrame:
+    """The newest tick of one symbol, served from a compacted table; no row if it is unknown.
+
+    Only the newest date that holds the symbol is read in full: the dates are
+    narrowed down first, on two columns.
+    """
+    use_utc(spark)
+    rows = spark.read.parquet(path).where(F.col("symbol_coin") == F.lit(symbol))
+    newest = rows.agg(F.max("date")).first()[0]
+    found = rows.where(F.col("date") == F.lit(newest))
+    return found.orderBy(F.col("timestamp").desc()).limit(1).select(*STORE_COLUMNS)
+
+
 def latest_ticks(spark: SparkSession, root: str) -> DataFrame:
     """The whole newest stored tick of every symbol, however old."""
     return L.latest_ticks(_log(spark, root)).select(*STORE_COLUMNS)
