@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.session import cut_lineage
+from tickflow.session import cut_lineage, scratch_path
 
 SPACES = "[ \\t-\\r]+"
 #: A word that ends in a letter or digit, perhaps with punctuation after it.
@@ -165,7 +165,9 @@ def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that meet the base conditions and are good more likely than not."""
     figures = F.col("figures")
     rows = documents.select(F.struct("*").alias("row"), "text")  # whatever columns there are can't clash with the figures
-    measured = cut_lineage(measure(rows).select("row", "figures"))
+    path = scratch_path(documents.sparkSession, "measured")
+    measure(rows).select("row", "figures").write.parquet(path)  # measuring costs far more than storing
+    measured = documents.sparkSession.read.parquet(path)
     return measured.where(~base_failed(figures) & (fit(measured).posterior(votes(figures)) >= 0.5)).select("row.*")
 
 
