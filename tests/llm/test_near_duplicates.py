@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from rows import ODD_TEXTS, documents, prose
+from tickflow.llm import near_duplicates
 from tickflow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, likeliest_similarity, linked_groups, sketches
 
 
@@ -72,6 +73,24 @@ def test_a_large_family_is_searched_in_blocks(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(components))
 
 
+def test_rows_searched_grow_in_proportion_to_a_family(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_BLOCK", 3000)
+    verify, searched = near_duplicates._verify, []
+
+    def counted(members, size, percent):
+        searched.append(members.count())
+        return verify(members, size, percent)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counted)
+    base, rows = prose(7, 200), {}
+    for n in (150, 300):
+        searched.clear()
+        groups = group_near_duplicates(documents(spark, [altered(base, k, 2) for k in range(n)])).collect()
+        assert {r.component_id for r in groups} == {0}
+        rows[n] = sum(searched)
+    assert rows[300] < 3 * rows[150]
+
+
 def test_one_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 50)
     rows = documents(spark, [text, text, None, "", text + " more", prose(2, 50)]).withColumn("component_id", F.lit("mine")).withColumn("rep", F.lit(7))

@@ -9,9 +9,10 @@ two registers, and equal registers tell of similar sets.
 2. Registers are banded. In every band, documents with equal values are tied to
    the least number among them; a tie is kept if the similarity that makes both
    sketches likeliest is high enough. Ties connect documents into families.
-3. Within a family all links are found on the full shingle sets. A task hands on
+3. Within a family all groups are found on the full shingle sets. A task hands on
    one link for each linked document, to the least number of its group. A large family is
-   cut into blocks, and every pair of blocks is searched by some task.
+   cut into blocks; once its largest group is known, only documents outside it are
+   compared across blocks, so a family of copies costs work in proportion to its size.
 4. Connected links give the groups.
 
 Defined cases: documents without text or words are linked with nothing; one with
@@ -42,7 +43,7 @@ ROWS = 6
 REGISTERS = BANDS * ROWS
 BASE = 1.01
 LEAST_FAMILY_SIMILARITY = 0.4
-SHINGLES_PER_BLOCK = 2_000_000
+SHINGLES_PER_BLOCK = 500_000
 ROW = "near_duplicates_row"
 SKETCH = "struct<n_shingles: bigint, set_key: binary, registers: binary, bands: array<bigint>>"
 
@@ -122,33 +123,45 @@ def estimate(a: pa.Array, b: pa.Array, a_size: pa.Array, b_size: pa.Array) -> pa
     return pa.array(likeliest_similarity(left, right, a_size.to_numpy(), b_size.to_numpy()))
 
 
-def linked_groups(hashes: np.ndarray, rows: np.ndarray, percent: int) -> np.ndarray:
+def linked_groups(hashes: np.ndarray, rows: np.ndarray, percent: int, tasks: np.ndarray | None = None) -> np.ndarray:
     """A group number per set; sets connected by ``100 * intersection >= percent * union`` share it.
 
-    Every set is compared with all earlier ones at once, through the places
-    where its elements occur.
+    A set asks for all sets linked with it, through the places where its elements
+    occur. Those found need not ask at first. A link between two groups has an end
+    outside the largest group of its task, so only sets outside that one ask
+    later. Copies of one text thus cost one question, not one for each pair.
+    ``tasks`` numbers sets that can share elements, which stand next to each other.
     """
     n, sizes = len(rows) - 1, np.diff(rows)
-    owner = np.repeat(np.arange(n), sizes)
+    tasks = np.zeros(n, np.int64) if tasks is None else tasks
     order = np.argsort(hashes, kind="stable")
     first = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]]) if len(order) else order
-    begin = np.empty(len(order), np.int64)
-    begin[order] = np.repeat(first, np.diff(np.append(first, len(order))))
-    place = np.empty(len(order), np.int64)
-    place[order] = np.arange(len(order))
-    owners, group = owner[order], np.arange(n)
+    held = np.diff(np.append(first, len(order)))
+    begin, times = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
+    begin[order], times[order] = np.repeat(first, held), np.repeat(held, held)
+    owners, group = np.repeat(np.arange(n), sizes)[order], np.arange(n)
+
+    def ask(x: int) -> np.ndarray:
+        start, count = begin[rows[x] : rows[x + 1]], times[rows[x] : rows[x + 1]]
+        spare = sizes[x] - max(1, -(-percent * sizes[x] // 100))  # a linked set lacks at most so many elements
+        if not len(count) or np.partition(count, spare)[spare] == 1:
+            return np.array([x])
+        shared = owners[np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)]
+        low = shared.min()
+        both = np.bincount(shared - low)
+        near = low + np.flatnonzero((both > 0) & (both * (100 + percent) >= percent * (sizes[low : low + len(both)] + sizes[x])))
+        if (group[near] != group[x]).any():
+            group[np.isin(group, group[near])] = group[x]
+        return near
+
+    asked, found = np.zeros(n, bool), np.zeros(n, bool)
     for x in range(n):
-        own = slice(rows[x], rows[x + 1])
-        start, count = begin[own], place[own] - begin[own]  # earlier sets come first among equal elements
-        total = int(count.sum())
-        if not total:
-            continue
-        shared = owners[np.arange(total) + np.repeat(start - np.cumsum(count) + count, count)]
-        both = np.bincount(shared, minlength=x)
-        near = np.flatnonzero(both[:x] * (100 + percent) >= percent * (sizes[:x] + sizes[x]))
-        near = near[both[near] > 0]
-        if len(near):
-            group[np.isin(group, group[near])] = x
+        if not found[x]:
+            found[ask(x)] = asked[x] = True
+    by_size = np.lexsort((np.bincount(group, minlength=n)[group], tasks))
+    largest = group[by_size[np.r_[np.diff(tasks[by_size]) != 0, np.ones(min(n, 1), bool)]]]
+    for x in np.flatnonzero(~asked & ~np.isin(group, largest)):
+        ask(x)
     return group
 
 
@@ -158,7 +171,7 @@ def _verify(members: DataFrame, size: int, percent: int) -> DataFrame:
     def found(ids: list[int], tasks: list[int], texts: list[str]) -> pa.RecordBatch:
         hashes, rows = _distinct(*shingles(hashed_words(pa.array(texts, pa.string())), size))
         own = np.repeat(mix(np.array(tasks, np.int64).view(np.uint64)), np.diff(rows))
-        group = linked_groups(mix(hashes ^ own), rows, percent)  # equal only within a task
+        group = linked_groups(mix(hashes ^ own), rows, percent, np.array(tasks, np.int64))  # equal only within a task
         docs = np.array(ids, np.int64)
         least = np.full(len(docs), np.iinfo(np.int64).max)
         np.minimum.at(least, group, docs)
@@ -185,6 +198,37 @@ def _number(documents: DataFrame) -> DataFrame:
     return cut_lineage(documents.withColumn(ROW, F.monotonically_increasing_id()))
 
 
+def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
+    """Ties that connect all linked ``members`` (node, component, n_shingles) of every family.
+
+    First each block of a family is searched by itself, with some members that take part
+    in all blocks and so connect groups across them. What is then outside the largest
+    group of its family is searched against all of the family's blocks.
+    """
+    blocks = F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).cast("int")
+    wide = members.groupBy("component").agg(blocks.alias("blocks"), F.count(F.lit(1)).alias("n"))
+    members = cut_lineage(members.join(wide, "component").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")))
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    one_in = F.least(F.col("blocks") * 8, F.greatest("blocks", F.ceil(F.col("n") / 16)))  # about 16 members or more, and one block at most
+    everywhere = (F.col("node") == F.col("component")) | (F.pmod(F.xxhash64("node", F.lit("everywhere")), one_in) == 0)
+    tasks = members.select(F.col("node").alias("rep"), "component", F.explode(F.when(everywhere, every).otherwise(F.array("block"))).alias("block"))
+    ties = cut_lineage(_verify(texts.join(tasks.select("rep", F.xxhash64("component", "block").alias("task")), "rep"), size, percent))
+    members = members.where("blocks > 1").drop("n")
+    if members.isEmpty():
+        return ties
+
+    groups = connected_components(ties).withColumnRenamed("component", "group")
+    members = cut_lineage(members.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node")))
+    largest = members.groupBy("component", "group").agg(F.sum("n_shingles").alias("n")).groupBy("component").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
+    outside = members.join(largest, "component").where("group != largest").drop("largest")
+    parts = outside.groupBy("component").agg(blocks.alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part")
+    asking = outside.join(parts, "component").select("node", "component", part, F.explode(every).alias("block"))
+    asked = members.join(parts, "component").select("node", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block")
+    tasks = asking.union(asked).distinct().select(F.col("node").alias("rep"), F.xxhash64("component", "part", "block").alias("task"))
+    return ties.union(_verify(texts.join(tasks, "rep"), size, percent))
+
+
 def _group(numbered: DataFrame, size: int, percent: int) -> DataFrame:
     """Number, id, set size, least connected id, and whether it stays, for every row."""
     sketched = cut_lineage(numbered.select(F.col(ROW).alias("row"), "doc_id", sketcher(size)(F.col("text")).alias("s")).select("row", "doc_id", "s.*"))
@@ -200,13 +244,7 @@ def _group(numbered: DataFrame, size: int, percent: int) -> DataFrame:
     families = connected_components(ties.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
 
     members = families.join(sets.select(F.col("rep").alias("node"), "n_shingles"), "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).cast("int").alias("blocks"))
-    mine = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    tasks = members.join(blocks, "component").select("node", "component", mine.alias("mine"), other)
-    tasks = tasks.select(F.col("node").alias("rep"), F.xxhash64("component", F.least("mine", "other"), F.greatest("mine", "other")).alias("task"))
-    texts = numbered.select(F.col(ROW).alias("rep"), "text")
-    linked = connected_components(_verify(texts.join(tasks, "rep"), size, percent))
+    linked = connected_components(_links(numbered.select(F.col(ROW).alias("rep"), "text"), members, size, percent))
 
     groups = copies.join(linked, copies.rep == linked.node, "left").select("set_key", "least_id", F.coalesce("component", "rep").alias("component"))
     least = groups.groupBy("component").agg(F.min("least_id").alias("component_id"))
