@@ -112,6 +112,18 @@ def test_reserved_rights_and_licences_without_a_template_are_reported(licences):
         assert licences_in(licences, ordinary) == []
 
 
+@pytest.mark.parametrize("family", ["apache", "epl", "lgpl", "mpl"])
+def test_notices_of_a_family_that_was_held_back_are_unknown(monkeypatch, family):
+    notices = license_scan.NOTICES[family]
+    rest = {name: known for name, known in license_scan.NOTICES.items() if name != family}
+    for name, value in {"NOTICES": rest, "FAMILIES": sorted(rest), "OTHER": len(rest), "NONE": len(rest) + 1}.items():
+        monkeypatch.setattr(license_scan, name, value)
+    rng = random.Random(3)
+    model = license_scan.fit([sentence(rng, rng.choice(["aa", "bb"])) for _ in range(300)])
+    found = [name for notice in notices for _, name in licences_in(model, notice)]
+    assert found and set(found) == {"unknown"}
+
+
 @pytest.mark.parametrize("mark", ["", "# ", " * ", "// "])
 def test_wrapped_notices_are_found_once_where_they_begin(licences, mark):
     rng = random.Random(5)

@@ -17,7 +17,7 @@ are too short to tell and match nothing; equal items are each reported.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 from itertools import combinations
 
@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.words import hashed_words, in_slices, mix, shingles
+from tickflow.session import cut_lineage
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -159,30 +160,34 @@ def searcher(index: ItemIndex) -> Callable[[Column], Column]:
     return search
 
 
-def passes(benchmark: DataFrame) -> list[Callable[[Column], Column]]:
-    """Searches that together cover the benchmark, each over at most about ITEMS_PER_PASS items.
+def passes(benchmark: DataFrame) -> Iterator[tuple[Callable[[Column], Column], bool]]:
+    """Searches that together cover the benchmark, each over about ITEMS_PER_PASS items, and whether more follow.
 
-    One pass's items are all that is held by the driver or an executor at a time.
+    Items are read when their pass is due. A caller that stores what a pass found before
+    it asks for the next one holds the items of one pass at a time.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     parts = items.count() // ITEMS_PER_PASS + 1
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    return [searcher(ItemIndex(items.where(number == k).collect())) for k in range(parts)]
+    for k in range(parts):
+        yield searcher(ItemIndex(items.where(number == k).collect())), k + 1 < parts
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each document and benchmark item found in it."""
     found = None
-    for search in passes(benchmark):
+    for search, more in passes(benchmark):
         part = documents.select("doc_id", F.inline(search(F.col("text"))))
+        part = cut_lineage(part) if more else part
         found = part if found is None else found.union(part)
     return found
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents in which no benchmark item is found."""
-    for search in passes(benchmark):
+    for search, more in passes(benchmark):
         documents = documents.where(F.size(search(F.col("text"))) == 0)
+        documents = cut_lineage(documents) if more else documents
     return documents
 
 

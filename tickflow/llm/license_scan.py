@@ -2,15 +2,16 @@
 
 Texts are read as words without punctuation. A paragraph goes on over line breaks
 up to a line without words, so a notice may be wrapped or stand in a comment; it
-is reported at the line where it begins. Word pairs that also stand in one of
-the notices below point to where a notice may be. A place that holds enough of
-a notice is given to a family by a sparse logistic regression over hashed words
-and word pairs, trained in numpy on the notices, whole and with words left out or
-put around them, against a bounded sample of ordinary paragraphs from the corpus.
-The least probability for an answer other than ``unknown`` is set on held-back examples.
+is reported at the line where it begins. Candidates are places that share enough word pairs
+with some notice below, or that grant or reserve rights in any words.
 
-``unknown`` also stands for paragraphs that grant or reserve rights in words of
-none of the notices, such as those that name another licence.
+A sparse logistic regression over hashed words and word pairs classifies every candidate.
+Its classes are the licence families, another licence, and none. It is trained in
+numpy on the notices, whole and with words left out or put around them, on notices whose
+licence was given another name, and on a bounded sample of ordinary paragraphs from
+the corpus. A family is reported if it is the likeliest class, more probable than any
+wrong answer on held-back examples, and confirmed by likeness to one of its notices;
+otherwise the candidate is ``unknown``.
 
 Defined cases: null and empty texts have no notice; a notice repeated in a text
 is reported each time; paragraphs of any length are read whole.
@@ -101,13 +102,8 @@ NOTICES = {
     ],
     "reserved": ["All rights reserved."],
 }
-#: Words that tell a licence from others with a like notice: where a notice has one, so must the text.
-NAMES = {
-    "agpl": "affero agpl", "apache": "apache", "boost": "boost bsl", "bsd": "bsd", "epl": "eclipse epl", "gpl": "general gpl",
-    "isc": "isc", "lgpl": "lesser lgpl", "mit": "mit", "mpl": "mozilla mpl", "public-domain": "domain cc0",
-}
 FAMILIES = sorted(NOTICES)
-NONE = len(FAMILIES)
+OTHER, NONE = len(FAMILIES), len(FAMILIES) + 1  #: a licence of no family, and no licence
 UNKNOWN = "unknown"
 #: Word pairs that grant or reserve rights by themselves, and those that do if one of ``CLOSING`` follows soon.
 GRANTS = ["licensed under", "licenced under", "license identifier", "licence identifier", "hereby granted", "rights reserved"]
@@ -120,6 +116,7 @@ SAMPLE_BYTES = 20_000
 CONFIRMED = 0.6
 FOUND = "array<struct<paragraph: int, family: string, probability: double, similarity: double>>"
 
+_BLANKS = str.maketrans(string.punctuation, " " * len(string.punctuation))
 _PLAIN = np.arange(256, dtype=np.uint8)
 _PLAIN[list(string.punctuation.encode())] = 32
 
@@ -154,10 +151,8 @@ class Templates:
     def __init__(self) -> None:
         words = [h for family in FAMILIES for h in _hashes(NOTICES[family])]
         notices = [_pairs(h) for h in words]
-        self.family = np.repeat(np.arange(NONE), [len(NOTICES[family]) for family in FAMILIES])
+        self.family = np.repeat(np.arange(OTHER), [len(NOTICES[family]) for family in FAMILIES])
         self.sizes = np.array([len(n) for n in notices])
-        names = _hashes([NAMES.get(family, "") for family in FAMILIES])
-        self.names = [names[family][np.isin(names[family], w)] for family, w in zip(self.family, words)]
         pairs = np.concatenate(notices)
         order = np.argsort(pairs, kind="stable")
         self.pairs = pairs[order]
@@ -178,7 +173,7 @@ class Templates:
         """For every family, the greatest part of a notice's word pairs that is there."""
         _, hit = self.hits(np.unique(_pairs(hashes)))
         part = np.bincount(self.notice[hit], minlength=len(self.sizes)) / self.sizes
-        return np.maximum.reduceat(part, np.searchsorted(self.family, np.arange(NONE)))
+        return np.maximum.reduceat(part, np.searchsorted(self.family, np.arange(OTHER)))
 
     def loose(self, at: np.ndarray, hit: np.ndarray, line: np.ndarray) -> np.ndarray:
         """Spans within one line, in any order and with words between."""
@@ -214,7 +209,7 @@ class LicenceModel:
     templates: Templates
 
     def probabilities(self, bag: np.ndarray) -> np.ndarray:
-        """Of every family, and of none."""
+        """Of every family, of another licence, and of no licence."""
         logits = self.weights[bag].sum(0) + self.bias
         e = np.exp(logits - logits.max())
         return e / e.sum()
@@ -234,28 +229,25 @@ class LicenceModel:
         of, hit = known.hits(pairs[near])
         at = near[of]
         found = np.r_[known.loose(at, hit, row[at]), known.close(at, hit, part[at])]
-        places: list[tuple[int, int, set[int]]] = []
-        for begin, end, notice in found[np.argsort(found[:, 0], kind="stable")].tolist():
-            if not np.isin(known.names[notice], words.hashes[begin:end]).all():
-                continue
-            family = {int(known.family[notice])}
-            first, last, families = places[-1] if places else (0, 0, set())
+        places: list[tuple[int, int]] = []
+        for begin, end, _ in found[np.argsort(found[:, 0], kind="stable")].tolist():
+            first, last = places[-1] if places else (0, 0)
             if 2 * (last - begin) > min(end - begin, last - first):
-                places.pop()
-                places.append((first, max(last, end), families | family))
+                places[-1] = (first, max(last, end))
             else:  # a notice right after another may seem to begin in it
-                places.append((max(begin, last), end, family))
-        taken = np.array([(begin, end) for begin, end, _ in places], np.int64).reshape(-1, 2)
+                places.append((max(begin, last), end))
+        taken = np.array(places, np.int64).reshape(-1, 2)
         lines = set()
         for k in self._grants(words.hashes, near, pairs[near], part):
             before = np.searchsorted(taken[:, 0], k + 1, "right") - 1
             if (before < 0 or taken[before, 1] <= k) and row[k] not in lines:
                 lines.add(row[k])
-                places.append((k, k + int((part[k : k + SOON] == part[k]).sum()), set()))
-        for begin, end, families in sorted(places, key=lambda place: place[0]):
+                places.append((k, k + int((part[k : k + SOON] == part[k]).sum())))
+        for begin, end in sorted(places):
             p, similarity = self.probabilities(_bag(words.hashes[begin:end])), known.similarity(words.hashes[begin:end])
-            best = max(families or range(NONE), key=lambda family: p[family])
-            name = FAMILIES[best] if families and p[best] >= self.least else UNKNOWN
+            best = int(p[:OTHER].argmax())
+            sure = p.argmax() == best and p[best] >= self.least and similarity[best] >= CONFIRMED
+            name = FAMILIES[best] if sure else UNKNOWN
             out[text[begin]].append({"paragraph": int(line[begin] - top[text[begin]]), "family": name, "probability": float(p[best]), "similarity": float(similarity[best])})
         return out
 
@@ -268,9 +260,15 @@ class LicenceModel:
 
 
 def _examples(templates: Templates, ordinary: list[str], rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
-    """Notices as they are and altered, as long as they are nearest to their own family, and ordinary paragraphs."""
+    """Notices as they are and altered, as long as they are nearest to their own family, and ordinary paragraphs.
+
+    Notices of other licences are made from known ones: words that no other family
+    uses, such as a licence's name, give way to words that stand for other names.
+    """
     texts, labels = [], []
+    used = {family: {w for notice in NOTICES[family] for w in _split(notice)} for family in FAMILIES}
     for label, family in enumerate(FAMILIES):
+        own = used[family].difference(*(used[other] for other in FAMILIES if other != family))
         for notice in NOTICES[family]:
             words = notice.split()
             for copy in range(60):
@@ -280,9 +278,16 @@ def _examples(templates: Templates, ordinary: list[str], rng: np.random.Generato
                 if similarity[label] > np.delete(similarity, label).max():
                     texts.append(" ".join([*around[0].split()[-6:], kept, *around[1].split()[:6]]))
                     labels.append(label)
+                if copy % 2 and own.intersection(_split(notice)):
+                    texts.append(" ".join(f"name{rng.integers(1 << 30)}" if w in own else w for w in _split(notice)))
+                    labels.append(OTHER)
     return texts + ordinary, np.array(labels + [NONE] * len(ordinary))
 
 
+def _split(notice: str) -> list[str]:
+    return notice.lower().translate(_BLANKS).split()
+
+
 def fit(ordinary: list[str], epochs: int = 4, rate: float = 0.3) -> LicenceModel:
     """Trains on the notices against ordinary paragraphs, which may themselves hold a few notices."""
     model = LicenceModel(np.zeros((BUCKETS, NONE + 1), np.float32), np.zeros(NONE + 1, np.float32), 0.5, Templates())
@@ -301,7 +306,7 @@ def fit(ordinary: list[str], epochs: int = 4, rate: float = 0.3) -> LicenceModel
             model.weights[bags[i]] -= rate * error / np.sqrt(past[bags[i]]) / max(1, len(bags[i])) ** 0.5
             model.bias -= 0.02 * error
     p = np.array([model.probabilities(bags[i]) for i in np.flatnonzero(held)])
-    wrong = p.max(1)[(p.argmax(1) != labels[held]) & (p.argmax(1) != NONE)]
+    wrong = p.max(1)[(p.argmax(1) != labels[held]) & (p.argmax(1) < OTHER)]
     model.least = float(np.clip(wrong.max(initial=0.5), 0.5, 0.9))
     return model
 
