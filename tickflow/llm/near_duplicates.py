@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tickflow.llm.components import connected_components
+from tickflow.llm.row_marks import rows_marked
 from tickflow.llm.words import hashed_words, in_slices, mix, shingles
 from tickflow.session import cut_lineage
 
@@ -198,6 +199,11 @@ def _number(documents: DataFrame) -> DataFrame:
     return cut_lineage(documents.withColumn(ROW, F.monotonically_increasing_id()))
 
 
+def _with_texts(tasks: DataFrame, texts: DataFrame) -> DataFrame:
+    """The tasks with their texts; those of other documents stay where they are."""
+    return rows_marked(texts, "rep", tasks).join(tasks, "rep")
+
+
 def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> DataFrame:
     """Ties that connect all linked ``members`` (node, component, n_shingles) of every family.
 
@@ -212,7 +218,7 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
     one_in = F.least(F.col("blocks") * 8, F.greatest("blocks", F.ceil(F.col("n") / 16)))  # about 16 members or more, and one block at most
     everywhere = (F.col("node") == F.col("component")) | (F.pmod(F.xxhash64("node", F.lit("everywhere")), one_in) == 0)
     tasks = members.select(F.col("node").alias("rep"), "component", F.explode(F.when(everywhere, every).otherwise(F.array("block"))).alias("block"))
-    ties = cut_lineage(_verify(texts.join(tasks.select("rep", F.xxhash64("component", "block").alias("task")), "rep"), size, percent))
+    ties = cut_lineage(_verify(_with_texts(tasks.select("rep", F.xxhash64("component", "block").alias("task")), texts), size, percent))
     members = members.where("blocks > 1").drop("n")
     if members.isEmpty():
         return ties
@@ -226,14 +232,14 @@ def _links(texts: DataFrame, members: DataFrame, size: int, percent: int) -> Dat
     asking = outside.join(parts, "component").select("node", "component", part, F.explode(every).alias("block"))
     asked = members.join(parts, "component").select("node", "component", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "block")
     tasks = asking.union(asked).distinct().select(F.col("node").alias("rep"), F.xxhash64("component", "part", "block").alias("task"))
-    return ties.union(_verify(texts.join(tasks, "rep"), size, percent))
+    return ties.union(_verify(_with_texts(tasks, texts), size, percent))
 
 
 def _group(numbered: DataFrame, size: int, percent: int) -> DataFrame:
     """Number, id, set size, least connected id, and whether it stays, for every row."""
     sketched = cut_lineage(numbered.select(F.col(ROW).alias("row"), "doc_id", sketcher(size)(F.col("text")).alias("s")).select("row", "doc_id", "s.*"))
     copies = cut_lineage(sketched.where("set_key is not null").groupBy("set_key").agg(F.min("row").alias("rep"), F.min("doc_id").alias("least_id")))
-    sets = cut_lineage(sketched.drop("set_key").join(copies.select("rep"), F.col("row") == F.col("rep")).select("rep", "n_shingles", "registers", "bands"))
+    sets = rows_marked(sketched.select(F.col("row").alias("rep"), "n_shingles", "registers", "bands"), "rep", copies)
 
     bands = sets.select("rep", F.posexplode("bands").alias("band", "value"))
     crowded = bands.groupBy("band", "value").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -270,7 +276,7 @@ def drop_near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80)
     """One document of each group of connected ones, and all that are connected with none."""
     numbered = _number(documents)
     extra = _group(numbered, size, percent).where("not kept").select(F.col("row").alias(ROW))
-    return numbered.join(extra, ROW, "left_anti").select(*documents.columns)
+    return rows_marked(numbered, ROW, extra, "left_anti").select(*documents.columns)
 
 
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
