@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import textwrap
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +141,24 @@ def test_licence_scan_of_an_empty_table(spark):
     rows = documents(spark, [])
     find = license_scan.finder(license_scan.fit_on(rows))
     assert rows.select(F.inline(find(F.col("text")))).count() == 0
+
+
+def test_toxicity_is_learned_from_all_labelled_texts(spark):
+    """Few texts are in the sample, and the words that mark toxic ones are made up for the test."""
+    rng = random.Random(5)
+    texts = [" ".join([*(f"w{rng.randrange(200)}" for _ in range(20)), f"{'bad' if i % 3 == 0 else 'good'}{i % 8}"]) for i in range(1500)]
+    known = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(1500)], "doc_id bigint, toxic int")
+    model = toxicity.fit_on(documents(spark, texts), known, sample_rows=10)
+    assert ((model.scores(pa.array(texts)) >= 0.5) == [i % 3 == 0 for i in range(1500)]).mean() > 0.9
+
+
+def test_thresholds_err_least_on_all_held_back_texts(spark):
+    texts = [f"text number {i}" for i in range(300)]
+    model = toxicity.fit(pa.array(texts), np.arange(300) % 2, ["aa", "bb"] * 150, epochs=1)
+    held = spark.createDataFrame([(t, int(i % 5 == 0)) for i, t in enumerate(texts)], "text string, toxic int")
+    logits, found = model.logits(pa.array(texts)), model.languages.predict(pa.array(texts))[0]
+    toxic = np.arange(300) % 5 == 0
+    for k, threshold in enumerate(toxicity._thresholds(model, held)):
+        x, y = logits[found == k], toxic[found == k]
+        errors = [((x >= t) != y).sum() + 0.2 * abs(t) for t in toxicity.GRID]
+        assert threshold == toxicity.GRID[int(np.argmin(errors))]

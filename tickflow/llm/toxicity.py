@@ -4,10 +4,13 @@ A word is the sum of three hashed embedding rows: the whole word and its first
 four and six bytes, so inflected and compound forms share what is known of
 their stem. Filters over one, two and three neighbouring words run along the
 text; the greatest answer of each filter (max pooling) feeds a logistic output.
-Embeddings, filters and output are trained by stochastic gradient descent on a
-bounded sample of labelled documents. A part of the sample, held back, sets one
-threshold for each language, where the language is the one identified from the
-text itself; scores are shifted so that 0.5 is that threshold.
+Embeddings, filters and output are trained by stochastic gradient descent: first on
+a bounded sample, for a common start, then in rounds on all labelled documents. In a
+round every task goes on from the same model with its share of the documents, and each
+parameter becomes the mean of what the tasks that changed it made of it. A
+fifth of all labelled documents, held back, sets one threshold for each language, where
+the language is the one identified from the text itself (by a model fitted on the
+sample); scores are shifted so that 0.5 is that threshold.
 
 Defined cases: null and empty texts score like a text on which no filter
 answers; without labelled documents every score is 0. Very long texts are read
@@ -16,8 +19,8 @@ whole, repeated rows get equal scores.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,10 @@ from pyspark.sql import functions as F
 
 from tickflow.llm.language_id import LanguageModel
 from tickflow.llm.language_id import fit as fit_language
+from tickflow.llm.row_marks import rows_marked
 from tickflow.llm.samples import fold, training_sample
 from tickflow.llm.words import hashed_words, in_slices
+from tickflow.session import cut_lineage
 
 BUCKETS = 1 << 16
 DIMENSIONS = 12
@@ -36,6 +41,9 @@ WIDTHS = (1, 2, 3)
 SAMPLE_ROWS = 5000
 SAMPLE_BYTES = 20_000
 BLOCK = 1 << 16
+ROWS_PER_TASK = 10_000
+ROUNDS = 2
+GRID = np.linspace(-3, 3, 61)
 
 
 def _rows_of_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +64,15 @@ class ToxicityModel:
     languages: LanguageModel | None = None
     thresholds: np.ndarray | None = None
 
+    def parameters(self) -> np.ndarray:
+        """All that is trained, in rows as wide as an embedding."""
+        rest = [self.taps.T, self.shifts.reshape(-1, DIMENSIONS), self.output.reshape(-1, DIMENSIONS)]
+        return np.concatenate([self.table, *rest, np.full((1, DIMENSIONS), self.bias, np.float32)])
+
+    def with_parameters(self, rows: np.ndarray) -> ToxicityModel:
+        table, taps, shifts, output, bias = np.split(rows.copy(), np.cumsum([len(self.table), self.taps.shape[1], self.shifts.size // DIMENSIONS, self.output.size // DIMENSIONS]))
+        return replace(self, table=table, taps=taps.T.copy(), shifts=shifts.reshape(self.shifts.shape), output=output.ravel(), bias=float(bias[0, 0]))
+
     def embed(self, ids: np.ndarray) -> np.ndarray:
         return self.table[ids[:, 0]] + self.table[ids[:, 1]] + self.table[ids[:, 2]]
 
@@ -101,24 +118,28 @@ class ToxicityModel:
 class _Training:
     """Gradient descent on single texts, each parameter's step shrinking with its past gradients."""
 
-    def __init__(self, model: ToxicityModel, rate: float):
+    def __init__(self, model: ToxicityModel, rate: float, past: float = 1e-3):
         self.model, self.rate = model, rate
-        self.past = {name: np.full_like(getattr(model, name), 1e-3) for name in ("table", "taps", "shifts", "output")}
+        self.past = {name: np.full_like(getattr(model, name), past) for name in ("table", "taps", "shifts", "output")}
 
     def step(self, name: str, gradient: np.ndarray, at=...) -> None:
         past = self.past[name]
         past[at] += gradient * gradient
         getattr(self.model, name)[at] -= self.rate * gradient / np.sqrt(past[at])
 
-    def learn(self, ids: np.ndarray, label: int, weight: float) -> None:
+    def learn(self, ids: np.ndarray, label: int) -> None:
         m, filters = self.model, np.arange(FILTERS)
-        x = m.embed(ids)
-        pooled = np.zeros(FILTERS * len(WIDTHS), np.float32)
-        places = []
-        for k, answer in enumerate(m.answers(x)):
-            places.append(answer.argmax(0) if len(answer) else None)
-            if len(answer):
-                pooled[k * FILTERS : (k + 1) * FILTERS] = np.maximum(answer[places[k], filters], 0)
+        best = np.full((len(WIDTHS), FILTERS), -np.inf, np.float32)
+        places = [None] * len(WIDTHS)
+        for begin in range(0, len(ids), BLOCK):  # bounded scratch memory, overlapping by the widest filter
+            for k, answer in enumerate(m.answers(m.embed(ids[begin : begin + BLOCK + max(WIDTHS) - 1]))):
+                if len(answer):
+                    here = answer.argmax(0)
+                    top = answer[here, filters]
+                    places[k] = here + begin if places[k] is None else np.where(top > best[k], here + begin, places[k])
+                    best[k] = np.maximum(best[k], top)
+        pooled = np.maximum(best, 0).ravel()
+        weight = 3.0 if label else 1.0
         error = weight * (1 / (1 + np.exp(-np.clip(pooled @ m.output + m.bias, -30, 30))) - label)
         if abs(error) < 0.02:
             return
@@ -128,7 +149,7 @@ class _Training:
             for j in range(width):
                 if places[k] is not None:
                     columns, words = slice(at, at + FILTERS), places[k] + j
-                    taps[:, columns] = x[words].T * back[k]
+                    taps[:, columns] = m.embed(ids[words]).T * back[k]
                     rows.append(ids[words])
                     changes.append((m.taps[:, columns] * back[k]).T)
                 at += FILTERS
@@ -143,12 +164,17 @@ class _Training:
         m.bias -= 0.5 * self.rate * error
 
 
+def _texts_of_words(texts: pa.Array) -> Iterator[np.ndarray]:
+    for ids, rows in map(_rows_of_words, in_slices(texts)):
+        yield from (ids[a:b] for a, b in zip(rows[:-1], rows[1:]))
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], epochs: int = 8, rate: float = 0.05) -> ToxicityModel | None:
-    """Trains on labelled texts; None if there are none."""
+    """Trains on labelled texts held in memory; None if there are none."""
     if not len(toxic):
         return None
     rng = np.random.default_rng(11)
-    words = [ids[a:b] for ids, rows in map(_rows_of_words, in_slices(texts)) for a, b in zip(rows[:-1], rows[1:])]
+    words = list(_texts_of_words(texts))
     model = ToxicityModel(
         rng.normal(0, 0.05, (BUCKETS, DIMENSIONS)).astype(np.float32),
         rng.normal(0, 0.3, (DIMENSIONS, FILTERS * sum(WIDTHS))).astype(np.float32),
@@ -156,36 +182,80 @@ def fit(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], epochs:
         np.full(FILTERS * len(WIDTHS), 0.3, np.float32),
         -2.0,
     )
-    held = np.arange(len(toxic)) % 5 == 4
     training = _Training(model, rate)
     for epoch in range(epochs):
         training.rate = rate * (1 - 0.8 * epoch / epochs)
-        for i in rng.permutation(np.flatnonzero(~held)):
-            training.learn(words[i], toxic[i], 3.0 if toxic[i] else 1.0)
+        for i in rng.permutation(len(words)):
+            training.learn(words[i], toxic[i])
     known = [k for k, lang in enumerate(languages) if lang is not None]
     model.languages = fit_language(texts.take(pa.array(known, pa.int64())), [languages[k] for k in known])
-    if model.languages is not None:
-        model.thresholds = _thresholds(model, texts.take(pa.array(np.flatnonzero(held))), toxic[held])
     return model
 
 
-def _thresholds(model: ToxicityModel, texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """For each language the logit that errs least on held-back texts, drawn towards 0."""
-    logits, found = model.logits(texts), model.languages.predict(texts)[0]
-    out = np.zeros(len(model.languages.languages))
-    grid = np.linspace(-3, 3, 61)
-    for k in range(len(out)):
-        x, y = logits[found == k], toxic[found == k]
-        errors = np.array([((x >= t) != y).sum() for t in grid]) + 0.2 * np.abs(grid)
-        out[k] = grid[int(np.argmin(errors))]
-    return out
+def _round(model: ToxicityModel, labelled: DataFrame, rate: float) -> ToxicityModel:
+    """The model after every task went once through its share of ``labelled``."""
+    columns = [f"v{k}" for k in range(DIMENSIONS)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = model.parameters()
+        training = _Training(model.with_parameters(before), rate, past=1.0)
+        for batch in batches:
+            for ids, label in zip(_texts_of_words(batch.column("text")), batch.column("toxic").to_pylist()):
+                training.learn(ids, label)
+        after = training.model.parameters()
+        changed = np.flatnonzero((after != before).any(1))
+        yield pa.record_batch([pa.array(changed), *(pa.array(v) for v in after[changed].T.copy())], ["parameter", *columns])
+
+    changes = labelled.select("text", "toxic").mapInArrow(learn, "parameter bigint, " + ", ".join(f"{c} float" for c in columns))
+    means = changes.groupBy("parameter").agg(*[F.avg(c).alias(c) for c in columns]).toArrow()
+    parameters = model.parameters()
+    parameters[means["parameter"].to_numpy()] = np.stack([means[c].to_numpy() for c in columns], 1)
+    return model.with_parameters(parameters)
+
+
+def _thresholds(model: ToxicityModel, held: DataFrame) -> np.ndarray:
+    """For each language the logit that errs least on all held-back texts, drawn towards 0."""
+
+    @F.arrow_udf("struct<language: int, step: int>")
+    def place(texts: pa.Array) -> pa.Array:
+        steps = np.searchsorted(GRID, model.logits(texts), "right")  # so many thresholds call the text toxic
+        return pa.StructArray.from_arrays([pa.array(model.languages.predict(texts)[0], pa.int32()), pa.array(steps, pa.int32())], ["language", "step"])
+
+    counts = np.zeros((len(model.languages.languages), len(GRID) + 1, 2))
+    for language, step, toxic, n in held.select(place("text").alias("p"), (F.col("toxic") > 0).cast("int").alias("toxic")).groupBy("p.language", "p.step", "toxic").count().collect():
+        counts[language, step, toxic] = n
+    up_to = counts.cumsum(1)[:, :-1]
+    errors = up_to[:, :, 1] + counts[:, :, 0].sum(1, keepdims=True) - up_to[:, :, 0] + 0.2 * np.abs(GRID)
+    return GRID[errors.argmin(1)]
+
+
+def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents with a label, stored in shares for the tasks that learn from them.
+
+    Most documents without one are left out before the join, by a bit for the hash of each labelled id.
+    """
+    known = cut_lineage(labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    count = known.count()
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(16 * max(1, count))).alias("place")
+    likely = rows_marked(documents.select("doc_id", "text", "lang", place), "place", known.select(place)).drop("place")
+    shared = likely.join(known, "doc_id").withColumn("share", F.xxhash64("doc_id", "text"))
+    return cut_lineage(shared.repartition(1 + count // ROWS_PER_TASK, "share").sortWithinPartitions("share"))
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel | None:
-    """Fits on about ``sample_rows`` labelled documents of at most ``sample_bytes`` bytes each."""
-    known = labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = training_sample(documents.select("doc_id", "text", "lang"), "doc_id", sample_rows, sample_bytes, known)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["lang"].to_pylist())
+    """Fits on all labelled documents, from a start on about ``sample_rows`` of them of at most ``sample_bytes`` bytes each."""
+    labelled = _labelled(documents, labels)
+    held = F.pmod("share", F.lit(5)) == 4
+    training = labelled.where(~held)
+    sample = training_sample(training.drop("share"), "doc_id", sample_rows, sample_bytes)
+    model = fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sample["lang"].to_pylist())
+    if model is None:
+        return None
+    for k in range(ROUNDS):
+        model = _round(model, training, 0.05 / (k + 1))
+    if model.languages is not None:
+        model.thresholds = _thresholds(model, labelled.where(held))
+    return model
 
 
 def scorer(model: ToxicityModel | None) -> Callable[[Column], Column]:
