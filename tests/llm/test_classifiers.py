@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import textwrap
 
 import numpy as np
@@ -162,3 +163,24 @@ def test_thresholds_err_least_on_all_held_back_texts(spark):
         x, y = logits[found == k], toxic[found == k]
         errors = [((x >= t) != y).sum() + 0.2 * abs(t) for t in toxicity.GRID]
         assert threshold == toxicity.GRID[int(np.argmin(errors))]
+
+
+def test_labelled_texts_move_once_however_many_labels_there_are(spark, monkeypatch, capsys):
+    ids = [0, 1, 2, 2, 2, 3, None, None, *range(4, 60)]
+    texts = [None, "", "one", "one", "two", *(f"text {k}" for k in range(len(ids) - 5))]
+    rows = spark.createDataFrame([(i, t, "aa") for i, t in zip(ids, texts)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(0, 1), (1, 0), (2, 0), (2, 1), (3, None), (None, 1), (9, 0), (99, 1)], "doc_id bigint, toxic int")
+    stored = []
+    monkeypatch.setattr(toxicity, "cut_lineage", lambda df: stored.append(df) or df.checkpoint())
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more labels than can be sent to every task
+    try:
+        found = toxicity._labelled(rows, labels).select("doc_id", "text", "toxic").collect()
+        stored[-1].select("*").explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    toxic = {0: 1, 1: 0, 2: 1, 9: 0}
+    expected = [(i, t, toxic[i]) for i, t in zip(ids, texts) if i in toxic]
+    assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("text#" in columns for columns in moved) == 1

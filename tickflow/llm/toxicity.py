@@ -24,7 +24,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.language_id import LanguageModel
@@ -232,14 +232,18 @@ def _thresholds(model: ToxicityModel, held: DataFrame) -> np.ndarray:
 def _labelled(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents with a label, stored in shares for the tasks that learn from them.
 
-    Most documents without one are left out before the join, by a bit for the hash of each labelled id.
+    Most documents without one are left out first, by a bit for the hash of each labelled id. The
+    exact labels then go to the shares of their texts, so that a text moves only once.
     """
     known = cut_lineage(labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     count = known.count()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(16 * max(1, count))).alias("place")
     likely = rows_marked(documents.select("doc_id", "text", "lang", place), "place", known.select(place)).drop("place")
-    shared = likely.join(known, "doc_id").withColumn("share", F.xxhash64("doc_id", "text"))
-    return cut_lineage(shared.repartition(1 + count // ROWS_PER_TASK, "share").sortWithinPartitions("share"))
+    likely = likely.withColumn("share", F.xxhash64("doc_id", "text"))
+    toxic = likely.select("doc_id", "share").join(known, "doc_id").withColumn("is_label", F.lit(True))
+    shared = likely.withColumn("is_label", F.lit(False)).unionByName(toxic, allowMissingColumns=True).repartition(1 + count // ROWS_PER_TASK, "share")
+    labelled = shared.withColumn("toxic", F.max("toxic").over(Window.partitionBy("share", "doc_id"))).where("toxic is not null and not is_label")
+    return cut_lineage(labelled.drop("is_label").sortWithinPartitions("share"))
 
 
 def fit_on(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel | None:
